@@ -17,15 +17,7 @@ from devicecensus.sources.tables import read_devices, read_sources
 
 
 def _fact(spark: SparkSession, tables_dir: str) -> DataFrame:
-    src = read_sources(spark, tables_dir)
-    backfilled = prepare.backfill_ship_dates(src.devices, src.vendor_dates)
-    devices = prepare.prepare_inventory(backfilled)
-    return prepare.asset_fact(
-        devices,
-        prepare.prepare_enrollment(src.enrollment),
-        prepare.prepare_at_risk(src.budget),
-        prepare.prepare_staff(src.staff),
-    )
+    return prepare.build_fact(read_sources(spark, tables_dir))
 
 
 # --- preparation ------------------------------------------------------------

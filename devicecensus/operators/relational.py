@@ -41,6 +41,21 @@ def checked_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, persist
     return (F.broadcast(df) if small else df), small
 
 
+def broadcast_fits(frames: dict[str, DataFrame], max_rows: int = MAX_BROADCAST_ROWS) -> dict[str, bool]:
+    """Check several join sides against the broadcast bound in one job.
+
+    Every side feeds tagged rows into a single grouped count (partial counts
+    per task, then a tiny shuffle), so the check costs one job however many
+    sides there are.
+    """
+    tagged = None
+    for name, df in frames.items():
+        part = df.select(F.lit(name).alias("_side"))
+        tagged = part if tagged is None else tagged.unionByName(part)
+    counts = {r["_side"]: r["n"] for r in tagged.groupBy("_side").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return {name: counts.get(name, 0) <= max_rows for name in frames}
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str, how: str) -> DataFrame:
     """Equi-join where a NULL key matches a NULL key; the right key is dropped.
 
@@ -50,6 +65,21 @@ def null_safe_join(left: DataFrame, right: DataFrame, left_key: str, right_key:
     return joined.drop(right[right_key])
 
 
+def distinct_lookup(df: DataFrame, source: str, derive: Callable[[Column], dict[str, Column]]) -> DataFrame:
+    """Distinct values of ``source`` (as ``_src``) with the derived columns."""
+    names = df.select(F.col(source).alias("_src")).distinct()
+    return names.withColumns(derive(F.col("_src")))
+
+
+def join_lookup(df: DataFrame, source: str, lookup: DataFrame, broadcast: bool,
+                derive: Callable[[Column], dict[str, Column]]) -> DataFrame:
+    """Attach a ``distinct_lookup`` by broadcast, or derive inline when too big."""
+    if not broadcast:
+        return df.withColumns(derive(F.col(source)))
+    joined = df.join(F.broadcast(lookup), df[source].eqNullSafe(lookup["_src"]), "left")
+    return joined.drop("_src")
+
+
 def derive_per_distinct(
     df: DataFrame,
     source: str,
@@ -64,11 +94,8 @@ def derive_per_distinct(
     distinct values are too many to broadcast, the expressions are evaluated
     inline on every row instead, which also needs no shuffle.
     """
-    names = df.select(F.col(source).alias("_src")).distinct()
-    lookup = names.withColumns(derive(F.col("_src")))
-    lookup, small = checked_broadcast(lookup, max_rows, persist=True)
+    lookup = distinct_lookup(df, source, derive).persist(StorageLevel.MEMORY_AND_DISK)
+    small = broadcast_fits({"lookup": lookup}, max_rows)["lookup"]
     if not small:
         lookup.unpersist()
-        return df.withColumns(derive(F.col(source)))
-    joined = df.join(lookup, df[source].eqNullSafe(lookup["_src"]), "left")
-    return joined.drop("_src")
+    return join_lookup(df, source, lookup, small, derive)

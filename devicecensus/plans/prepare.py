@@ -17,12 +17,17 @@ from pyspark.sql import functions as F
 from devicecensus.functions import rules
 from devicecensus.functions import school_keys as keys
 from devicecensus.functions.dates import before_flag, parse_mdy
+from pyspark import StorageLevel
+
 from devicecensus.operators.relational import (
     MAX_BROADCAST_ROWS,
+    broadcast_fits,
     checked_broadcast,
-    derive_per_distinct,
+    distinct_lookup,
     first_per_key,
+    join_lookup,
 )
+from devicecensus.sources.tables import Sources
 
 
 def first_vendor_dates(vendor_dates: DataFrame) -> DataFrame:
@@ -31,16 +36,22 @@ def first_vendor_dates(vendor_dates: DataFrame) -> DataFrame:
     return first.select("service_tag", "system_ship_date")
 
 
-def backfill_ship_dates(devices: DataFrame, vendor_dates: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def backfill_ship_dates(devices: DataFrame, vendor_dates: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
+                        lookup: DataFrame | None = None, small: bool | None = None) -> DataFrame:
     """Fill blank ship dates from the vendor lookup, then parse every date.
 
     Only an empty ``shipping_date`` is filled; NULL (or ``NA``) stays missing.
     The serial matches the tag exactly, NULL matching NULL.  Adds
     ``date_text`` (the text that was parsed) and ``ship_date``.  The row
-    count equals the input's.
+    count equals the input's.  ``lookup`` and ``small`` let a caller pass a
+    lookup it has already built and size-checked.
     """
-    lookup = first_vendor_dates(vendor_dates)
-    lookup, small = checked_broadcast(lookup, max_rows, persist=True)
+    if lookup is None:
+        lookup = first_vendor_dates(vendor_dates)
+    if small is None:
+        lookup, small = checked_broadcast(lookup, max_rows, persist=True)
+    elif small:
+        lookup = F.broadcast(lookup)
     blank = F.col("shipping_date") == F.lit("")
     cond = F.col("serial").eqNullSafe(F.col("service_tag"))
     if small:
@@ -70,13 +81,23 @@ def _location_columns(location: Column) -> dict[str, Column]:
     }
 
 
-def prepare_inventory(backfilled: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def site_lookup(devices: DataFrame) -> DataFrame:
+    """Display name, key, level and building year per distinct site name."""
+    return distinct_lookup(devices, "location_name", _location_columns)
+
+
+def prepare_inventory(backfilled: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
+                      sites: DataFrame | None = None, small: bool | None = None) -> DataFrame:
     """Classify devices and key them to schools; drop non-school sites.
 
-    The name chain runs once per distinct site name (see
-    ``derive_per_distinct``).  A NULL key is kept.
+    The name chain runs once per distinct site name and is joined back by a
+    broadcast; if there are too many distinct names it runs inline instead.
+    A NULL key is kept.
     """
-    keyed = derive_per_distinct(backfilled, "location_name", _location_columns, max_rows)
+    if sites is None:
+        sites = site_lookup(backfilled).persist(StorageLevel.MEMORY_AND_DISK)
+        small = broadcast_fits({"sites": sites}, max_rows)["sites"]
+    keyed = join_lookup(backfilled, "location_name", sites, bool(small), _location_columns)
     ship = F.col("ship_date")
     devices = keyed.withColumns({
         "asset_group": keys.asset_group(F.col("asset_type")),
@@ -128,7 +149,8 @@ FACT_COLUMNS = [
 
 
 def asset_fact(devices: DataFrame, enrollment: DataFrame, at_risk: DataFrame, staff: DataFrame,
-               levels: list[str] | None = None, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+               levels: list[str] | None = None, max_rows: int = MAX_BROADCAST_ROWS,
+               fits: dict[str, bool] | None = None) -> DataFrame:
     """Device x matching enrollment row x matching at-risk row, with staff.
 
     Keys match null-safely.  Devices without an enrollment match drop out;
@@ -139,9 +161,17 @@ def asset_fact(devices: DataFrame, enrollment: DataFrame, at_risk: DataFrame, st
     ``modernized_year`` and the raw columns for reports that need them.
     """
     levels = levels or rules.KEPT_LEVELS
-    enr, _ = checked_broadcast(enrollment.select("school_key", "enrolled"), max_rows)
-    risk, _ = checked_broadcast(at_risk.select("school_key", "at_risk_pct", "level_text"), max_rows)
-    stf, _ = checked_broadcast(staff.select("school_key", "staff_n"), max_rows)
+    enr = enrollment.select("school_key", "enrolled")
+    risk = at_risk.select("school_key", "at_risk_pct", "level_text")
+    stf = staff.select("school_key", "staff_n")
+    if fits is None:
+        fits = broadcast_fits({"enrollment": enr, "at_risk": risk, "staff": stf}, max_rows)
+    if fits["enrollment"]:
+        enr = F.broadcast(enr)
+    if fits["at_risk"]:
+        risk = F.broadcast(risk)
+    if fits["staff"]:
+        stf = F.broadcast(stf)
 
     fact = devices.join(enr.withColumnRenamed("school_key", "_ek"),
                         F.col("school_key").eqNullSafe(F.col("_ek")), "inner").drop("_ek")
@@ -154,3 +184,27 @@ def asset_fact(devices: DataFrame, enrollment: DataFrame, at_risk: DataFrame, st
         "population": F.col("staff_n") + F.col("enrolled"),
         "ship_year": F.year("ship_date"),
     })
+
+
+def build_fact(src: Sources, agency: str = rules.DEFAULT_AGENCY, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """The whole preparation, with every broadcast size-checked in one job.
+
+    The vendor lookup and the site-name lookup grow with the inventory, so
+    they are persisted before the check and reused by the joins.  The three
+    school dimensions are recomputed (they are small).
+    """
+    vendor = first_vendor_dates(src.vendor_dates).persist(StorageLevel.MEMORY_AND_DISK)
+    sites = site_lookup(src.devices).persist(StorageLevel.MEMORY_AND_DISK)
+    enrollment = prepare_enrollment(src.enrollment, agency)
+    at_risk = prepare_at_risk(src.budget)
+    staff = prepare_staff(src.staff)
+    fits = broadcast_fits({
+        "vendor": vendor,
+        "sites": sites,
+        "enrollment": enrollment,
+        "at_risk": at_risk,
+        "staff": staff,
+    }, max_rows)
+    backfilled = backfill_ship_dates(src.devices, src.vendor_dates, max_rows, lookup=vendor, small=fits["vendor"])
+    devices = prepare_inventory(backfilled, max_rows, sites=sites, small=fits["sites"])
+    return asset_fact(devices, enrollment, at_risk, staff, max_rows=max_rows, fits=fits)
