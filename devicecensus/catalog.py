@@ -10,14 +10,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from devicecensus.functions import school_keys as keys
-from devicecensus.functions.text import trim_chars
-from devicecensus.plans import prepare, reports
-from devicecensus.sources.tables import read_devices, read_sources
+from pyspark import StorageLevel
 
+from devicecensus.plans import analysis, lookups, prepare, quality, reports
+from devicecensus.sources.tables import read_devices, read_raw, read_sources
 
-def _fact(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return prepare.build_fact(read_sources(spark, tables_dir))
+
+def _fact(spark: SparkSession, tables_dir: str, reused: bool = False) -> DataFrame:
+    """The device fact; persisted when a query reads it more than once."""
+    fact = prepare.build_fact(read_sources(spark, tables_dir))
+    return fact.persist(StorageLevel.MEMORY_AND_DISK) if reused else fact
+
+
+def _inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return prepare.build_inventory(read_sources(spark, tables_dir))
 
 
 # --- preparation ------------------------------------------------------------
@@ -82,5 +88,144 @@ def old_device_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.old_device_share(_fact(spark, tables_dir))
 
 
+# --- per-value lookups -----------------------------------------------------
+
+def inventory_school_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lookups.inventory_school_keys(read_raw(spark, tables_dir, "devices"))
+
+
+def enrollment_school_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lookups.enrollment_school_keys(read_raw(spark, tables_dir, "enrollment"))
+
+
+def budget_school_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lookups.budget_school_keys(read_raw(spark, tables_dir, "budget"))
+
+
+def staff_school_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lookups.staff_school_keys(read_raw(spark, tables_dir, "staff"))
+
+
+def school_level_guess(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lookups.school_level_guess(read_raw(spark, tables_dir, "devices"))
+
+
+def building_year_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lookups.building_year_lookup(read_raw(spark, tables_dir, "devices"))
+
+
+def room_classification(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lookups.room_classification(read_raw(spark, tables_dir, "devices"))
+
+
+def asset_type_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lookups.asset_type_catalog(read_raw(spark, tables_dir, "devices"))
+
+
+# --- data quality ----------------------------------------------------------
+
+def school_key_crosswalk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    src = read_sources(spark, tables_dir)
+    return quality.school_key_crosswalk(
+        prepare.build_inventory(src), prepare.prepare_enrollment(src.enrollment),
+        prepare.prepare_at_risk(src.budget), lookups.staff_school_keys(read_raw(spark, tables_dir, "staff")))
+
+
+def unmatched_inventory_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
+    src = read_sources(spark, tables_dir)
+    return quality.unmatched_inventory_sites(prepare.build_inventory(src), prepare.prepare_enrollment(src.enrollment))
+
+
+def dimension_key_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    src = read_sources(spark, tables_dir)
+    return quality.dimension_key_collisions(prepare.prepare_enrollment(src.enrollment),
+                                            prepare.prepare_at_risk(src.budget))
+
+
+def date_parse_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.date_parse_audit(read_raw(spark, tables_dir, "devices"))
+
+
+def duplicate_serials(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.duplicate_serials(read_raw(spark, tables_dir, "devices"))
+
+
+def vendor_lookup_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.vendor_lookup_conflicts(read_sources(spark, tables_dir).vendor_dates)
+
+
+def backfill_outcome_by_school(spark: SparkSession, tables_dir: str) -> DataFrame:
+    src = read_sources(spark, tables_dir)
+    named = prepare.join_site_names(prepare.backfill_ship_dates(src.devices, src.vendor_dates))
+    return quality.backfill_outcome_by_school(named)
+
+
+def staff_departments_unmatched(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.staff_departments_unmatched(
+        lookups.staff_school_keys(read_raw(spark, tables_dir, "staff")),
+        prepare.prepare_enrollment(read_sources(spark, tables_dir).enrollment))
+
+
+def enrollment_grade_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.enrollment_grade_check(read_sources(spark, tables_dir).enrollment)
+
+
+def at_risk_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.at_risk_trend(read_sources(spark, tables_dir).budget)
+
+
+def manufacturer_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.manufacturer_mix(_inventory(spark, tables_dir))
+
+
+def device_age_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.device_age_histogram(_inventory(spark, tables_dir))
+
+
+# --- analyses ----------------------------------------------------------------
+
+def coverage_by_level(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analysis.coverage_by_level(reports.device_coverage(_fact(spark, tables_dir)))
+
+
+def coverage_rank_within_level(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analysis.coverage_rank_within_level(reports.device_coverage(_fact(spark, tables_dir)))
+
+
+def worst_covered_schools(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analysis.worst_covered_schools(reports.device_coverage(_fact(spark, tables_dir)))
+
+
+def at_risk_coverage_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analysis.at_risk_coverage_regression(reports.device_coverage(_fact(spark, tables_dir)))
+
+
+def at_risk_quartile_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analysis.at_risk_quartile_gap(reports.device_coverage(_fact(spark, tables_dir)))
+
+
+def classroom_device_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analysis.classroom_device_share(_fact(spark, tables_dir))
+
+
+def modernization_age_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analysis.modernization_age_gap(_fact(spark, tables_dir))
+
+
+def aging_flags_by_school(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analysis.aging_flags_by_school(_fact(spark, tables_dir))
+
+
+def coverage_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analysis.coverage_rollup(_fact(spark, tables_dir))
+
+
+def school_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    fact = _fact(spark, tables_dir, reused=True)
+    return analysis.school_scorecard(
+        fact, reports.device_coverage(fact), reports.age_summary(fact), reports.missing_date_share(fact),
+        reports.old_device_share(fact))
+
+
 def lookup_worklist(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.lookup_worklist(read_devices(spark, tables_dir))

@@ -86,6 +86,13 @@ def site_lookup(devices: DataFrame) -> DataFrame:
     return distinct_lookup(devices, "location_name", _location_columns)
 
 
+def join_site_names(lines: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Attach school_name, school_key, level and building year to any lines."""
+    sites = site_lookup(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    small = broadcast_fits({"sites": sites}, max_rows)["sites"]
+    return join_lookup(lines, "location_name", sites, small, _location_columns)
+
+
 def prepare_inventory(backfilled: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
                       sites: DataFrame | None = None, small: bool | None = None) -> DataFrame:
     """Classify devices and key them to schools; drop non-school sites.
@@ -208,3 +215,12 @@ def build_fact(src: Sources, agency: str = rules.DEFAULT_AGENCY, max_rows: int =
     backfilled = backfill_ship_dates(src.devices, src.vendor_dates, max_rows, lookup=vendor, small=fits["vendor"])
     devices = prepare_inventory(backfilled, max_rows, sites=sites, small=fits["sites"])
     return asset_fact(devices, enrollment, at_risk, staff, max_rows=max_rows, fits=fits)
+
+
+def build_inventory(src: Sources, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Backfilled, classified and keyed devices, before any school join."""
+    vendor = first_vendor_dates(src.vendor_dates).persist(StorageLevel.MEMORY_AND_DISK)
+    sites = site_lookup(src.devices).persist(StorageLevel.MEMORY_AND_DISK)
+    fits = broadcast_fits({"vendor": vendor, "sites": sites}, max_rows)
+    backfilled = backfill_ship_dates(src.devices, src.vendor_dates, max_rows, lookup=vendor, small=fits["vendor"])
+    return prepare_inventory(backfilled, max_rows, sites=sites, small=fits["sites"])

@@ -267,3 +267,348 @@ WHERE (d.shipping_date IS NULL OR d.shipping_date = '') AND d.manufacturer = 'DE
   AND (contains(d.asset_type, 'LAPTOP') OR d.asset_type = 'DESKTOP')
   AND NOT coalesce(l.school_key IN ('c.o.i.c.e. academy', 'warehouse', 'youth services center'), false)
 """
+
+# --- per-value lookups -----------------------------------------------------
+
+_TRIMMED_SITES = r"""
+sites AS (SELECT trim(location_name, ' ' || chr(9)) AS location_name, count(*) AS device_lines
+          FROM devices GROUP BY 1),
+site_names AS (
+  SELECT location_name, device_lines,
+         CASE WHEN n IN ('bilingual school-oyster campus', 'bilingual school- adams campus')
+              THEN 'oyster-adams bilingual school' ELSE n END AS school_name
+  FROM (SELECT *, replace(replace(replace(replace(lower(location_name), ' es', ' elementary school'),
+                   ' ms', ' middle school'), ' hs', ' high school'), ' ec', ' education campus') AS n FROM sites)
+),
+site_keys AS (
+  SELECT location_name, school_name, device_lines,
+         trim(regexp_replace(
+                replace(regexp_replace(school_name, ' middle school| high school| elementary school| education campus', '', 'g'),
+                        ' @ francis-stevens', ' francis-stevens'),
+                '(?s)[,@(].*| alternative|h\.|d\. ', '', 'g'), ' ' || chr(9) || chr(13) || chr(10)) AS school_key
+  FROM site_names
+)
+"""
+
+INVENTORY_SCHOOL_KEYS = "WITH " + _TRIMMED_SITES + """
+SELECT location_name, school_name, school_key, device_lines FROM site_keys
+"""
+
+ENROLLMENT_SCHOOL_KEYS = """
+SELECT sn AS school_name,
+       trim(regexp_replace(regexp_replace(
+         replace(regexp_replace(lower(sn), ' middle school| high school| elementary school| education campus', '', 'g'),
+                 ' @ francis-stevens', ' francis-stevens'), '(?s)[,@(].*', '', 'g'),
+         'benjamin |duke | college preparatory|woodrow | i\\.| c\\.|h\\.|d\\.', '', 'g'),
+         ' ' || chr(9) || chr(13) || chr(10)) AS school_key
+FROM (SELECT DISTINCT trim(school_name, ' ' || chr(9)) AS sn FROM enrollment)
+"""
+
+BUDGET_SCHOOL_KEYS = """
+SELECT sn AS school_name,
+       trim(replace(replace(replace(regexp_replace(
+         replace(regexp_replace(lower(sn),
+           'college preparatory high school| education campus| middle school| alternative|benjamin | sec| es| ms| hs| ec|h\\.|d\\.', '', 'g'),
+           ' @ francis-stevens', ' francis-stevens'), '(?s)[,@(].*', '', 'g'),
+         'cap hill montessori', 'capitol hill montessori school'),
+         'oyster-adams bilingual', 'oyster-adams bilingual school'), ' ace', ' architecture'),
+         ' ' || chr(9) || chr(13) || chr(10)) AS school_key
+FROM (SELECT DISTINCT trim(school_name, ' ' || chr(9)) AS sn FROM budget)
+"""
+
+STAFF_SCHOOL_KEYS = "WITH " + PREPARED_SOURCES + """
+SELECT department_name, min(school_key) AS school_key, count(*) AS staff_rows
+FROM staff_keyed GROUP BY department_name
+"""
+
+SCHOOL_LEVEL_GUESS = """
+SELECT location_name,
+       CASE WHEN contains(lower(location_name), ' es') THEN 'elementary'
+            WHEN contains(lower(location_name), ' ms') OR contains(lower(location_name), ' middle school') THEN 'middle'
+            WHEN contains(lower(location_name), ' hs') THEN 'high'
+            WHEN contains(lower(location_name), ' ec') THEN 'education campus'
+            ELSE 'other' END AS level
+FROM (SELECT DISTINCT trim(location_name, ' ' || chr(9)) AS location_name FROM devices)
+"""
+
+BUILDING_YEAR_LOOKUP = "WITH " + _TRIMMED_SITES + """
+SELECT school_key,
+       CAST(CASE WHEN contains(school_key, 'macfarland') THEN 2016 WHEN contains(school_key, 'brookland') THEN 2015
+            WHEN contains(school_key, 'river terrace') THEN 2015 WHEN contains(school_key, 'van ness') THEN 2015
+            WHEN contains(school_key, 'ron brown') THEN 2016 WHEN contains(school_key, 'ballou') THEN 2015
+            WHEN contains(school_key, 'cardozo') THEN 2013 WHEN contains(school_key, 'cleveland') THEN 2015
+            WHEN contains(school_key, 'deal') THEN 2014 WHEN contains(school_key, 'dunbar') THEN 2013
+            WHEN contains(school_key, 'ellington') THEN 2017 WHEN contains(school_key, 'hearst') THEN 2015
+            WHEN contains(school_key, 'lafayette') THEN 2015 WHEN contains(school_key, 'mann') THEN 2015
+            WHEN contains(school_key, 'marie reed') THEN 2017 WHEN contains(school_key, 'mckinley') THEN 2014
+            WHEN contains(school_key, 'payne') THEN 2016 WHEN contains(school_key, 'powell') THEN 2016
+            WHEN contains(school_key, 'roosevelt') THEN 2017 WHEN contains(school_key, 'stanton') THEN 2016
+            WHEN contains(school_key, 'stuart-hobson') THEN 2015 WHEN contains(school_key, 'turner') THEN 2013
+            WHEN contains(school_key, 'watkins') THEN 2017 END AS INTEGER) AS modernized_year
+FROM (SELECT DISTINCT school_key FROM site_keys)
+"""
+
+ROOM_CLASSIFICATION = """
+SELECT room,
+       CAST(CASE WHEN regexp_matches(upper(room),
+            'OFFICE|STORAGE|PRINCIPAL|MANAGER|TEACHER|LOUNGE|CLOSET|CLINC|BOILER|DESK|NURSE|KITCHEN|CUSTODIA|PSYCHOLOGIST|SOCIAL WORKER|VAULT|SUPPLY ROOM|SUITE')
+            THEN 0 ELSE 1 END AS INTEGER) AS classroom,
+       count(*) AS device_lines
+FROM (SELECT trim(room, ' ' || chr(9)) AS room FROM devices) GROUP BY room
+"""
+
+ASSET_TYPE_CATALOG = """
+SELECT asset_type, asset_group,
+       CASE asset_group WHEN 'TABLET/IPAD' THEN 'ipad' WHEN 'LAPTOP' THEN 'laptop' WHEN 'DESKTOP' THEN 'desktop'
+            WHEN 'WHITEBOARD (INTERACTIVE)' THEN 'whiteboard' WHEN 'PROJECTOR (LCD)' THEN 'projector' END AS asset_class,
+       device_lines
+FROM (SELECT asset_type, CASE WHEN contains(asset_type, 'LAPTOP') THEN 'LAPTOP' ELSE asset_type END AS asset_group,
+             count(*) AS device_lines
+      FROM (SELECT trim(asset_type, ' ' || chr(9)) AS asset_type FROM devices) GROUP BY asset_type)
+"""
+
+# --- data quality ----------------------------------------------------------
+
+SCHOOL_KEY_CROSSWALK = "WITH " + PREPARED_SOURCES + """,
+tagged AS (
+  SELECT school_key, 'd' AS src, 1 AS n FROM inventory
+  UNION ALL SELECT school_key, 'e', 1 FROM enr
+  UNION ALL SELECT school_key, 'b', 1 FROM risk
+  UNION ALL SELECT school_key, 's', 1 FROM staff_keyed
+)
+SELECT school_key,
+       CAST(coalesce(sum(n) FILTER (WHERE src = 'd'), 0) AS BIGINT) AS device_lines,
+       CAST(coalesce(sum(n) FILTER (WHERE src = 'e'), 0) AS BIGINT) AS enrollment_rows,
+       CAST(coalesce(sum(n) FILTER (WHERE src = 'b'), 0) AS BIGINT) AS budget_rows,
+       CAST(coalesce(sum(n) FILTER (WHERE src = 's'), 0) AS BIGINT) AS staff_rows
+FROM tagged GROUP BY school_key
+"""
+
+UNMATCHED_INVENTORY_SITES = "WITH " + PREPARED_SOURCES + """
+SELECT school_name, school_key, count(*) AS device_lines
+FROM inventory i
+WHERE NOT EXISTS (SELECT 1 FROM enr e WHERE e.school_key IS NOT DISTINCT FROM i.school_key)
+GROUP BY school_name, school_key
+"""
+
+DIMENSION_KEY_COLLISIONS = "WITH " + PREPARED_SOURCES + """,
+counted AS (
+  SELECT school_key, count(*) FILTER (WHERE src = 'e') AS enrollment_rows,
+         count(*) FILTER (WHERE src = 'b') AS budget_rows
+  FROM (SELECT school_key, 'e' AS src FROM enr UNION ALL SELECT school_key, 'b' FROM risk)
+  GROUP BY school_key
+)
+SELECT school_key, enrollment_rows, budget_rows,
+       CASE WHEN enrollment_rows > 0 AND budget_rows > 0 THEN enrollment_rows * budget_rows
+            ELSE enrollment_rows END AS fanout
+FROM counted WHERE enrollment_rows > 1 OR budget_rows > 1
+"""
+
+DATE_PARSE_AUDIT = r"""
+SELECT shipping_date,
+       CAST(try_strptime(nullif(regexp_extract(shipping_date, '^\s*(\d{1,2}/\d{1,2}/\d{4})', 1), ''),
+                         '%m/%d/%Y') AS DATE) AS parsed,
+       count(*) AS device_lines
+FROM (SELECT trim(shipping_date, ' ' || chr(9)) AS shipping_date FROM devices) GROUP BY shipping_date
+"""
+
+DUPLICATE_SERIALS = r"""
+WITH lines AS (
+  SELECT upper(trim(serial, ' ' || chr(9))) AS s,
+         upper(regexp_replace(trim(location_name, ' ' || chr(9)), '\s+', ' ', 'g')) AS site, *
+  FROM devices
+)
+SELECT s AS serial, count(*) AS lines, count(DISTINCT site) AS sites,
+       count(*) - count(DISTINCT (serial, location_name, asset_type, manufacturer, model, asset_tag,
+         shipping_date, status, room, purchase_order, funding_source, unit_cost, last_audit, notes,
+         custodian_role)) AS exact_repeats
+FROM lines WHERE s IS NOT NULL AND s <> ''
+GROUP BY s HAVING count(*) >= 2
+"""
+
+DEDUP_INVENTORY_LINES = """
+SELECT DISTINCT serial, location_name, asset_type, manufacturer, model, asset_tag, shipping_date, status, room,
+       purchase_order, funding_source, unit_cost, last_audit, notes, custodian_role
+FROM devices
+"""
+
+VENDOR_LOOKUP_CONFLICTS = """
+WITH v AS (SELECT row_id, nullif(trim(service_tag, ' ' || chr(9)), 'NA') AS service_tag,
+                  nullif(trim(system_ship_date, ' ' || chr(9)), 'NA') AS system_ship_date FROM vendor_dates),
+firsts AS (SELECT service_tag, system_ship_date AS first_date FROM
+           (SELECT *, row_number() OVER (PARTITION BY service_tag ORDER BY row_id) AS rn FROM v) WHERE rn = 1)
+SELECT g.service_tag, g.lookups, g.distinct_dates, f.first_date
+FROM (SELECT service_tag, count(*) AS lookups, count(DISTINCT system_ship_date) AS distinct_dates
+      FROM v GROUP BY service_tag) g
+JOIN firsts f ON g.service_tag IS NOT DISTINCT FROM f.service_tag
+WHERE g.distinct_dates >= 2
+"""
+
+BACKFILL_OUTCOME_BY_SCHOOL = "WITH " + PREPARED_SOURCES + """
+SELECT l.school_name,
+       count(*) FILTER (WHERE d.ship_date IS NOT NULL AND NOT coalesce(d.shipping_date = '', false)) AS own_date,
+       count(*) FILTER (WHERE d.ship_date IS NOT NULL AND coalesce(d.shipping_date = '', false)) AS vendor_date,
+       count(*) FILTER (WHERE d.ship_date IS NULL) AS no_date
+FROM dated d LEFT JOIN loc l ON d.location_name IS NOT DISTINCT FROM l.location_name
+GROUP BY l.school_name
+"""
+
+STAFF_DEPARTMENTS_UNMATCHED = "WITH " + PREPARED_SOURCES + """
+SELECT department_name, min(school_key) AS school_key, count(*) AS staff_rows
+FROM staff_keyed s
+WHERE NOT EXISTS (SELECT 1 FROM enr e WHERE e.school_key IS NOT DISTINCT FROM s.school_key)
+GROUP BY department_name
+"""
+
+ENROLLMENT_GRADE_CHECK = """
+WITH e AS (
+  SELECT nullif(trim(lea_code, ' ' || chr(9)), 'NA') AS lea_code,
+         nullif(trim(school_code, ' ' || chr(9)), 'NA') AS school_code,
+         nullif(trim(school_name, ' ' || chr(9)), 'NA') AS school_name, enrolled,
+         CAST(coalesce(pk3, 0) + coalesce(pk4, 0) + coalesce(kg, 0) + coalesce(x01, 0) + coalesce(x02, 0)
+           + coalesce(x03, 0) + coalesce(x04, 0) + coalesce(x05, 0) + coalesce(x06, 0) + coalesce(x07, 0)
+           + coalesce(x08, 0) + coalesce(x09, 0) + coalesce(x10, 0) + coalesce(x11, 0) + coalesce(x12, 0) AS BIGINT) AS grade_sum,
+         CAST((pk3 IS NULL)::INT + (pk4 IS NULL)::INT + (kg IS NULL)::INT + (x01 IS NULL)::INT + (x02 IS NULL)::INT
+           + (x03 IS NULL)::INT + (x04 IS NULL)::INT + (x05 IS NULL)::INT + (x06 IS NULL)::INT + (x07 IS NULL)::INT
+           + (x08 IS NULL)::INT + (x09 IS NULL)::INT + (x10 IS NULL)::INT + (x11 IS NULL)::INT + (x12 IS NULL)::INT AS INTEGER) AS null_grades
+  FROM enrollment
+)
+SELECT * FROM e WHERE grade_sum <> enrolled OR null_grades > 0
+"""
+
+AT_RISK_TREND = "WITH " + PREPARED_SOURCES + """,
+b AS (SELECT DISTINCT ON (school_code, budget_year) nullif(trim(school_code, ' ' || chr(9)), 'NA') AS school_code,
+             budget_year, nullif(trim(school_name, ' ' || chr(9)), 'NA') AS school_name, at_risk_pct FROM budget),
+keyed AS (
+  SELECT b.*, k.school_key FROM b LEFT JOIN (""" + BUDGET_SCHOOL_KEYS + """) k ON b.school_name = k.school_name
+)
+SELECT school_code, budget_year, school_key, at_risk_pct,
+       lag(at_risk_pct) OVER (PARTITION BY school_code ORDER BY budget_year) AS prev_pct,
+       at_risk_pct - lag(at_risk_pct) OVER (PARTITION BY school_code ORDER BY budget_year) AS change
+FROM keyed
+"""
+
+MANUFACTURER_MIX = "WITH " + PREPARED_SOURCES + """,
+m AS (
+  SELECT school_name, asset_group,
+         CASE WHEN upper(trim(manufacturer, ' ' || chr(9))) IS NULL OR upper(trim(manufacturer, ' ' || chr(9))) = ''
+              THEN 'UNKNOWN' ELSE upper(trim(manufacturer, ' ' || chr(9))) END AS manufacturer,
+         count(*) AS devices
+  FROM inventory WHERE asset_group IN ('LAPTOP', 'DESKTOP') GROUP BY 1, 2, 3
+)
+SELECT *, devices / sum(devices) OVER (PARTITION BY school_name, asset_group) AS share FROM m
+"""
+
+DEVICE_AGE_HISTOGRAM = "WITH " + PREPARED_SOURCES + """
+SELECT asset_group, CAST(year(ship_date) AS INTEGER) AS ship_year, count(*) AS devices
+FROM inventory GROUP BY 1, 2
+"""
+
+# --- analyses ----------------------------------------------------------------
+
+COVERAGE_BY_LEVEL = "WITH " + PREPARED_SOURCES + """
+SELECT asset_class, level_text, count(*) AS schools, CAST(sum(device_count) AS BIGINT) AS devices,
+       median(people_per_device) AS median_ppd, min(people_per_device) AS min_ppd, max(people_per_device) AS max_ppd
+FROM device_coverage GROUP BY asset_class, level_text
+"""
+
+COVERAGE_RANK_WITHIN_LEVEL = "WITH " + PREPARED_SOURCES + """
+SELECT asset_class, level_text, school_name, people_per_device,
+       CAST(rank() OVER (PARTITION BY asset_class, level_text ORDER BY people_per_device) AS INTEGER) AS coverage_rank,
+       count(*) OVER (PARTITION BY asset_class, level_text) AS schools_in_level
+FROM device_coverage WHERE people_per_device IS NOT NULL
+"""
+
+WORST_COVERED_SCHOOLS = "WITH " + PREPARED_SOURCES + """
+SELECT asset_class, school_name, level_text, people_per_device, CAST(position AS INTEGER) AS position
+FROM (SELECT *, rank() OVER (PARTITION BY asset_class ORDER BY people_per_device DESC) AS position
+      FROM device_coverage WHERE people_per_device IS NOT NULL)
+WHERE position <= 10
+"""
+
+AT_RISK_COVERAGE_REGRESSION = "WITH " + PREPARED_SOURCES + """
+SELECT asset_class, count(*) AS n,
+       CASE WHEN min(at_risk) < max(at_risk) THEN regr_slope(people_per_device, at_risk) END AS slope,
+       CASE WHEN min(at_risk) < max(at_risk) THEN regr_intercept(people_per_device, at_risk) END AS intercept,
+       CASE WHEN min(at_risk) < max(at_risk) THEN corr(people_per_device, at_risk) END AS correlation
+FROM device_coverage WHERE at_risk IS NOT NULL AND people_per_device IS NOT NULL
+GROUP BY asset_class
+"""
+
+AT_RISK_QUARTILE_GAP = "WITH " + PREPARED_SOURCES + """,
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY asset_class ORDER BY at_risk, school_name, level_text) AS rn,
+         count(*) OVER (PARTITION BY asset_class) AS n
+  FROM device_coverage WHERE at_risk IS NOT NULL AND people_per_device IS NOT NULL
+)
+SELECT asset_class, CAST(ceil(4 * rn / n) AS INTEGER) AS quartile, count(*) AS schools,
+       avg(at_risk) AS mean_at_risk, avg(people_per_device) AS mean_ppd, sum(population) AS total_population,
+       CAST(sum(device_count) AS BIGINT) AS total_devices, sum(population) / sum(device_count) AS pooled_ppd
+FROM numbered GROUP BY 1, 2
+"""
+
+CLASSROOM_DEVICE_SHARE = "WITH " + PREPARED_SOURCES + """
+SELECT asset_class, school_name, level_text, count(*) AS devices,
+       count(*) FILTER (WHERE classroom = 1) AS in_classrooms,
+       count(*) FILTER (WHERE classroom = 1) / count(*) AS classroom_share,
+       CASE WHEN count(*) FILTER (WHERE classroom = 1) > 0 AND count(enrolled) = count(*)
+            THEN CASE WHEN min(enrolled) = max(enrolled) THEN min(enrolled) ELSE avg(enrolled) END
+                 / count(*) FILTER (WHERE classroom = 1) END AS students_per_classroom_device
+FROM classed WHERE asset_class IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+MODERNIZATION_AGE_GAP = "WITH " + PREPARED_SOURCES + """
+SELECT asset_group, CAST(modernized_year IS NOT NULL AS INTEGER) AS modernized, count(*) AS devices,
+       median(ship_year) AS median_ship_year, avg(CAST(ship_year < 2015 AS INTEGER)) AS share_before_2015,
+       count(*) FILTER (WHERE modernized_year IS NOT NULL AND ship_year >= modernized_year) AS shipped_after_modernization
+FROM fact WHERE asset_group IN ('LAPTOP', 'DESKTOP') AND ship_date IS NOT NULL
+GROUP BY 1, 2
+"""
+
+AGING_FLAGS_BY_SCHOOL = "WITH " + PREPARED_SOURCES + """
+SELECT asset_group, school_name, count(*) AS devices, count(ship_date) AS dated,
+       CAST(coalesce(sum(over3), 0) AS BIGINT) AS over3, CAST(coalesce(sum(over4), 0) AS BIGINT) AS over4,
+       CASE WHEN count(ship_date) > 0 THEN coalesce(sum(over3), 0) / count(ship_date) END AS over3_share
+FROM fact WHERE asset_group IN ('LAPTOP', 'DESKTOP') GROUP BY 1, 2
+"""
+
+COVERAGE_ROLLUP = "WITH " + PREPARED_SOURCES + """
+SELECT asset_class, level_text, school_name,
+       CAST(grouping(asset_class) + grouping(level_text) + grouping(school_name) AS INTEGER) AS grouping_level,
+       count(*) AS devices
+FROM classed WHERE asset_class IS NOT NULL
+GROUP BY ROLLUP (asset_class, level_text, school_name)
+"""
+
+SCHOOL_SCORECARD = "WITH " + PREPARED_SOURCES + """,
+counts AS (
+  SELECT school_name, level_text,
+         count(*) FILTER (WHERE asset_group = 'LAPTOP') AS laptops,
+         count(*) FILTER (WHERE asset_group = 'DESKTOP') AS desktops,
+         count(*) FILTER (WHERE asset_group = 'TABLET/IPAD') AS tablets,
+         count(*) FILTER (WHERE asset_group = 'WHITEBOARD (INTERACTIVE)') AS whiteboards,
+         count(*) FILTER (WHERE asset_group = 'PROJECTOR (LCD)') AS projectors
+  FROM fact GROUP BY 1, 2
+),
+ages AS (
+  SELECT school_name,
+         CAST(year(DATE '1970-01-01' + CAST(floor(median(CAST(ship_date - DATE '1970-01-01' AS DOUBLE))) AS INTEGER)) AS INTEGER) AS y
+  FROM fact WHERE asset_group = 'LAPTOP' AND ship_date IS NOT NULL GROUP BY 1
+),
+missing AS (
+  SELECT school_name, avg(CASE WHEN ship_date IS NULL THEN 1.0 ELSE 0.0 END) AS share
+  FROM fact WHERE asset_group = 'LAPTOP' GROUP BY 1
+),
+old AS (
+  SELECT school_name, count(*) AS old_count FROM fact WHERE asset_group = 'LAPTOP' AND ship_year < 2011 GROUP BY 1
+)
+SELECT c.school_name, c.level_text, c.laptops, c.desktops, c.tablets, c.whiteboards, c.projectors,
+       v.people_per_device AS people_per_laptop, a.y AS laptop_median_year, m.share AS laptop_missing_share,
+       CASE WHEN v.device_count IS NOT NULL THEN o.old_count / v.device_count END AS laptop_old_share
+FROM counts c
+LEFT JOIN device_coverage v ON v.asset_class = 'laptop' AND v.school_name IS NOT DISTINCT FROM c.school_name
+     AND v.level_text IS NOT DISTINCT FROM c.level_text
+LEFT JOIN ages a ON a.school_name IS NOT DISTINCT FROM c.school_name
+LEFT JOIN missing m ON m.school_name IS NOT DISTINCT FROM c.school_name
+LEFT JOIN old o ON o.school_name IS NOT DISTINCT FROM c.school_name
+"""
