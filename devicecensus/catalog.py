@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from pyspark import StorageLevel
 
-from devicecensus.plans import analysis, lookups, prepare, quality, reports
+from devicecensus.plans import analysis, jobs, lookups, prepare, quality, reports
+from devicecensus.session import work_dir
 from devicecensus.sources.tables import read_devices, read_raw, read_sources
 
 
@@ -229,3 +230,38 @@ def school_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lookup_worklist(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.lookup_worklist(read_devices(spark, tables_dir))
+
+
+# --- jobs that write tables -------------------------------------------------
+# Each run writes under a fresh folder below the session's checkpoint root.
+
+def ingest_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jobs.ingest_devices(spark, tables_dir, work_dir(spark, "ingest_devices"))
+
+
+def ingest_vendor_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jobs.ingest_vendor_dates(spark, tables_dir, work_dir(spark, "ingest_vendor_dates"))
+
+
+def ingest_school_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jobs.ingest_school_sources(spark, tables_dir, work_dir(spark, "ingest_school_sources"))
+
+
+def quarantine_device_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jobs.quarantine_device_rows(read_devices(spark, tables_dir), work_dir(spark, "quarantine"))
+
+
+def export_reports_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    fact = _fact(spark, tables_dir, reused=True)
+    frames = {
+        "device_coverage": reports.device_coverage(fact),
+        "age_summary": reports.age_summary(fact),
+        "missing_date_share": reports.missing_date_share(fact),
+        "age_split": reports.age_split(fact),
+        "old_device_share": reports.old_device_share(fact),
+    }
+    return jobs.export_reports_csv(spark, frames, work_dir(spark, "report_csv"))
+
+
+def tech_equity_report_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jobs.tech_equity_report_run(spark, tables_dir, work_dir(spark, "equity_run"))

@@ -612,3 +612,88 @@ LEFT JOIN ages a ON a.school_name IS NOT DISTINCT FROM c.school_name
 LEFT JOIN missing m ON m.school_name IS NOT DISTINCT FROM c.school_name
 LEFT JOIN old o ON o.school_name IS NOT DISTINCT FROM c.school_name
 """
+
+# --- jobs that write tables -------------------------------------------------
+
+INGEST_DEVICES = """
+SELECT nullif(trim(serial, ' ' || chr(9)), 'NA') AS serial,
+       nullif(trim(location_name, ' ' || chr(9)), 'NA') AS location_name,
+       nullif(trim(asset_type, ' ' || chr(9)), 'NA') AS asset_type,
+       nullif(trim(manufacturer, ' ' || chr(9)), 'NA') AS manufacturer,
+       nullif(trim(model, ' ' || chr(9)), 'NA') AS model,
+       nullif(trim(asset_tag, ' ' || chr(9)), 'NA') AS asset_tag,
+       nullif(trim(shipping_date, ' ' || chr(9)), 'NA') AS shipping_date,
+       nullif(trim(status, ' ' || chr(9)), 'NA') AS status,
+       nullif(trim(room, ' ' || chr(9)), 'NA') AS room,
+       nullif(trim(purchase_order, ' ' || chr(9)), 'NA') AS purchase_order,
+       nullif(trim(funding_source, ' ' || chr(9)), 'NA') AS funding_source,
+       unit_cost, last_audit
+FROM devices
+"""
+
+READ_INVENTORY_CSV = INGEST_DEVICES
+
+INGEST_VENDOR_DATES = """
+SELECT row_id, nullif(trim(service_tag, ' ' || chr(9)), 'NA') AS service_tag,
+       nullif(trim(system_ship_date, ' ' || chr(9)), 'NA') AS system_ship_date
+FROM vendor_dates
+"""
+
+
+def _null_cells(table: str, text: list[str], other: list[str]) -> str:
+    terms = [f"count(*) FILTER (WHERE nullif(trim({c}, ' ' || chr(9)), 'NA') IS NULL)" for c in text]
+    terms += [f"count(*) FILTER (WHERE {c} IS NULL)" for c in other]
+    return (f"SELECT '{table}' AS table_name, count(*) AS rows_read, count(*) AS rows_written, "
+            f"CAST({' + '.join(terms)} AS BIGINT) AS null_cells FROM {table}")
+
+
+INGEST_SCHOOL_SOURCES = "\nUNION ALL\n".join([
+    _null_cells("enrollment", ["lea_code", "lea_name", "school_code", "school_name"],
+                ["enrolled", "pk3", "pk4", "kg"] + [f"x{g:02d}" for g in range(1, 13)]),
+    _null_cells("budget", ["school_code", "school_name", "level_text"],
+                ["budget_year", "at_risk_pct", "ward", "total_budget", "projected_enrollment"]),
+    _null_cells("staff", ["department_name", "position_title", "pay_plan", "grade", "hire_date"],
+                ["record_id", "fte", "fiscal_year"]),
+])
+
+QUARANTINE_DEVICE_ROWS = r"""
+WITH d AS (""" + INGEST_DEVICES + r"""),
+r AS (
+  SELECT 'missing_serial' AS reason, serial, location_name, shipping_date FROM d WHERE serial IS NULL OR serial = ''
+  UNION ALL
+  SELECT 'missing_location', serial, location_name, shipping_date FROM d WHERE location_name IS NULL OR location_name = ''
+  UNION ALL
+  SELECT 'bad_date', serial, location_name, shipping_date FROM d
+  WHERE shipping_date IS NOT NULL AND shipping_date <> ''
+    AND try_strptime(nullif(regexp_extract(shipping_date, '^\s*(\d{1,2}/\d{1,2}/\d{4})', 1), ''), '%m/%d/%Y') IS NULL
+)
+SELECT * FROM r
+"""
+
+EXPORT_REPORTS_CSV = "WITH " + PREPARED_SOURCES + """
+SELECT 'device_coverage' AS report_name, (SELECT count(*) FROM device_coverage) AS rows_read_back
+UNION ALL SELECT 'age_summary', (SELECT count(*) FROM (SELECT DISTINCT asset_group, school_name FROM fact
+                                 WHERE asset_group IN ('LAPTOP', 'DESKTOP') AND ship_date IS NOT NULL))
+UNION ALL SELECT 'missing_date_share', (SELECT count(*) FROM (SELECT DISTINCT asset_group, school_name FROM fact
+                                        WHERE asset_group IN ('LAPTOP', 'DESKTOP')))
+UNION ALL SELECT 'age_split', (SELECT count(*) FROM (SELECT DISTINCT asset_group, ship_year < 2015 FROM fact
+                               WHERE asset_group IN ('LAPTOP', 'DESKTOP') AND ship_date IS NOT NULL))
+UNION ALL SELECT 'old_device_share', (SELECT count(*) FROM device_coverage WHERE asset_class IN ('laptop', 'desktop'))
+"""
+
+TECH_EQUITY_REPORT_RUN = "WITH " + PREPARED_SOURCES + """
+SELECT 'asset_fact' AS output_name, (SELECT count(*) FROM fact) AS rows_written
+UNION ALL SELECT 'device_coverage', (SELECT count(*) FROM device_coverage)
+UNION ALL SELECT 'coverage_distribution', (SELECT count(*) FROM device_coverage WHERE people_per_device IS NOT NULL)
+UNION ALL SELECT 'age_summary', (SELECT count(*) FROM (SELECT DISTINCT asset_group, school_name FROM fact
+                                 WHERE asset_group IN ('LAPTOP', 'DESKTOP') AND ship_date IS NOT NULL))
+UNION ALL SELECT 'missing_date_share', (SELECT count(*) FROM (SELECT DISTINCT asset_group, school_name FROM fact
+                                        WHERE asset_group IN ('LAPTOP', 'DESKTOP')))
+UNION ALL SELECT 'age_split', (SELECT count(*) FROM (SELECT DISTINCT asset_group, ship_year < 2015 FROM fact
+                               WHERE asset_group IN ('LAPTOP', 'DESKTOP') AND ship_date IS NOT NULL))
+UNION ALL SELECT 'old_device_share', (SELECT count(*) FROM device_coverage WHERE asset_class IN ('laptop', 'desktop'))
+UNION ALL SELECT 'lookup_worklist', (SELECT count(*) FROM dev d LEFT JOIN loc l ON d.location_name IS NOT DISTINCT FROM l.location_name
+  WHERE (d.shipping_date IS NULL OR d.shipping_date = '') AND d.manufacturer = 'DELL'
+    AND (contains(d.asset_type, 'LAPTOP') OR d.asset_type = 'DESKTOP')
+    AND NOT coalesce(l.school_key IN ('c.o.i.c.e. academy', 'warehouse', 'youth services center'), false))
+"""
