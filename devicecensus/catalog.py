@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from pyspark import StorageLevel
 
-from devicecensus.plans import analysis, jobs, lookups, prepare, quality, reports
+from devicecensus.plans import analysis, events, jobs, lookups, merges, prepare, quality, reports
+from devicecensus.sources.store import read_table, write_table
 from devicecensus.session import work_dir
 from devicecensus.sources.tables import read_devices, read_raw, read_sources
 
@@ -265,3 +266,82 @@ def export_reports_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tech_equity_report_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.tech_equity_report_run(spark, tables_dir, work_dir(spark, "equity_run"))
+
+
+# --- the device event feed and upserts -----------------------------------
+
+def _moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_raw(spark, tables_dir, "device_moves")
+
+
+def _quarters(df: DataFrame, column: str) -> list[DataFrame]:
+    """The rows split into calendar-quarter batches of ``column``, in order.
+
+    Batch boundaries come from the data; there are as many batches as
+    quarters the column spans, which is bounded by time, not by rows.
+    """
+    quarter = F.trunc(column, "quarter")
+    starts = [r[0] for r in df.select(quarter.alias("q")).distinct().orderBy("q").collect()]
+    return [df.filter(quarter.eqNullSafe(F.lit(q))) for q in starts]
+
+
+def late_event_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return events.late_event_report(_moves(spark, tables_dir))
+
+
+def site_transfer_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return events.site_transfer_matrix(_moves(spark, tables_dir))
+
+
+def site_counts_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return events.site_counts_as_of(read_raw(spark, tables_dir, "devices"), _moves(spark, tables_dir))
+
+
+def merge_device_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current-location table, upserted quarter by quarter of delivery."""
+    base = work_dir(spark, "device_locations")
+    return merges.fold_batches(spark, base, "device_locations", _quarters(_moves(spark, tables_dir), "received_at"),
+                               events.merge_current_locations)
+
+
+def device_location_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The site history, folded in quarter by quarter of delivery."""
+    base = work_dir(spark, "location_history")
+    moves = _moves(spark, tables_dir)
+    history = None
+    for batch in _quarters(moves, "received_at"):
+        arrived = batch.select(F.max("received_at")).first()[0]
+        so_far = moves.filter(F.col("received_at") <= F.lit(arrived))
+        if history is None:
+            merged = events.location_history(events.device_events(so_far))
+        else:
+            merged = events.merge_location_history(history, so_far, batch)
+        write_table(merged, base, "location_history")
+        history = read_table(spark, base, "location_history")
+    return history
+
+
+def coverage_excluding_retired(spark: SparkSession, tables_dir: str) -> DataFrame:
+    locations = events.current_locations(events.device_events(_moves(spark, tables_dir)))
+    return events.coverage_excluding_retired(_fact(spark, tables_dir), locations)
+
+
+def merge_vendor_lookups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lookup table, merged month by month of lookup runs."""
+    raw = read_raw(spark, tables_dir, "vendor_dates")
+    month = F.trunc("looked_up_at", "month")
+    starts = [r[0] for r in raw.select(month.alias("m")).distinct().orderBy("m").collect()]
+    cleaned = read_sources(spark, tables_dir).vendor_dates.join(
+        raw.select("row_id", month.alias("_m")), "row_id")
+    batches = [cleaned.filter(F.col("_m").eqNullSafe(F.lit(m))).drop("_m") for m in starts]
+    base = work_dir(spark, "vendor_lookups")
+    return merges.fold_batches(spark, base, "vendor_lookups", batches, merges.merge_vendor_lookups)
+
+
+def merge_inventory_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current device table after merging the export (twice: idempotent)."""
+    base = work_dir(spark, "current_devices")
+    with_serial, without = merges.split_export(read_devices(spark, tables_dir))
+    write_table(without, base, "devices_without_serial")
+    return merges.fold_batches(spark, base, "current_devices", [with_serial, with_serial],
+                               merges.merge_inventory_export)

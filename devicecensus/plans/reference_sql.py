@@ -697,3 +697,110 @@ UNION ALL SELECT 'lookup_worklist', (SELECT count(*) FROM dev d LEFT JOIN loc l
     AND (contains(d.asset_type, 'LAPTOP') OR d.asset_type = 'DESKTOP')
     AND NOT coalesce(l.school_key IN ('c.o.i.c.e. academy', 'warehouse', 'youth services center'), false))
 """
+
+# --- the device event feed and upserts -----------------------------------
+
+
+def _inventory_key_sql(location: str) -> str:
+    """The inventory rule chain applied to a SQL expression."""
+    lowered = f"lower(trim({location}, ' ' || chr(9)))"
+    name = (f"replace(replace(replace(replace({lowered}, ' es', ' elementary school'), ' ms', ' middle school'),"
+            f" ' hs', ' high school'), ' ec', ' education campus')")
+    name = (f"(CASE WHEN {name} IN ('bilingual school-oyster campus', 'bilingual school- adams campus') "
+            f"THEN 'oyster-adams bilingual school' ELSE {name} END)")
+    key = (f"replace(regexp_replace({name}, ' middle school| high school| elementary school| education campus', '', 'g'),"
+           f" ' @ francis-stevens', ' francis-stevens')")
+    key = f"regexp_replace({key}, '(?s)[,@(].*| alternative|h\\.|d\\. ', '', 'g')"
+    return f"trim({key}, ' ' || chr(9) || chr(13) || chr(10))"
+
+
+_UNIQUE_EVENTS = """
+ev AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY received_at) AS _c
+                      FROM device_moves) WHERE _c = 1),
+dev_ev AS (SELECT upper(trim(serial, ' ' || chr(9))) AS s, * FROM ev WHERE serial IS NOT NULL)
+"""
+
+LATE_EVENT_REPORT = "WITH " + _UNIQUE_EVENTS + """
+SELECT source_system, CAST(date_trunc('month', event_time) AS DATE) AS month, count(*) AS events,
+       count(*) FILTER (WHERE epoch_us(received_at) // 1000000 - epoch_us(event_time) // 1000000 > 86400) AS late_1d,
+       count(*) FILTER (WHERE epoch_us(received_at) // 1000000 - epoch_us(event_time) // 1000000 > 604800) AS late_7d,
+       max(epoch_us(received_at) // 1000000 - epoch_us(event_time) // 1000000) AS max_delay_s
+FROM ev GROUP BY 1, 2
+"""
+
+SITE_TRANSFER_MATRIX = "WITH " + _UNIQUE_EVENTS + f"""
+SELECT {_inventory_key_sql('from_location')} AS from_key, {_inventory_key_sql('to_location')} AS to_key,
+       count(*) AS transfers, count(DISTINCT serial) AS devices
+FROM ev WHERE upper(event_type) = 'TRANSFER' AND from_location IS NOT NULL
+GROUP BY 1, 2
+"""
+
+SITE_COUNTS_AS_OF = "WITH " + _UNIQUE_EVENTS + """,
+latest AS (
+  SELECT s, loc FROM (
+    SELECT s, trim(to_location, ' ' || chr(9)) AS loc,
+           row_number() OVER (PARTITION BY s ORDER BY event_time DESC, event_id DESC) AS rn
+    FROM dev_ev WHERE event_time <= TIMESTAMP '2018-01-01 00:00:00') WHERE rn = 1
+),
+lines AS (
+  SELECT upper(trim(serial, ' ' || chr(9))) AS s, trim(location_name, ' ' || chr(9)) AS own FROM devices
+)
+SELECT CASE WHEN l.loc IS NOT NULL THEN l.loc ELSE d.own END AS site, count(*) AS lines,
+       count(*) FILTER (WHERE l.loc IS NOT NULL) AS moved
+FROM lines d LEFT JOIN latest l ON d.s = l.s AND d.s <> ''
+GROUP BY 1
+"""
+
+MERGE_DEVICE_LOCATIONS = "WITH " + _UNIQUE_EVENTS + """
+SELECT s AS serial, trim(to_location, ' ' || chr(9)) AS location, to_room AS room, event_type, event_time, event_id,
+       coalesce(upper(event_type) = 'RETIRE', false) AS retired
+FROM (SELECT *, row_number() OVER (PARTITION BY s ORDER BY event_time DESC, event_id DESC) AS rn FROM dev_ev)
+WHERE rn = 1
+"""
+
+DEVICE_LOCATION_HISTORY = "WITH " + _UNIQUE_EVENTS + """,
+marked AS (
+  SELECT s, trim(to_location, ' ' || chr(9)) AS location, event_time, event_id,
+         row_number() OVER w AS rn, lag(trim(to_location, ' ' || chr(9))) OVER w AS prev
+  FROM dev_ev WINDOW w AS (PARTITION BY s ORDER BY event_time, event_id)
+),
+changes AS (SELECT * FROM marked WHERE rn = 1 OR location IS DISTINCT FROM prev)
+SELECT s AS serial, location, event_time AS valid_from,
+       lead(event_time) OVER (PARTITION BY s ORDER BY event_time, event_id) AS valid_to, event_id,
+       lead(event_time) OVER (PARTITION BY s ORDER BY event_time, event_id) IS NULL AS is_current
+FROM changes
+"""
+
+COVERAGE_EXCLUDING_RETIRED = "WITH " + PREPARED_SOURCES + "," + _UNIQUE_EVENTS + """,
+retired AS (
+  SELECT s FROM (SELECT s, event_type,
+                        row_number() OVER (PARTITION BY s ORDER BY event_time DESC, event_id DESC) AS rn FROM dev_ev)
+  WHERE rn = 1 AND upper(event_type) = 'RETIRE'
+),
+flagged AS (
+  SELECT c.*, r.s IS NOT NULL AS gone
+  FROM classed c LEFT JOIN retired r
+    ON upper(trim(c.serial, ' ' || chr(9))) = r.s AND upper(trim(c.serial, ' ' || chr(9))) <> ''
+  WHERE c.asset_class IN ('laptop', 'desktop')
+),
+agg AS (
+  SELECT asset_class, school_name, level_text,
+         count(*) FILTER (WHERE NOT gone) AS device_count, count(*) FILTER (WHERE gone) AS retired_removed,
+         CASE WHEN count(population) FILTER (WHERE NOT gone) = count(*) FILTER (WHERE NOT gone)
+              THEN avg(CAST(population AS DOUBLE)) FILTER (WHERE NOT gone) END AS pop,
+         CASE WHEN count(enrolled) FILTER (WHERE NOT gone) = count(*) FILTER (WHERE NOT gone)
+              THEN avg(CAST(enrolled AS DOUBLE)) FILTER (WHERE NOT gone) END AS enr
+  FROM flagged GROUP BY 1, 2, 3
+)
+SELECT asset_class, school_name, level_text, device_count, retired_removed,
+       pop / device_count AS people_per_device, enr / device_count AS students_per_device
+FROM agg WHERE device_count >= 2
+"""
+
+MERGE_VENDOR_LOOKUPS = """
+SELECT service_tag, row_id, system_ship_date FROM (
+  SELECT nullif(trim(service_tag, ' ' || chr(9)), 'NA') AS service_tag, row_id,
+         nullif(trim(system_ship_date, ' ' || chr(9)), 'NA') AS system_ship_date,
+         row_number() OVER (PARTITION BY nullif(trim(service_tag, ' ' || chr(9)), 'NA') ORDER BY row_id) AS rn
+  FROM vendor_dates) WHERE rn = 1
+"""
