@@ -14,7 +14,8 @@ from pyspark import StorageLevel
 
 from devicecensus.plans import analysis, events, jobs, lookups, merges, prepare, quality, reports
 from devicecensus.sources.store import read_table, write_table
-from devicecensus.session import work_dir
+from devicecensus.session import table_path, work_dir
+from devicecensus.streaming import jobs as streaming
 from devicecensus.sources.tables import read_devices, read_raw, read_sources
 
 
@@ -345,3 +346,36 @@ def merge_inventory_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     write_table(without, base, "devices_without_serial")
     return merges.fold_batches(spark, base, "current_devices", [with_serial, with_serial],
                                merges.merge_inventory_export)
+
+
+# --- streaming ------------------------------------------------------------
+# The input table file is the stream source; progress and outputs live in a
+# fresh folder per run below the checkpoint root.
+
+def _stream_dirs(spark: SparkSession, purpose: str) -> tuple[str, str]:
+    base = work_dir(spark, purpose)
+    return base + "/out", base + "/checkpoint"
+
+
+def stream_devices_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out, cp = _stream_dirs(spark, "stream_devices")
+    return streaming.stream_devices_ingest(spark, streaming.single_file_source(table_path(tables_dir, "devices")),
+                                           out, cp)
+
+
+def stream_moves_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out, cp = _stream_dirs(spark, "stream_moves")
+    return streaming.stream_moves_dedup(spark, streaming.single_file_source(table_path(tables_dir, "device_moves")),
+                                        out, cp)
+
+
+def stream_site_device_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out, cp = _stream_dirs(spark, "stream_site_counts")
+    return streaming.stream_site_device_counts(
+        spark, streaming.single_file_source(table_path(tables_dir, "devices")), out, cp)
+
+
+def stream_daily_moves_by_site(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out, cp = _stream_dirs(spark, "stream_daily_moves")
+    return streaming.stream_daily_moves_by_site(
+        spark, streaming.single_file_source(table_path(tables_dir, "device_moves")), out, cp)

@@ -804,3 +804,35 @@ SELECT service_tag, row_id, system_ship_date FROM (
          row_number() OVER (PARTITION BY nullif(trim(service_tag, ' ' || chr(9)), 'NA') ORDER BY row_id) AS rn
   FROM vendor_dates) WHERE rn = 1
 """
+
+# --- streaming ------------------------------------------------------------
+
+STREAM_DEVICES_INGEST = "SELECT DISTINCT * FROM (" + INGEST_DEVICES + ")"
+
+STREAM_MOVES_DEDUP = "WITH " + _UNIQUE_EVENTS + """
+SELECT event_id, serial, event_type, from_location, to_location, to_room, event_time, received_at, source_system, note
+FROM ev
+"""
+
+STREAM_SITE_DEVICE_COUNTS = "WITH lines AS (SELECT DISTINCT * FROM (" + INGEST_DEVICES + """))
+SELECT CASE WHEN n IN ('bilingual school-oyster campus', 'bilingual school- adams campus')
+            THEN 'oyster-adams bilingual school' ELSE n END AS school_name,
+       asset_group, count(*) AS lines
+FROM (SELECT replace(replace(replace(replace(lower(location_name), ' es', ' elementary school'), ' ms', ' middle school'),
+                     ' hs', ' high school'), ' ec', ' education campus') AS n,
+             CASE WHEN contains(asset_type, 'LAPTOP') THEN 'LAPTOP' ELSE asset_type END AS asset_group
+      FROM lines)
+GROUP BY 1, 2
+"""
+
+STREAM_DAILY_MOVES_BY_SITE = "WITH " + _UNIQUE_EVENTS + """,
+marked AS (
+  SELECT *, max(event_time) OVER (ORDER BY received_at
+            RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING) - INTERVAL 7 DAY AS wm
+  FROM ev
+)
+SELECT trim(to_location, ' ' || chr(9)) AS to_location, CAST(event_time AS DATE) AS day,
+       count(*) FILTER (WHERE upper(event_type) IN ('TRANSFER', 'ASSIGN')) AS arrivals, count(*) AS events
+FROM marked WHERE wm IS NULL OR event_time >= wm
+GROUP BY 1, 2
+"""

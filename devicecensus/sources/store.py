@@ -13,6 +13,7 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -21,23 +22,55 @@ COMMIT_SCHEMA = StructType([
     StructField("run_path", StringType(), False),
     StructField("committed_ms", LongType(), False),
     StructField("run_id", StringType(), False),
+    StructField("part", LongType(), True),
 ])
 
 
-def write_table(df: DataFrame, base: str, name: str, fmt: str = "parquet", **options: str) -> str:
-    """Write ``df`` as a new run of table ``name`` and commit it; return its path."""
+def write_table(df: DataFrame, base: str, name: str, fmt: str = "parquet", part: int | None = None,
+                **options: str) -> str:
+    """Write ``df`` as a new run of table ``name`` and commit it; return its path.
+
+    With ``part`` the run replaces only that part of the table (for
+    instance one micro-batch's output); other parts stay as committed.
+    """
     run_id = uuid.uuid4().hex
     run_path = f"{base.rstrip('/')}/{name}/run-{run_id}"
     df.write.format(fmt).options(**options).save(run_path)
     spark = df.sparkSession
-    record = spark.createDataFrame([(run_path, int(time.time() * 1000), run_id)], COMMIT_SCHEMA)
+    record = spark.createDataFrame([(run_path, int(time.time() * 1000), run_id, part)], COMMIT_SCHEMA)
     record.coalesce(1).write.parquet(f"{base.rstrip('/')}/{name}/_commits/{run_id}")
     return run_path
 
 
+def _commits(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """Commit records of a table; empty when nothing was committed yet."""
+    try:
+        return spark.read.schema(COMMIT_SCHEMA).parquet(f"{base.rstrip('/')}/{name}/_commits/*")
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return spark.createDataFrame([], COMMIT_SCHEMA)
+
+
+def current_parts(spark: SparkSession, base: str, name: str) -> list[tuple[int, str]]:
+    """(part, path) of the newest committed run of every part, in part order."""
+    commits = _commits(spark, base, name).filter(F.col("part").isNotNull())
+    newest = commits.groupBy("part").agg(
+        F.max_by("run_path", F.struct("committed_ms", "run_id")).alias("run_path")).orderBy("part")
+    return [(r["part"], r["run_path"]) for r in newest.collect()]
+
+
+def read_parts(spark: SparkSession, base: str, name: str, schema: StructType) -> DataFrame:
+    """All parts of a partitioned table, each at its newest committed run."""
+    paths = [p for _, p in current_parts(spark, base, name)]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
+
+
 def current_run(spark: SparkSession, base: str, name: str) -> str:
     """Path of the newest committed run of table ``name``."""
-    commits = spark.read.schema(COMMIT_SCHEMA).parquet(f"{base.rstrip('/')}/{name}/_commits/*")
+    commits = _commits(spark, base, name)
     latest = commits.orderBy(F.desc("committed_ms"), F.desc("run_id")).select("run_path").first()
     if latest is None:
         raise FileNotFoundError(f"table {name} has no committed run under {base}")
