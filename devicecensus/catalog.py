@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from pyspark import StorageLevel
 
-from devicecensus.plans import analysis, events, jobs, lookups, merges, prepare, quality, reports
+from devicecensus.plans import analysis, clusters, estimates, events, jobs, lookups, merges, models, prepare, quality, reports
 from devicecensus.sources.store import read_table, write_table
-from devicecensus.session import table_path, work_dir
+from devicecensus.session import checkpoint_root, table_path, work_dir
 from devicecensus.streaming import jobs as streaming
 from devicecensus.sources.tables import read_devices, read_raw, read_sources
 
@@ -379,3 +379,64 @@ def stream_daily_moves_by_site(spark: SparkSession, tables_dir: str) -> DataFram
     out, cp = _stream_dirs(spark, "stream_daily_moves")
     return streaming.stream_daily_moves_by_site(
         spark, streaming.single_file_source(table_path(tables_dir, "device_moves")), out, cp)
+
+
+# --- estimates, samples, clusters and models ---------------------------------
+
+def approx_distinct_serials_per_site(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return estimates.approx_distinct_serials_per_site(read_raw(spark, tables_dir, "devices"))
+
+
+def approx_ship_date_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return estimates.approx_ship_date_percentiles(_inventory(spark, tables_dir))
+
+
+def approx_top_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return estimates.approx_top_models(read_raw(spark, tables_dir, "devices"))
+
+
+def audit_sample_per_school(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The audit list: written as a table, returned as stored."""
+    base = work_dir(spark, "audit_sample")
+    write_table(estimates.audit_sample(_inventory(spark, tables_dir)), base, "audit_sample")
+    return read_table(spark, base, "audit_sample")
+
+
+def duplicate_device_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    checkpoint_root(spark)
+    return clusters.duplicate_device_clusters(read_raw(spark, tables_dir, "devices"))
+
+
+def _school_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    sources = [("devices", "location_name"), ("enrollment", "school_name"), ("budget", "school_name"),
+               ("staff", "department_name")]
+    frames = [read_raw(spark, tables_dir, t).select(F.lit(t).alias("source"), F.col(c).alias("raw_name"))
+              for t, c in sources]
+    names = frames[0]
+    for f in frames[1:]:
+        names = names.unionByName(f)
+    return names.filter(F.col("raw_name").isNotNull()).distinct()
+
+
+def fuzzy_school_name_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    checkpoint_root(spark)
+    return clusters.fuzzy_school_name_groups(_school_names(spark, tables_dir))
+
+
+def ship_year_imputation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predictions by the estimator chosen on validation; holdout errors are stored beside them."""
+    inventory = _inventory(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    chosen, errors = models.ship_year_model_report(inventory)
+    base = work_dir(spark, "ship_year_model")
+    report = spark.createDataFrame([(name, float(mae), name == chosen) for name, mae in errors.items()],
+                                   "estimator string, holdout_mae double, chosen boolean")
+    write_table(report, base, "holdout_errors")
+    return models.ship_year_imputation(inventory, chosen)
+
+
+def school_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    fact = _fact(spark, tables_dir, reused=True)
+    coverage = reports.device_coverage(fact)
+    card = analysis.school_scorecard(fact, coverage, reports.age_summary(fact), reports.missing_date_share(fact),
+                                     reports.old_device_share(fact))
+    return models.school_segments(card, coverage)

@@ -98,4 +98,4 @@ def contains_any(c: Column | str, tokens: Iterable[str]) -> Column:
 
 def collapse_spaces(c: Column | str) -> Column:
     """Runs of white space (no-break space included) become one space."""
-    return F.regexp_replace(_col(c), r"[\s ]+", " ")
+    return F.regexp_replace(_col(c), "[\\s\\u00a0]+", " ")

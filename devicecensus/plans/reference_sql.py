@@ -836,3 +836,11 @@ SELECT trim(to_location, ' ' || chr(9)) AS to_location, CAST(event_time AS DATE)
 FROM marked WHERE wm IS NULL OR event_time >= wm
 GROUP BY 1, 2
 """
+
+# --- estimates ----------------------------------------------------------------
+
+APPROX_TOP_MODELS = """
+SELECT model, count(*) AS est_lines
+FROM (SELECT trim(model, ' ' || chr(9)) AS model FROM devices) WHERE model IS NOT NULL AND model <> ''
+GROUP BY model ORDER BY est_lines DESC, model LIMIT 20
+"""
