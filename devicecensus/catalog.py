@@ -253,6 +253,10 @@ def quarantine_device_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.quarantine_device_rows(read_devices(spark, tables_dir), work_dir(spark, "quarantine"))
 
 
+def dedup_inventory_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jobs.dedup_inventory_lines(read_raw(spark, tables_dir, "devices"), work_dir(spark, "distinct_devices"))
+
+
 def export_reports_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     fact = _fact(spark, tables_dir, reused=True)
     frames = {

@@ -844,3 +844,8 @@ SELECT model, count(*) AS est_lines
 FROM (SELECT trim(model, ' ' || chr(9)) AS model FROM devices) WHERE model IS NOT NULL AND model <> ''
 GROUP BY model ORDER BY est_lines DESC, model LIMIT 20
 """
+
+# Whole-line de-duplication of the device table (NULLs compare equal).
+DEDUP_INVENTORY_LINES = """
+SELECT DISTINCT * FROM devices
+"""

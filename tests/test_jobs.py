@@ -23,6 +23,7 @@ CASES = [
     ("quarantine_device_rows", ref.QUARANTINE_DEVICE_ROWS),
     ("export_reports_csv", ref.EXPORT_REPORTS_CSV),
     ("tech_equity_report_run", ref.TECH_EQUITY_REPORT_RUN),
+    ("dedup_inventory_lines", ref.DEDUP_INVENTORY_LINES),
 ]
 
 
@@ -93,3 +94,21 @@ def test_ingest_school_sources_fails_without_column(spark, tmp_path):
             .write.parquet(f"{folder}/{name}.parquet")
     with pytest.raises(Exception):
         jobs.ingest_school_sources(spark, folder, str(tmp_path / "out")).collect()
+
+
+def test_dedup_keeps_lines_that_differ_only_by_null_or_case(spark):
+    cols = [f.name for f in schemas.SCHEMAS["devices"].fields]
+    # made-up lines: an exact repeat, a NULL-vs-empty pair, a case pair and a padded pair
+    base = {c: None for c in cols}
+    rows = [dict(base, serial="A1", location_name="X ES"), dict(base, serial="A1", location_name="X ES"),
+            dict(base, serial="A1", location_name=None), dict(base, serial="A1", location_name=""),
+            dict(base, serial="a1", location_name="X ES"), dict(base, serial="A1 ", location_name="X ES"),
+            dict(base), dict(base)]
+    devices = spark.createDataFrame([tuple(r[c] for c in cols) for r in rows], schemas.SCHEMAS["devices"])
+    out = jobs.dedup_inventory_lines(devices, tempfile.mkdtemp(prefix="dedup-", dir="/tmp"))
+    assert out.count() == 6
+    assert sorted(out.columns) == sorted(cols)
+
+
+def test_dedup_on_odd_tables_matches_reference_sql(spark, odd_dir):
+    assert_same_rows(catalog.dedup_inventory_lines(spark, odd_dir), duck_over(odd_dir), ref.DEDUP_INVENTORY_LINES)
