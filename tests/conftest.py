@@ -1,14 +1,11 @@
 import math
 import os
-import sys
 from datetime import date, datetime
 
 import duckdb
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
-from devicecensus.session import local_session  # noqa: E402
+from devicecensus.session import local_session
 
 TABLES = ["devices", "vendor_dates", "device_moves", "enrollment", "budget", "staff"]
 
