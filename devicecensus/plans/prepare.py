@@ -61,8 +61,14 @@ def backfill_ship_dates(devices: DataFrame, vendor_dates: DataFrame, max_rows: i
     else:
         # Lines that carry their own date (or none at all) never need the
         # lookup, so only blank-dated lines take part in the shuffle join.
-        needs = devices.filter(blank).join(lookup, cond, "left")
-        needs = needs.withColumn("date_text", F.col("system_ship_date"))
+        # Lines without a serial would all hash to one reducer; they can only
+        # match the lookup's NULL-tag row, of which there is at most one (the
+        # lookup has one row per tag), so they join that row by broadcast.
+        needs = devices.filter(blank)
+        has_tag = F.col("service_tag").isNotNull()
+        keyed = needs.filter(F.col("serial").isNotNull()).join(lookup.filter(has_tag), cond, "left")
+        unkeyed = needs.filter(F.col("serial").isNull()).join(F.broadcast(lookup.filter(~has_tag)), cond, "left")
+        needs = keyed.unionByName(unkeyed).withColumn("date_text", F.col("system_ship_date"))
         rest = devices.filter(~F.coalesce(blank, F.lit(False)))
         rest = rest.withColumn("date_text", F.col("shipping_date"))
         filled = needs.unionByName(rest, allowMissingColumns=True)
