@@ -223,6 +223,11 @@ def coverage_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analysis.coverage_rollup(_fact(spark, tables_dir))
 
 
+def replacement_need_by_school(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Devices each school must add per class to reach its class's median coverage."""
+    return analysis.replacement_need(_fact(spark, tables_dir))
+
+
 def school_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     fact = _fact(spark, tables_dir, reused=True)
     return analysis.school_scorecard(

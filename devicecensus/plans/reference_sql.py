@@ -580,6 +580,28 @@ FROM classed WHERE asset_class IS NOT NULL
 GROUP BY ROLLUP (asset_class, level_text, school_name)
 """
 
+REPLACEMENT_NEED_BY_SCHOOL = "WITH " + PREPARED_SOURCES + """,
+schools AS (
+  SELECT asset_class, school_name, level_text, count(*) AS device_count,
+         CASE WHEN count(population) = count(*) THEN
+              CASE WHEN min(population) = max(population) THEN CAST(min(population) AS DOUBLE)
+                   ELSE avg(CAST(population AS DOUBLE)) END END AS population,
+         count(*) FILTER (WHERE over4 = 1) AS past_age_count
+  FROM classed WHERE asset_class IS NOT NULL
+  GROUP BY asset_class, school_name, level_text
+  HAVING count(*) >= 2
+),
+ratios AS (SELECT *, population / device_count AS people_per_device FROM schools),
+targets AS (SELECT asset_class, median(people_per_device) AS target_people_per_device FROM ratios GROUP BY 1)
+SELECT r.asset_class, school_name, level_text, device_count, population, people_per_device,
+       target_people_per_device,
+       CAST(CASE WHEN population / nullif(target_people_per_device, 0) IS NOT NULL THEN
+            greatest(ceil(round(population / nullif(target_people_per_device, 0), 9)) - device_count, 0) END AS BIGINT)
+         AS devices_needed,
+       past_age_count
+FROM ratios r LEFT JOIN targets t ON r.asset_class = t.asset_class
+"""
+
 SCHOOL_SCORECARD = "WITH " + PREPARED_SOURCES + """,
 counts AS (
   SELECT school_name, level_text,

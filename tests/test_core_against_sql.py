@@ -52,6 +52,7 @@ CASES = [
     ("aging_flags_by_school", ref.AGING_FLAGS_BY_SCHOOL),
     ("coverage_rollup", ref.COVERAGE_ROLLUP),
     ("school_scorecard", ref.SCHOOL_SCORECARD),
+    ("replacement_need_by_school", ref.REPLACEMENT_NEED_BY_SCHOOL),
 ]
 
 
