@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from devicecensus.functions import rules
 from devicecensus.functions.text import (
     KEY_PAD,
+    array_literal,
     contains_any,
     cut_from_any,
     delete_tokens,
@@ -70,12 +71,15 @@ def level_guess(location: Column) -> Column:
 
 
 def building_year(key: Column) -> Column:
-    """Year of the first building pattern contained in the key, else NULL."""
-    expr = None
-    for pattern, year in rules.BUILDING_YEARS:
-        test = F.coalesce(key.contains(pattern), F.lit(False))
-        expr = F.when(test, F.lit(year)) if expr is None else expr.when(test, F.lit(year))
-    return expr.cast("int")
+    """Year of the first building pattern contained in the key, else NULL.
+
+    The patterns and years are two constant arrays; the position of the
+    first pattern the key contains picks the year.
+    """
+    patterns = array_literal([pattern for pattern, _ in rules.BUILDING_YEARS])
+    years = array_literal([year for _, year in rules.BUILDING_YEARS])
+    first = F.array_position(F.transform(patterns, lambda p: F.coalesce(key.contains(p), F.lit(False))), True)
+    return F.when(first > 0, F.element_at(years, first.cast("int"))).cast("int")
 
 
 def classroom_flag(room: Column) -> Column:

@@ -23,6 +23,17 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _sql_literal(value: str | int) -> str:
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return str(int(value))
+
+
+def array_literal(values: Iterable[str | int]) -> Column:
+    """A constant array as one expression, however many values it holds."""
+    return F.expr("array(" + ", ".join(_sql_literal(v) for v in values) + ")")
+
+
 def trim_chars(c: Column | str, chars: str = EXPORT_PAD) -> Column:
     """Strip any of ``chars`` from both ends."""
     return F.btrim(_col(c), F.lit(chars))

@@ -65,17 +65,34 @@ def null_safe_join(left: DataFrame, right: DataFrame, left_key: str, right_key:
     return joined.drop(right[right_key])
 
 
+def with_columns_in_order(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Add columns one after another, so a later one may use an earlier one by name.
+
+    A derived column that tests an earlier result many times (a chain of
+    ``when`` branches over a key) then refers to that result as a column
+    instead of repeating its whole expression in every branch, which keeps
+    the plan small for the optimizer and the generated code.
+    """
+    for name, column in columns.items():
+        df = df.withColumn(name, column)
+    return df
+
+
 def distinct_lookup(df: DataFrame, source: str, derive: Callable[[Column], dict[str, Column]]) -> DataFrame:
-    """Distinct values of ``source`` (as ``_src``) with the derived columns."""
+    """Distinct values of ``source`` (as ``_src``) with the derived columns.
+
+    ``derive`` returns the columns in order; each may refer to earlier ones
+    by name.
+    """
     names = df.select(F.col(source).alias("_src")).distinct()
-    return names.withColumns(derive(F.col("_src")))
+    return with_columns_in_order(names, derive(F.col("_src")))
 
 
 def join_lookup(df: DataFrame, source: str, lookup: DataFrame, broadcast: bool,
                 derive: Callable[[Column], dict[str, Column]]) -> DataFrame:
     """Attach a ``distinct_lookup`` by broadcast, or derive inline when too big."""
     if not broadcast:
-        return df.withColumns(derive(F.col(source)))
+        return with_columns_in_order(df, derive(F.col(source)))
     joined = df.join(F.broadcast(lookup), df[source].eqNullSafe(lookup["_src"]), "left")
     return joined.drop("_src")
 

@@ -77,13 +77,13 @@ def backfill_ship_dates(devices: DataFrame, vendor_dates: DataFrame, max_rows: i
 
 
 def _location_columns(location: Column) -> dict[str, Column]:
-    name = keys.inventory_display_name(location)
-    key = keys.inventory_key(name)
+    # In order: the key is derived from the added display name, and the
+    # building year (one branch per building) from the added key.
     return {
-        "school_name": name,
-        "school_key": key,
+        "school_name": keys.inventory_display_name(location),
+        "school_key": keys.inventory_key(F.col("school_name")),
         "level": keys.level_guess(location),
-        "modernized_year": keys.building_year(key),
+        "modernized_year": keys.building_year(F.col("school_key")),
     }
 
 
