@@ -11,13 +11,14 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from devicecensus.functions import school_keys as keys
 from devicecensus.functions.conditions import count_where, ratio
 from devicecensus.functions.text import trim_chars
 from devicecensus.operators.relational import MAX_BROADCAST_ROWS, broadcast_fits
+from devicecensus.operators.sequences import neighbour_within_key
 from devicecensus.plans.reports import with_asset_class
 
 
@@ -142,25 +143,29 @@ def location_history(events: DataFrame) -> DataFrame:
     """Validity intervals of each device's site from its unique events.
 
     A row starts at the first event of a serial and at every event whose
-    trimmed site differs from the previous event's.  The window is per
-    serial, so each partition holds one device's events.
+    trimmed site differs from the previous event's.  Previous and next
+    events are found per serial and hour of the event, then stitched across
+    hours, so a serial with a huge share of the feed is still spread over
+    many tasks.
     """
     site = trim_chars(F.col("to_location"))
-    by_serial = Window.partitionBy("serial").orderBy("event_time", "event_id")
-    marked = events.select("serial", site.alias("location"), "event_time", "event_id").withColumn(
-        "_prev", F.lag("location").over(by_serial))
-    first = F.row_number().over(by_serial) == 1
-    changes = marked.withColumn("_first", first).filter(
-        F.col("_first") | ~F.col("location").eqNullSafe(F.col("_prev")))
-    return _close_intervals(changes)
+    marked = neighbour_within_key(
+        events.select("serial", site.alias("location"), "event_time", "event_id"),
+        "serial", ["event_time", "event_id"], _hour(), "location", "_prev")
+    changes = marked.filter(~F.col("_has__prev") | ~F.col("location").eqNullSafe(F.col("_prev")))
+    return _close_intervals(changes.drop("_prev", "_has__prev"))
+
+
+def _hour() -> Column:
+    return F.date_trunc("hour", F.col("event_time"))
 
 
 def _close_intervals(changes: DataFrame) -> DataFrame:
-    by_serial = Window.partitionBy("serial").orderBy("event_time", "event_id")
-    nxt = F.lead("event_time").over(by_serial)
-    return changes.select(
-        "serial", "location", F.col("event_time").alias("valid_from"), nxt.alias("valid_to"), "event_id",
-        nxt.isNull().alias("is_current"))
+    closed = neighbour_within_key(changes, "serial", ["event_time", "event_id"], _hour(), "event_time",
+                                  "_next", direction="next")
+    return closed.select(
+        "serial", "location", F.col("event_time").alias("valid_from"), F.col("_next").alias("valid_to"),
+        "event_id", (~F.col("_has__next")).alias("is_current"))
 
 
 def merge_location_history(history: DataFrame, all_events: DataFrame, batch: DataFrame) -> DataFrame:
