@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from devicecensus.functions import rules
 from devicecensus.functions.text import (
     KEY_PAD,
-    array_literal,
+    sql_array,
     contains_any,
     cut_from_any,
     delete_tokens,
@@ -70,16 +70,18 @@ def level_guess(location: Column) -> Column:
     return expr.otherwise(rules.LEVEL_DEFAULT)
 
 
-def building_year(key: Column) -> Column:
-    """Year of the first building pattern contained in the key, else NULL.
+def building_year(key: str) -> Column:
+    """Year of the first building pattern contained in column ``key``, else NULL.
 
     The patterns and years are two constant arrays; the position of the
-    first pattern the key contains picks the year.
+    first pattern the key contains picks the year.  Written as one SQL
+    expression with a fixed lambda variable, so the same call always gives
+    the same plan (and a cached lookup built from it is found again).
     """
-    patterns = array_literal([pattern for pattern, _ in rules.BUILDING_YEARS])
-    years = array_literal([year for _, year in rules.BUILDING_YEARS])
-    first = F.array_position(F.transform(patterns, lambda p: F.coalesce(key.contains(p), F.lit(False))), True)
-    return F.when(first > 0, F.element_at(years, first.cast("int"))).cast("int")
+    patterns = sql_array([pattern for pattern, _ in rules.BUILDING_YEARS])
+    years = sql_array([year for _, year in rules.BUILDING_YEARS])
+    first = f"array_position(transform({patterns}, p -> coalesce(contains(`{key}`, p), false)), true)"
+    return F.expr(f"CAST(CASE WHEN {first} > 0 THEN element_at({years}, CAST({first} AS INT)) END AS INT)")
 
 
 def classroom_flag(room: Column) -> Column:

@@ -29,9 +29,9 @@ def _sql_literal(value: str | int) -> str:
     return str(int(value))
 
 
-def array_literal(values: Iterable[str | int]) -> Column:
-    """A constant array as one expression, however many values it holds."""
-    return F.expr("array(" + ", ".join(_sql_literal(v) for v in values) + ")")
+def sql_array(values: Iterable[str | int]) -> str:
+    """SQL text of a constant array, for one expression however many values it holds."""
+    return "array(" + ", ".join(_sql_literal(v) for v in values) + ")"
 
 
 def trim_chars(c: Column | str, chars: str = EXPORT_PAD) -> Column:

@@ -50,7 +50,7 @@ def school_level_guess(devices_raw: DataFrame) -> DataFrame:
 
 def building_year_lookup(devices_raw: DataFrame) -> DataFrame:
     site_keys = inventory_school_keys(devices_raw).select("school_key").distinct()
-    return site_keys.select("school_key", keys.building_year(F.col("school_key")).alias("modernized_year"))
+    return site_keys.select("school_key", keys.building_year("school_key").alias("modernized_year"))
 
 
 def room_classification(devices_raw: DataFrame) -> DataFrame:

@@ -83,7 +83,7 @@ def _location_columns(location: Column) -> dict[str, Column]:
         "school_name": keys.inventory_display_name(location),
         "school_key": keys.inventory_key(F.col("school_name")),
         "level": keys.level_guess(location),
-        "modernized_year": keys.building_year(F.col("school_key")),
+        "modernized_year": keys.building_year("school_key"),
     }
 
 
