@@ -16,6 +16,7 @@ the data it guards.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -157,12 +158,17 @@ def stream_daily_moves_by_site(spark: SparkSession, source: str, out_base: str,
     events = reader.parquet(source).dropDuplicates(["event_id"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        # The batch feeds several jobs (order statistics, size check, counts,
+        # maximum); keeping it on the executors runs the de-duplication and
+        # the source read once per batch instead of once per job.
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         maxima = read_parts(spark, out_base, "batch_maxima", StructType.fromDDL(MAXIMA_SCHEMA))
         earlier = maxima.filter(F.col("batch_id") < batch_id).agg(F.max("max_event_time")).first()[0]
         partial, batch_max = daily_moves_partial(batch, earlier, lateness)
         write_table(partial, out_base, "daily_partials", part=batch_id)
         write_table(batch_max.select(F.lit(batch_id).cast("bigint").alias("batch_id"), "max_event_time"),
                     out_base, "batch_maxima", part=batch_id)
+        batch.unpersist()
 
     _run(events.writeStream.foreachBatch(process), checkpoint, max_files)
     return daily_moves_total(spark, out_base)
