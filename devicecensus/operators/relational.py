@@ -7,12 +7,30 @@ from collections.abc import Callable, Sequence
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType
 
 # Largest row count a derived lookup may have and still be broadcast.  Every
 # broadcast in the library is behind a count against such a bound; above it
 # the join falls back to a shuffle (or, for key lookups, to inline
 # expressions), so a lookup that grows with the data never floods executors.
 MAX_BROADCAST_ROWS = 1_000_000
+# Largest estimated size of a broadcast side.  Rows of long text can make a
+# side under the row bound still too big to copy to every executor.
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+# Bytes charged per row on top of its values, and per non-text value.
+_ROW_OVERHEAD_BYTES = 16
+_FIXED_VALUE_BYTES = 8
+
+
+def _estimated_row_bytes(df: DataFrame) -> Column:
+    """Rough in-memory size of a row: text by its byte length, other values fixed."""
+    total = F.lit(_ROW_OVERHEAD_BYTES)
+    for field in df.schema.fields:
+        if isinstance(field.dataType, (StringType, BinaryType)):
+            total = total + F.coalesce(F.octet_length(F.col(field.name)), F.lit(0))
+        else:
+            total = total + F.lit(_FIXED_VALUE_BYTES)
+    return total.cast("bigint")
 
 
 def first_per_key(df: DataFrame, key: str, order_by: str, values: Sequence[str]) -> DataFrame:
@@ -28,32 +46,40 @@ def first_per_key(df: DataFrame, key: str, order_by: str, values: Sequence[str])
     return best.select(key, F.col("_best._o").alias(order_by), *[F.col(f"_best.{v}").alias(v) for v in values])
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, persist: bool = False) -> tuple[DataFrame, bool]:
-    """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
+def checked_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, persist: bool = False,
+                      max_bytes: int = MAX_BROADCAST_BYTES) -> tuple[DataFrame, bool]:
+    """Mark ``df`` for broadcast only if it is within both broadcast bounds.
 
-    The count is the size proof.  With ``persist`` the counted rows are kept
-    so the join does not compute them a second time.  Returns the frame to
-    join with and whether it was marked.
+    The count and the size estimate are the proof; the scan stops after one
+    row more than the bound.  With ``persist`` the counted rows are kept so
+    the join does not compute them a second time.  Returns the frame to join
+    with and whether it was marked.
     """
     if persist:
         df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    small = df.limit(max_rows + 1).count() <= max_rows
+    head = df.limit(max_rows + 1)
+    n, size = head.agg(F.count(F.lit(1)), F.sum(_estimated_row_bytes(df))).first()
+    small = n <= max_rows and (size or 0) <= max_bytes
     return (F.broadcast(df) if small else df), small
 
 
-def broadcast_fits(frames: dict[str, DataFrame], max_rows: int = MAX_BROADCAST_ROWS) -> dict[str, bool]:
-    """Check several join sides against the broadcast bound in one job.
+def broadcast_fits(frames: dict[str, DataFrame], max_rows: int = MAX_BROADCAST_ROWS,
+                   max_bytes: int = MAX_BROADCAST_BYTES) -> dict[str, bool]:
+    """Check several join sides against the broadcast bounds in one job.
 
-    Every side feeds tagged rows into a single grouped count (partial counts
-    per task, then a tiny shuffle), so the check costs one job however many
-    sides there are.
+    A side fits when it has at most ``max_rows`` rows and its estimated size
+    is at most ``max_bytes``.  Every side feeds tagged rows into a single
+    grouped count and size sum (partial per task, then a tiny shuffle), so
+    the check costs one job however many sides there are.
     """
     tagged = None
     for name, df in frames.items():
-        part = df.select(F.lit(name).alias("_side"))
+        part = df.select(F.lit(name).alias("_side"), _estimated_row_bytes(df).alias("_bytes"))
         tagged = part if tagged is None else tagged.unionByName(part)
-    counts = {r["_side"]: r["n"] for r in tagged.groupBy("_side").agg(F.count(F.lit(1)).alias("n")).collect()}
-    return {name: counts.get(name, 0) <= max_rows for name in frames}
+    sizes = tagged.groupBy("_side").agg(F.count(F.lit(1)).alias("n"), F.sum("_bytes").alias("bytes")).collect()
+    found = {r["_side"]: (r["n"], r["bytes"] or 0) for r in sizes}
+    return {name: found.get(name, (0, 0))[0] <= max_rows and found.get(name, (0, 0))[1] <= max_bytes
+            for name in frames}
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str, how: str) -> DataFrame:
