@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution (runtime coalescing and
 # skew-join splitting), a fixed session time zone so dates do not shift, and
@@ -62,6 +62,17 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{root}/{purpose}/{uuid.uuid4().hex}"
 
 
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once to a new folder under the checkpoint root and read back.
+
+    Cuts lineage like a checkpoint, so a lost executor costs one read, and
+    gives the planner real sizes to choose joins by.
+    """
+    path = work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Location of a named input table inside a folder of Parquet tables."""
     return os.path.join(tables_dir, f"{name}.parquet")

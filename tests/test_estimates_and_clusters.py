@@ -80,6 +80,15 @@ def test_components_on_a_chain_and_a_star(spark):
     assert comp["lonely"] == "lonely"
 
 
+def test_components_of_a_long_path_in_random_order(spark):
+    # made-up graph: the worst case for passing the smallest label from neighbour to neighbour
+    names = [f"v{i:04d}" for i in range(1000)]
+    order = random.Random(5).sample(names, len(names))
+    edges = spark.createDataFrame(list(zip(order, order[1:])), "src string, dst string")
+    comp = dict(connected_components(edges).collect())
+    assert comp == dict.fromkeys(names, "v0000")
+
+
 def _union_find_clusters(rows):
     parent = {}
 
