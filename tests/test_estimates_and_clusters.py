@@ -1,6 +1,7 @@
 """Approximate answers, samples, clusters and models, checked against
 brute-force computations on the same rows."""
 
+import random
 from collections import Counter, defaultdict
 
 import pytest
