@@ -147,11 +147,11 @@ def _count_shingles(docs: DataFrame, index: WindowIndex) -> dict[int, int]:
 def find_items(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                item_id_column: str = "item_id", item_text_column: str = "text",
                window_words: int = WINDOW_WORDS, windows_per_block: int = WINDOWS_PER_BLOCK) -> DataFrame:
-    """(id, n_words, spans, items) for every row of ``docs``.
+    """(id, n_words, n_hit, spans, items) for every row of ``docs``.
 
     ``items`` lists the ids of all items that share a window with the text, and
     ``spans`` the word ranges (start, end, start, end, ...) that those windows
-    cover, merged and in order.  Words are lower-cased (A-Z) runs of letters,
+    cover, merged and in order, ``n_hit`` words in all.  Words are lower-cased (A-Z) runs of letters,
     digits and non-ASCII characters.  An item of fewer words than a window is
     one window; a text or item without words (NULL, empty) matches nothing.
     Equal windows count for each of their items, and repeated rows each get
@@ -162,7 +162,7 @@ def find_items(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", tex
     block_of = F.pmod(F.xxhash64("item", "window"), F.lit(blocks))
     kind = docs.schema[id_column].dataType.simpleString()
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.lit(0).cast("long").alias(
-        "n_words"), F.array().cast("array<long>").alias("spans"), F.array().cast("array<string>").alias("items"))
+        "n_words"), F.lit(0).cast("long").alias("n_hit"), F.array().cast("array<long>").alias("spans"), F.array().cast("array<string>").alias("items"))
     for block in range(blocks):
         index = WindowIndex(windows.filter(block_of == block).collect(), window_words)
         index.keep_rarest(_count_shingles(docs.select(text_column), index))
@@ -171,20 +171,23 @@ def find_items(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", tex
         def task(batches: Iterator[pa.RecordBatch], index: WindowIndex = index,
                  last: bool = last) -> Iterator[dict[str, object]]:
             for batch in batches:
-                out: dict[str, list] = {"n_words": [], "spans": [], "items": []}
-                earlier = zip(batch.column(3).to_pylist(), batch.column(4).to_pylist())
+                out: dict[str, list] = {"n_words": [], "n_hit": [], "spans": [], "items": []}
+                earlier = zip(batch.column(4).to_pylist(), batch.column(5).to_pylist())
                 for text, (spans, found) in zip(utf8(batch.column(1)), earlier):
                     words = words_of(text)
                     starts, hits = index.find(index.numbers(words))
                     ends = starts + index.lengths[hits]
                     out["n_words"].append(len(words))
-                    out["spans"].append(merge_spans(np.concatenate([starts, np.array(spans[::2], np.int64)]),
-                                                    np.concatenate([ends, np.array(spans[1::2], np.int64)])))
+                    spans = merge_spans(np.concatenate([starts, np.array(spans[::2], np.int64)]),
+                                        np.concatenate([ends, np.array(spans[1::2], np.int64)]))
+                    out["spans"].append(spans)
+                    out["n_hit"].append(int((spans[1::2] - spans[::2]).sum()))
                     out["items"].append(sorted({*found, *(i for h in set(hits.tolist()) for i in index.items[h])}))
                 yield out | {"id": batch.column(0)} | ({} if last else {"text": batch.column(1)})
 
         text = "" if last else "text string, "
-        rows = map_batches(rows, f"id {kind}, {text}n_words long, spans array<long>, items array<string>", task)
+        rows = map_batches(rows, f"id {kind}, {text}n_words long, n_hit long, spans array<long>, "
+                           "items array<string>", task)
     return rows.withColumnRenamed("id", id_column)
 
 

@@ -32,12 +32,9 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark items found in every document, and how many of its words they cover."""
     found = decontaminate.find_items(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
-    hit = F.expr("aggregate(sequence(1, size(spans) div 2), 0L, "
-                 "(sum, i) -> sum + element_at(spans, 2 * i) - element_at(spans, 2 * i - 1))")
-    n_hit = F.when(F.size("spans") > 0, hit).otherwise(F.lit(0).cast("long"))
     return found.select(
-        "doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
-        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.size("spans") > 0).alias("contaminated"))
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

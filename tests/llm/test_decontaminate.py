@@ -40,6 +40,7 @@ def test_matches_brute_force(spark, per_block):
         spans = got[i]["spans"]
         assert got[i]["n_words"] == len(words)
         assert got[i]["items"] == sorted(found)
+        assert got[i]["n_hit"] == len(hit)
         assert [p for a, b in zip(spans[::2], spans[1::2]) for p in range(a, b)] == sorted(hit)
 
 
