@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from devicecensus.llm import decontaminate, quality, simhash, toxicity, url_filters
+from devicecensus.llm import decontaminate, quality, repeats, simhash, toxicity, url_filters
 from devicecensus.session import table_path
 
 
@@ -48,3 +48,12 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicate_groups(_table(spark, tables_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What removing passages that occur earlier in the corpus leaves of every document."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    size, left = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long"), F.octet_length("kept_bytes")
+    return repeats.remove_repeats(docs).select(
+        "doc_id", size.alias("n_bytes"), (size - left).alias("n_removed"),
+        F.floor(F.size("removed_spans") / 2).alias("n_spans"), F.sha2("kept_bytes", 256).alias("kept_sha256"))
