@@ -9,17 +9,19 @@ such strings would shuffle one row per byte, so they travel in runs:
    some forty strings each.  Equal strings always have equal anchors.
 2. Anchors are counted over the corpus.  One that a single run has can't hold a
    repeat, and that settles nearly all text.
-3. Where all runs of an anchor are equal, the runs are compared as wholes.  At
-   the edges of repeated passages runs differ, and their strings are compared
-   one by one.  Either way the first occurrence stays and later ones go.
-
-All grouping is by hashes of content with partial aggregation, so a passage that
-a third of all documents share costs one row per task and no large group.
+3. Runs that share an anchor meet in its bucket.  Where they are all equal, a
+   hash of the run is enough.  At the edges of repeated passages they differ, and
+   their bytes are sent, so that their strings can be compared one by one.  The
+   first occurrence stays, later ones go.
+
+Tasks settle repeats among their own texts before anything is sent, so a passage
+that a third of all documents share costs a few rows per task.  An anchor with
+very many different runs is split: its strings get a bucket each.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -32,27 +34,28 @@ from devicecensus.llm.decontaminate import merge_spans
 LENGTH = 100
 # Bytes of the parts whose smallest hash is the anchor.
 PART = 24
-_ROWS_AT_ONCE = 500_000
+# Anchors with more runs than this, not all equal, have their strings dealt out one by one.
+SPLIT_ABOVE = 50_000
+_BYTES_AT_ONCE = 2_000_000
 _MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
 
 
-def _join(left: np.ndarray, right: np.ndarray, seed: int) -> np.ndarray:
+def _join(left: np.ndarray, right: np.ndarray, seed: int = 0) -> np.ndarray:
     """Hashes of two strings made into the hash of their concatenation."""
     mixed = (left ^ (right >> np.uint64(29)) ^ (right << np.uint64(35))) * _MIX[seed]
     return mixed ^ (mixed >> np.uint64(32))
 
 
-def _hashes(data: np.ndarray, length: int, seed: int) -> np.ndarray:
-    """Hash of the ``length`` bytes from every position on, put together from powers of two."""
-    power = (data.astype(np.uint64) + np.uint64(1)) * _MIX[1 - seed]
-    size, done, whole = 1, 0, None
-    while True:
-        if length & size:
-            whole = power if whole is None else _join(whole[:len(power) - done], power[done:], seed)
-            done += size
-        if done == length:
-            return whole[:len(data) - length + 1]
-        power, size = _join(power[:-size], power[size:], seed), 2 * size
+def _part_hashes(data: np.ndarray, part: int) -> np.ndarray:
+    """Hash of the ``part`` bytes (a multiple of eight) from every position on."""
+    eight = np.empty(max(0, len(data) - 7), np.uint64)
+    for i in range(min(8, len(eight))):
+        eight[i::8] = data[i:i + (len(data) - i) // 8 * 8].view("<u8")
+    eight = _join(eight, eight)
+    whole = eight
+    for at in range(8, part, 8):
+        whole = _join(whole[:len(eight) - at], eight[at:])
+    return whole
 
 
 def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
@@ -63,30 +66,87 @@ def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return pick(values[:len(values) - width + size], values[width - size:]) if width > size else values
 
 
-class Runs:
-    """A text's strings of ``length`` bytes, in runs that share an anchor."""
-
-    def __init__(self, text: bytes, length: int, part: int):
-        data = np.frombuffer(text, np.uint8)
-        width = length - part + 1
-        parts = _hashes(data, part, 0)
-        least = _sliding(parts, width, np.minimum)
-        cuts = np.flatnonzero(least[1:] != least[:-1]) + 1
-        self.start = np.concatenate([[0], cuts])
-        self.count = np.diff(np.concatenate([self.start, [len(least)]]))
-        self.anchor = least[self.start]
-        self.strings = [_hashes(data, length, seed) for seed in (0, 1)]
-        # Parts that are the smallest of some string.  If the same one follows
-        # within a string's reach, the run may repeat itself.
-        far = np.concatenate([np.zeros(width - 1, np.uint64), least, np.zeros(width - 1, np.uint64)])
-        places = np.flatnonzero(_sliding(far, width, np.maximum) == parts)
-        near = (np.diff(places) <= width) & (parts[places[1:]] == parts[places[:-1]])
-        self.periodic = np.isin(self.anchor, parts[places[1:]][near]) if near.any() else np.zeros(len(cuts) + 1, bool)
+def _later(key1: np.ndarray, key2: np.ndarray, ids: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Which rows have the two keys of a row with a smaller (id, start)."""
+    later = np.zeros(len(key1), bool)
+    order = np.argsort(key1, kind="stable")
+    same = key1[order[1:]] == key1[order[:-1]]
+    rows = order[np.concatenate([same, [False]]) | np.concatenate([[False], same])] if len(order) else order
+    rows = rows[np.lexsort((start[rows], ids[rows], key2[rows], key1[rows]))]
+    if len(rows):
+        new = np.concatenate([[True], (np.diff(key1[rows]) != 0) | (np.diff(key2[rows]) != 0)])
+        first = rows[new][np.cumsum(new) - 1]
+        later[rows] = (ids[rows] != ids[first]) | (start[rows] != start[first])
+    return later
+
+
+class Strings:
+    """All strings of ``length`` bytes in some texts, in runs that share an anchor."""
+
+    def __init__(self, texts: Sequence[bytes], length: int, part: int):
+        self.length, self.part, self.width = length, part, length - part + 1
+        size = np.fromiter(map(len, texts), np.int64, len(texts))
+        self.text_start = np.cumsum(size) - size
+        self.text_end = self.text_start + np.maximum(size - length + 1, 0)  # of its strings
+        data = np.frombuffer(b"".join(texts), np.uint8)
+        self.parts = _part_hashes(data, part) if len(data) >= length else np.empty(0, np.uint64)
+
+    def places(self) -> np.ndarray:
+        """Where strings start, in all texts joined."""
+        size = self.text_end - self.text_start
+        return np.arange(size.sum()) + np.repeat(self.text_start - np.cumsum(size) + size, size)
+
+    def key(self, at: np.ndarray, seed: int) -> np.ndarray:
+        """Hash of the string at each place."""
+        value = np.zeros(len(at), np.uint64)
+        for offset in [*range(0, self.length - self.part, self.part), self.length - self.part]:
+            value = _join(value, self.parts[at + offset], seed)
+        return value
+
+    def find_runs(self) -> None:
+        """Set the runs' ``text``, ``start`` and ``count`` of strings, ``place`` and ``anchor``."""
+        if not len(self.parts):
+            self.text = self.start = self.count = self.place = np.empty(0, np.int64)
+            self.anchor, self.least = np.empty(0, np.uint64), np.empty(0, np.uint64)
+            return
+        least = self.least = _sliding(self.parts, self.width, np.minimum)
+        edge = np.concatenate([[True], least[1:] != least[:-1], [True]])
+        edge[np.minimum(self.text_start, len(least))] = edge[np.minimum(self.text_end, len(least))] = True
+        place = np.flatnonzero(edge)
+        place, count = place[:-1], np.diff(place)
+        text = np.searchsorted(self.text_start, place, "right") - 1
+        real = place < self.text_end[text]
+        self.text, self.place, self.count = text[real], place[real], count[real]
+        self.start = self.place - self.text_start[self.text]
+        self.anchor = least[self.place]
 
     def content(self, seed: int) -> np.ndarray:
-        """Hash of each run's bytes: its first and last string cover them all."""
-        strings, last = self.strings[seed], self.start + self.count - 1
-        return _join(_join(strings[self.start], strings[last], seed), self.count.astype(np.uint64), seed)
+        """Hash of each run's bytes, which its first and last string cover.
+
+        Only a run that repeats itself can be too long for that.
+        """
+        first, last = self.key(self.place, seed), self.key(self.place + self.count - 1, seed)
+        return _join(_join(first, last, seed), self.count.astype(np.uint64), seed)
+
+    def periodic(self) -> np.ndarray:
+        """Runs that may repeat a string: their anchor's part follows again within reach."""
+        if not len(self.least):
+            return np.zeros(0, bool)
+        pad = np.zeros(self.width - 1, np.uint64)
+        largest = _sliding(np.concatenate([pad, self.least, pad]), self.width, np.maximum)
+        places = np.flatnonzero(largest == self.parts)  # parts that are the smallest of some string
+        again = (np.diff(places) <= self.width) & (self.parts[places[1:]] == self.parts[places[:-1]])
+        return np.isin(self.anchor, self.parts[places[1:]][again])
+
+
+def _slices(texts: Sequence[bytes]) -> Iterator[tuple[int, Sequence[bytes]]]:
+    """Neighbouring texts of about ``_BYTES_AT_ONCE`` bytes together, with the first one's number."""
+    first, size = 0, 0
+    for i, text in enumerate(texts):
+        size += len(text)
+        if size >= _BYTES_AT_ONCE or i == len(texts) - 1:
+            yield first, texts[first:i + 1]
+            first, size = i + 1, 0
 
 
 def _anchors(docs: DataFrame, length: int, part: int) -> DataFrame:
@@ -94,65 +154,123 @@ def _anchors(docs: DataFrame, length: int, part: int) -> DataFrame:
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, object]]:
         for batch in batches:
-            rows, ids = [], []
-            for i, text in enumerate(utf8(batch.column(1))):
-                if len(text) >= length:
-                    runs = Runs(text, length, part)
-                    content = runs.content(0)
-                    rows.append(np.stack([runs.anchor, content], axis=1))
-                    rows.append(np.stack([runs.anchor, ~content], axis=1)[runs.periodic])
-                    ids.append(np.full(len(rows[-2]) + len(rows[-1]), i))
-            if rows:
-                both = np.concatenate(rows).view(np.int64)
-                yield {"id": batch.column(0).take(pa.array(np.concatenate(ids))), "anchor": both[:, 0],
-                       "content": both[:, 1]}
+            for first, texts in _slices(utf8(batch.column(1))):
+                runs = Strings(texts, length, part)
+                runs.find_runs()
+                twice, content = runs.periodic(), runs.content(0)
+                yield {"id": batch.column(0).take(pa.array(np.concatenate([runs.text, runs.text[twice]]) + first)),
+                       "anchor": np.concatenate([runs.anchor, runs.anchor[twice]]).view(np.int64),
+                       "content": np.concatenate([content, ~content[twice]]).view(np.int64)}
 
     kind = docs.schema["id"].dataType.simpleString()
     return map_batches(docs, f"id {kind}, anchor long, content long", task)
 
 
-def _strings(docs: DataFrame, length: int, part: int) -> DataFrame:
-    """(key1, key2, id, start, count): runs, or single strings, that may occur elsewhere.
+def _shared_runs(docs: DataFrame, length: int, part: int) -> DataFrame:
+    """Runs, or single strings, that may occur elsewhere, filed by bucket.
 
-    ``docs`` has the anchors of each text that are worth a look: ``whole``
-    where equal runs are compared as wholes, and ``single`` for the rest.
+    ``docs`` has three lists of anchors for each text: whose runs are all equal,
+    whose runs differ, and whose strings are to be dealt out one by one.  Equal
+    ``bucket`` and ``content`` mean equal bytes, unless ``bytes`` are given.  Rows
+    that repeat a text of the same batch are ``later`` already.
     """
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, object]]:
         for batch in batches:
-            ids, parts, size = [], [], 0
-
-            def rows() -> dict[str, object]:
-                both = np.concatenate(parts)
-                return {"id": batch.column(0).take(pa.array(np.concatenate(ids)))} | {
-                    name: both[:, i] for i, name in enumerate(["key1", "key2", "start", "count"])}
-
-            marked = zip(utf8(batch.column(1)), batch.column(2), batch.column(3))
-            for i, (text, whole, single) in enumerate(marked):
-                if len(text) < length or not whole.is_valid:
-                    continue
-                runs = Runs(text, length, part)
-                anchors = runs.anchor.view(np.int64)
-                at = np.flatnonzero(np.isin(anchors, whole.values.to_numpy()))
-                parts.append(np.stack([runs.content(0)[at].view(np.int64), runs.content(1)[at].view(np.int64),
-                                       runs.start[at], runs.count[at]], axis=1))
-                one = np.flatnonzero(np.repeat(np.isin(anchors, single.values.to_numpy()), runs.count))
-                parts.append(np.stack([runs.strings[0][one].view(np.int64), runs.strings[1][one].view(np.int64),
-                                       one, np.ones_like(one)], axis=1))
-                ids.append(np.full(len(at) + len(one), i))
-                size += len(at) + len(one)
-                if size >= _ROWS_AT_ONCE:
-                    yield rows()
-                    ids, parts, size = [], [], 0
-            if parts:
-                yield rows()
+            ids = batch.column(0)
+            marked = np.flatnonzero(batch.column(2).is_valid().to_numpy(zero_copy_only=False))
+            if not len(marked):
+                continue
+            texts = utf8(batch.column(1).take(pa.array(marked)))
+            rank = np.zeros(len(ids), np.int64)
+            rank[marked] = np.unique(ids.take(pa.array(marked)).to_numpy(zero_copy_only=False), return_inverse=True)[1]
+            columns: dict[str, list] = {n: [] for n in ("row", "bucket", "content", "start", "count", "exact", "bytes")}
+
+            def add(row: np.ndarray, bucket: np.ndarray, content: np.ndarray, start: np.ndarray, count: np.ndarray,
+                    exact: np.ndarray, data: list, columns: dict[str, list] = columns) -> None:
+                for name, values in zip(columns, (row, bucket, content, start, count, exact)):
+                    columns[name].append(values)
+                columns["bytes"] += data
+
+            for first, some in _slices(texts):
+                runs = Strings(some, length, part)
+                runs.find_runs()
+                row, anchor = marked[runs.text + first], runs.anchor.view(np.int64)
+                last = marked[first + len(some) - 1]
+                equal, mixed, split = (np.isin(anchor, batch.column(i).slice(
+                    marked[first], last - marked[first] + 1).flatten().to_numpy()) for i in (2, 3, 4))
+                content = runs.content(1).view(np.int64)
+                at = np.flatnonzero(equal | mixed)
+                add(row[at], anchor[at], content[at], runs.start[at], runs.count[at],
+                    runs.count[at] <= runs.width,
+                    [some[t][a:a + n + length - 1] if m else None for t, a, n, m in zip(
+                        runs.text[at].tolist(), runs.start[at].tolist(), runs.count[at].tolist(), mixed[at].tolist())])
+                at = np.flatnonzero(split)
+                size = runs.count[at]
+                offset = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+                place, one = np.repeat(runs.place[at], size) + offset, np.ones(len(offset), np.int64)
+                add(np.repeat(row[at], size), runs.key(place, 0).view(np.int64), runs.key(place, 1).view(np.int64),
+                    np.repeat(runs.start[at], size) + offset, one, one.astype(bool), [None] * len(one))
+
+            row, bucket, content, start, count, exact = (np.concatenate(columns[n]) for n in list(columns)[:-1])
+            later = np.zeros(len(row), bool)
+            later[exact] = _later(bucket[exact], content[exact], rank[row[exact]], start[exact])
+            yield {"bucket": bucket, "content": content, "id": ids.take(pa.array(row)), "start": start,
+                   "count": count, "later": later,
+                   "bytes": [None if gone else data for gone, data in zip(later.tolist(), columns["bytes"])]}
 
     kind = docs.schema["id"].dataType.simpleString()
-    return map_batches(docs, f"key1 long, key2 long, id {kind}, start long, count long", task)
+    return map_batches(docs, f"bucket long, content long, id {kind}, start long, count long, later boolean, "
+                       "bytes binary", task)
+
+
+def _later_strings(shared: DataFrame, length: int, part: int) -> DataFrame:
+    """(id, start, count): strings that occur earlier, in runs."""
+    rows = shared.repartition("bucket").sortWithinPartitions("bucket")
+
+    def settle(table: pa.Table) -> dict[str, object]:
+        ids = table["id"].combine_chunks()
+        rank = np.unique(ids.to_numpy(zero_copy_only=False), return_inverse=True)[1]
+        bucket, content, start, count, later = (
+            table[n].to_numpy() for n in ("bucket", "content", "start", "count", "later"))
+        later = later.copy()
+        sent = table["bytes"].is_valid().to_numpy()
+        keyed = np.flatnonzero(~sent & ~later)
+        later[keyed] = _later(bucket[keyed], content[keyed], rank[keyed], start[keyed])
+        gone = np.flatnonzero(later)
+        sent = np.flatnonzero(sent)
+        strings = Strings(table["bytes"].combine_chunks().take(pa.array(sent)).to_pylist(), length, part)
+        place = strings.places()
+        row = np.repeat(sent, count[sent])
+        at = start[row] + place - np.repeat(strings.text_start, count[sent])
+        found = np.flatnonzero(_later(strings.key(place, 0), strings.key(place, 1), rank[row], at))
+        new = np.flatnonzero(np.diff(place[found], prepend=-2) != 1)  # neighbours go together
+        size = np.diff(np.concatenate([new, [len(found)]]))
+        return {"id": ids.take(pa.array(np.concatenate([gone, row[found[new]]]))),
+                "start": np.concatenate([start[gone], at[found[new]]]), "count": np.concatenate([count[gone], size])}
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, object]]:
+        waiting, size = [], 0
+        for batch in batches:
+            waiting.append(batch)
+            size += batch.nbytes
+            if size >= 2 * _BYTES_AT_ONCE:
+                table = pa.Table.from_batches(waiting)
+                keys = table["bucket"].to_numpy()
+                whole = int(np.searchsorted(keys, keys[-1]))  # the last bucket may go on
+                if whole:
+                    yield settle(table.slice(0, whole))
+                waiting = table.slice(whole).to_batches()
+                size = sum(b.nbytes for b in waiting)
+        if waiting:
+            yield settle(pa.Table.from_batches(waiting))
+
+    kind = shared.schema["id"].dataType.simpleString()
+    return map_batches(rows, f"id {kind}, start long, count long", task)
 
 
 def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                   length: int = LENGTH, part: int = PART) -> DataFrame:
+                   length: int = LENGTH, part: int = PART, split_above: int = SPLIT_ABOVE) -> DataFrame:
     """``docs`` with the columns ``kept_bytes`` and ``removed_spans`` added.
 
     ``removed_spans`` lists the maximal removed byte ranges of the UTF-8 text
@@ -165,19 +283,16 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     texts = docs.select(id_.alias("id"), text.alias("text")).filter("id IS NOT NULL")
     anchors = _anchors(texts, length, part)
     shared = anchors.groupBy("anchor").agg(
-        F.count(F.lit(1)).alias("n"), F.min("content").alias("low"), F.max("content").alias("high"))
-    shared = shared.filter("n > 1").select("anchor", (F.col("low") != F.col("high")).alias("mixed"))
-    marks = anchors.select("id", "anchor").join(shared, "anchor").groupBy(F.col("id").alias("_marked_id")).agg(
-        F.collect_set(F.when(~F.col("mixed"), F.col("anchor"))).alias("_whole"),
-        F.collect_set(F.when(F.col("mixed"), F.col("anchor"))).alias("_single"))
+        F.count(F.lit(1)).alias("n"), F.min("content").alias("low"), F.max("content").alias("high")).filter("n > 1")
+    way = F.when(F.col("low") == F.col("high"), 0).when(F.col("n") <= split_above, 1).otherwise(2)
+    marks = anchors.select("id", "anchor").join(shared.select("anchor", way.alias("way")), "anchor").groupBy(
+        F.col("id").alias("_marked_id")).agg(*[
+            F.collect_set(F.when(F.col("way") == i, F.col("anchor"))).alias(f"_way{i}") for i in range(3)])
 
     # Both joins are left joins of the same rows, so the documents are dealt out by id only once.
     marked = docs.join(marks, id_ == F.col("_marked_id"), "left").select(
-        id_.alias("id"), text.alias("text"), "_whole", "_single")
-    strings = _strings(marked, length, part)
-    first = strings.groupBy("key1", "key2").agg(F.min(F.struct("id", "start")).alias("first"),
-                                                F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
-    later = strings.join(first, ["key1", "key2"]).filter(F.struct("id", "start") > F.col("first"))
+        id_.alias("id"), text.alias("text"), "_way0", "_way1", "_way2")
+    later = _later_strings(_shared_runs(marked, length, part), length, part)
     spans = later.groupBy(F.col("id").alias("_later_id")).agg(
         F.collect_list("start").alias("_starts"), F.collect_list("count").alias("_counts"))
 

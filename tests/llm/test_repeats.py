@@ -19,8 +19,8 @@ def _plain(texts, length):
     return removed
 
 
-@pytest.mark.parametrize("seed", [1, 2, 3])
-def test_matches_brute_force(spark, seed):
+@pytest.mark.parametrize(("seed", "split_above"), [(1, 50_000), (2, 50_000), (3, 3)])
+def test_matches_brute_force(spark, seed, split_above):
     rng = random.Random(seed)
     words = [f"{a}{b}" for a in ("the", "é", "ü", "on", "x") for b in ("", "r", "ing", "ß")]
 
@@ -40,7 +40,7 @@ def test_matches_brute_force(spark, seed):
             texts.append(text[:at] + "Z" + text[at + 1:])
     rng.shuffle(texts)
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").selectExpr("*", "7 AS `id`")
-    got = {r["doc_id"]: r for r in remove_repeats(docs).collect()}
+    got = {r["doc_id"]: r for r in remove_repeats(docs, split_above=split_above).collect()}
     assert len(got) == len(texts)
     for i, gone in _plain(texts, 100).items():
         spans = got[i]["removed_spans"]
