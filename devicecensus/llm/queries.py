@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from devicecensus.llm import decontaminate, quality, repeats, simhash, toxicity, url_filters
+from devicecensus.llm import (
+    decontaminate, language_id, packing, quality, repeats, sentence_pieces, simhash, toxicity, url_filters)
 from devicecensus.session import table_path
 
 
@@ -57,3 +58,23 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repeats.remove_repeats(docs).select(
         "doc_id", size.alias("n_bytes"), (size - left).alias("n_removed"),
         F.floor(F.size("removed_spans") / 2).alias("n_spans"), F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def sampled_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A reproducible random segmentation of every document, checked by decoding it again."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    encoded = docs.withColumn("piece_ids", sentence_pieces.sample_pieces("text", "doc_id"))
+    decoded = sentence_pieces.decode_pieces("piece_ids")
+    return encoded.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"),
+                          (decoded == F.coalesce("text", F.lit(""))).alias("lossless"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents as token ids in rows of equal length, ready for training."""
+    return packing.pack_tokens(_table(spark, tables_dir, "documents"))
+
+
+def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every page by text, markup, address and host."""
+    model = language_id.train_text_model(_table(spark, tables_dir, "documents"))
+    return language_id.identify_languages(_table(spark, tables_dir, "pages"), model)

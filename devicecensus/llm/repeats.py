@@ -25,7 +25,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from devicecensus.llm.arrow import map_batches, utf8
@@ -312,3 +312,13 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     joined = docs.join(spans, id_ == F.col("_later_id"), "left").withColumn("_cut", cut(text, "_starts", "_counts"))
     return joined.select(*[F.col(f"`{c}`") for c in docs.columns], F.col("_cut.kept").alias("kept_bytes"),
                          F.col("_cut.spans").alias("removed_spans"))
+
+
+def kept_text(kept: str | Column) -> Column:
+    """Text of ``kept_bytes``, without characters that a removed range cut through."""
+
+    @F.arrow_udf("string")
+    def decode(values: pa.Array) -> pa.Array:
+        return pa.array([value.decode(errors="ignore") for value in utf8(values)], pa.string())
+
+    return decode(kept)
