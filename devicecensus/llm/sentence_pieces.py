@@ -31,10 +31,10 @@ MODEL_FILE = "piece_bpe_32k.model"
 # Longest stretch of characters that is segmented as one word.
 MAX_WORD = 64
 # Lattice states kept for reuse in a task; beyond that the words seen so far are dropped.
-MAX_STATES = 4_000_000
+MAX_STATES = 800_000
 # Exponent on piece probabilities; small values make draws more varied.
 SHARPNESS = 0.25
-_CHARS_AT_ONCE = 2_000_000
+_CHARS_AT_ONCE = 250_000
 _SPACE = "▁"
 _BASE = 0x100000001B3
 _STEP = np.uint64(0x9E3779B97F4A7C15)
