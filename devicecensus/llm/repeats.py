@@ -35,8 +35,8 @@ LENGTH = 100
 # Bytes of the parts whose smallest hash is the anchor.
 PART = 24
 # Anchors with more runs than this, not all equal, have their strings dealt out one by one.
-SPLIT_ABOVE = 50_000
-_BYTES_AT_ONCE = 2_000_000
+SPLIT_ABOVE = 20_000
+_BYTES_AT_ONCE = 400_000
 _MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
 
 
@@ -215,9 +215,13 @@ def _shared_runs(docs: DataFrame, length: int, part: int) -> DataFrame:
             row, bucket, content, start, count, exact = (np.concatenate(columns[n]) for n in list(columns)[:-1])
             later = np.zeros(len(row), bool)
             later[exact] = _later(bucket[exact], content[exact], rank[row[exact]], start[exact])
-            yield {"bucket": bucket, "content": content, "id": ids.take(pa.array(row)), "start": start,
-                   "count": count, "later": later,
-                   "bytes": [None if gone else data for gone, data in zip(later.tolist(), columns["bytes"])]}
+            # Neighbours that are settled already go on as one row.
+            joined = later[1:] & later[:-1] & (row[1:] == row[:-1]) & (start[1:] == (start + count)[:-1])
+            head = np.flatnonzero(np.concatenate([[True], ~joined])) if len(row) else row
+            data = columns["bytes"]
+            yield {"bucket": bucket[head], "content": content[head], "id": ids.take(pa.array(row[head])),
+                   "start": start[head], "count": np.add.reduceat(count, head) if len(head) else count,
+                   "later": later[head], "bytes": [None if later[i] else data[i] for i in head.tolist()]}
 
     kind = docs.schema["id"].dataType.simpleString()
     return map_batches(docs, f"bucket long, content long, id {kind}, start long, count long, later boolean, "

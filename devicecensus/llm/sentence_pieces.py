@@ -219,7 +219,7 @@ class PieceLattice:
             for i in range(4):
                 longer = many[lone] > i
                 ids[first[longer] + i] = table[longer, i]
-        return ids, np.bincount(owner, minlength=len(texts))
+        return ids.astype(np.int32), np.bincount(owner, minlength=len(texts))
 
 
 _LATTICES: dict[tuple[bytes, float], PieceLattice] = {}  # of this worker process, kept between tasks
@@ -248,7 +248,7 @@ def sample_pieces(text: str | Column, key: str | Column, model_path: str | None
         lattice = _lattice(model, sharpness)
         seeds = np.array([xxhash.xxh64_intdigest(str(k), seed) for k in keys.to_pylist()], np.uint64)
         values = [value or "" for value in texts.to_pylist()]
-        ids, counts, first = [np.empty(0, np.int64)], [np.zeros(1, np.int64)], 0
+        ids, counts, first = [np.empty(0, np.int32)], [np.zeros(1, np.int64)], 0
         size = np.cumsum([len(value) for value in values])
         while first < len(values):
             done = size[first - 1] if first else 0
@@ -260,7 +260,8 @@ def sample_pieces(text: str | Column, key: str | Column, model_path: str | None
         return pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(counts)), pa.int32()),
                                         pa.array(np.concatenate(ids), pa.int32()))
 
-    return encode(text, key)
+    # Spark repeats a deterministic function in every expression that uses its column.
+    return encode.asNondeterministic()(text, key)
 
 
 def decode_pieces(ids: str | Column, model_path: str | None = None) -> Column:
@@ -270,11 +271,10 @@ def decode_pieces(ids: str | Column, model_path: str | None = None) -> Column:
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
-        text = _lattice(model, 1.0).text
-        values, ends = lists.flatten().to_pylist(), np.cumsum(lists.value_lengths().fill_null(0).to_numpy())
-        starts = np.concatenate([[0], ends[:-1]])
+        text, values = _lattice(model, SHARPNESS).text, lists.flatten().to_numpy()
+        ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy()).tolist()
         # The first character is the space that every text gets in front.
-        return pa.array([b"".join([text[i] for i in values[a:b]])[1:].decode(errors="replace")
-                         for a, b in zip(starts.tolist(), ends.tolist())], pa.string())
+        return pa.array([b"".join([text[i] for i in values[a:b].tolist()])[1:].decode(errors="replace")
+                         for a, b in zip([0, *ends], ends)], pa.string())
 
     return decode(ids)
