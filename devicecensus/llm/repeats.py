@@ -25,6 +25,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -88,7 +89,8 @@ class Strings:
         size = np.fromiter(map(len, texts), np.int64, len(texts))
         self.text_start = np.cumsum(size) - size
         self.text_end = self.text_start + np.maximum(size - length + 1, 0)  # of its strings
-        data = np.frombuffer(b"".join(texts), np.uint8)
+        self.bytes = b"".join(texts)
+        data = np.frombuffer(self.bytes, np.uint8)
         self.parts = _part_hashes(data, part) if len(data) >= length else np.empty(0, np.uint64)
 
     def places(self) -> np.ndarray:
@@ -121,12 +123,13 @@ class Strings:
         self.anchor = least[self.place]
 
     def content(self, seed: int) -> np.ndarray:
-        """Hash of each run's bytes, which its first and last string cover.
-
-        Only a run that repeats itself can be too long for that.
-        """
+        """Hash of each run's bytes, which its first and last string mostly cover."""
         first, last = self.key(self.place, seed), self.key(self.place + self.count - 1, seed)
-        return _join(_join(first, last, seed), self.count.astype(np.uint64), seed)
+        whole = _join(_join(first, last, seed), self.count.astype(np.uint64), seed)
+        for i in np.flatnonzero(self.count > self.width).tolist():  # a long run that repeats itself
+            end = int(self.place[i] + self.count[i]) + self.length - 1
+            whole[i] = xxhash.xxh64_intdigest(self.bytes[self.place[i]:end], seed)
+        return whole
 
     def periodic(self) -> np.ndarray:
         """Runs that may repeat a string: their anchor's part follows again within reach."""
@@ -184,11 +187,11 @@ def _shared_runs(docs: DataFrame, length: int, part: int) -> DataFrame:
             texts = utf8(batch.column(1).take(pa.array(marked)))
             rank = np.zeros(len(ids), np.int64)
             rank[marked] = np.unique(ids.take(pa.array(marked)).to_numpy(zero_copy_only=False), return_inverse=True)[1]
-            columns: dict[str, list] = {n: [] for n in ("row", "bucket", "content", "start", "count", "exact", "bytes")}
+            columns: dict[str, list] = {n: [] for n in ("row", "bucket", "content", "start", "count", "bytes")}
 
             def add(row: np.ndarray, bucket: np.ndarray, content: np.ndarray, start: np.ndarray, count: np.ndarray,
-                    exact: np.ndarray, data: list, columns: dict[str, list] = columns) -> None:
-                for name, values in zip(columns, (row, bucket, content, start, count, exact)):
+                    data: list, columns: dict[str, list] = columns) -> None:
+                for name, values in zip(columns, (row, bucket, content, start, count)):
                     columns[name].append(values)
                 columns["bytes"] += data
 
@@ -202,7 +205,6 @@ def _shared_runs(docs: DataFrame, length: int, part: int) -> DataFrame:
                 content = runs.content(1).view(np.int64)
                 at = np.flatnonzero(equal | mixed)
                 add(row[at], anchor[at], content[at], runs.start[at], runs.count[at],
-                    runs.count[at] <= runs.width,
                     [some[t][a:a + n + length - 1] if m else None for t, a, n, m in zip(
                         runs.text[at].tolist(), runs.start[at].tolist(), runs.count[at].tolist(), mixed[at].tolist())])
                 at = np.flatnonzero(split)
@@ -210,11 +212,10 @@ def _shared_runs(docs: DataFrame, length: int, part: int) -> DataFrame:
                 offset = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
                 place, one = np.repeat(runs.place[at], size) + offset, np.ones(len(offset), np.int64)
                 add(np.repeat(row[at], size), runs.key(place, 0).view(np.int64), runs.key(place, 1).view(np.int64),
-                    np.repeat(runs.start[at], size) + offset, one, one.astype(bool), [None] * len(one))
+                    np.repeat(runs.start[at], size) + offset, one, [None] * len(one))
 
-            row, bucket, content, start, count, exact = (np.concatenate(columns[n]) for n in list(columns)[:-1])
-            later = np.zeros(len(row), bool)
-            later[exact] = _later(bucket[exact], content[exact], rank[row[exact]], start[exact])
+            row, bucket, content, start, count = (np.concatenate(columns[n]) for n in list(columns)[:-1])
+            later = _later(bucket, content, rank[row], start)
             # Neighbours that are settled already go on as one row.
             joined = later[1:] & later[:-1] & (row[1:] == row[:-1]) & (start[1:] == (start + count)[:-1])
             head = np.flatnonzero(np.concatenate([[True], ~joined])) if len(row) else row
