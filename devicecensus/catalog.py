@@ -10,19 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pyspark import StorageLevel
-
 from devicecensus.plans import analysis, clusters, estimates, events, jobs, lookups, merges, models, prepare, quality, reports
 from devicecensus.sources.store import read_table, write_table
-from devicecensus.session import checkpoint_root, table_path, work_dir
+from devicecensus.session import checkpoint_root, table_path, work_dir, written
 from devicecensus.streaming import jobs as streaming
 from devicecensus.sources.tables import read_devices, read_raw, read_sources
 
 
-def _fact(spark: SparkSession, tables_dir: str, reused: bool = False) -> DataFrame:
-    """The device fact; persisted when a query reads it more than once."""
-    fact = prepare.build_fact(read_sources(spark, tables_dir))
-    return fact.persist(StorageLevel.MEMORY_AND_DISK) if reused else fact
+def _fact(spark: SparkSession, tables_dir: str, reused: bool = False, dates: bool = True) -> DataFrame:
+    """The device fact; written to the working folder when a query reads it more than once."""
+    fact = prepare.build_fact(read_sources(spark, tables_dir), dates=dates)
+    return written(fact, "device_fact") if reused else fact
 
 
 def _inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,22 +55,23 @@ def prepare_staff(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def asset_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _fact(spark, tables_dir).select(*prepare.FACT_COLUMNS)
+    """The device-level fact table, as stored for the reports."""
+    return written(_fact(spark, tables_dir).select(*prepare.FACT_COLUMNS), "asset_fact")
 
 
 # --- reports ----------------------------------------------------------------
 
 def device_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.device_coverage(_fact(spark, tables_dir))
+    return reports.device_coverage(_fact(spark, tables_dir, dates=False))
 
 
 def laptop_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many people share each laptop at each school."""
-    return reports.class_coverage(reports.device_coverage(_fact(spark, tables_dir)), "laptop")
+    return reports.class_coverage(reports.device_coverage(_fact(spark, tables_dir, dates=False)), "laptop")
 
 
 def coverage_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.coverage_distribution(reports.device_coverage(_fact(spark, tables_dir)))
+    return reports.coverage_distribution(reports.device_coverage(_fact(spark, tables_dir, dates=False)))
 
 
 def age_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -154,7 +153,7 @@ def duplicate_serials(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def vendor_lookup_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.vendor_lookup_conflicts(read_sources(spark, tables_dir).vendor_dates)
+    return quality.vendor_lookup_conflicts(read_raw(spark, tables_dir, "vendor_dates"))
 
 
 def backfill_outcome_by_school(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -188,15 +187,15 @@ def device_age_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- analyses ----------------------------------------------------------------
 
 def coverage_by_level(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analysis.coverage_by_level(reports.device_coverage(_fact(spark, tables_dir)))
+    return analysis.coverage_by_level(reports.device_coverage(_fact(spark, tables_dir, dates=False)))
 
 
 def coverage_rank_within_level(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analysis.coverage_rank_within_level(reports.device_coverage(_fact(spark, tables_dir)))
+    return analysis.coverage_rank_within_level(reports.device_coverage(_fact(spark, tables_dir, dates=False)))
 
 
 def worst_covered_schools(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analysis.worst_covered_schools(reports.device_coverage(_fact(spark, tables_dir)))
+    return analysis.worst_covered_schools(reports.device_coverage(_fact(spark, tables_dir, dates=False)))
 
 
 def at_risk_coverage_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -220,7 +219,7 @@ def aging_flags_by_school(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def coverage_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analysis.coverage_rollup(_fact(spark, tables_dir))
+    return analysis.coverage_rollup(_fact(spark, tables_dir, dates=False))
 
 
 def replacement_need_by_school(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -236,7 +235,10 @@ def school_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def lookup_worklist(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.lookup_worklist(read_devices(spark, tables_dir))
+    """The devices to look up on the vendor's site; also written as a CSV file with a header."""
+    devices = read_devices(spark, tables_dir)
+    jobs.write_lookup_worklist(devices, work_dir(spark, "lookup_worklist"))
+    return reports.lookup_worklist(devices)
 
 
 # --- jobs that write tables -------------------------------------------------
@@ -338,22 +340,20 @@ def coverage_excluding_retired(spark: SparkSession, tables_dir: str) -> DataFram
 
 def merge_vendor_lookups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The lookup table, merged month by month of lookup runs."""
-    raw = read_raw(spark, tables_dir, "vendor_dates")
+    lookups = read_raw(spark, tables_dir, "vendor_dates")
     month = F.trunc("looked_up_at", "month")
-    starts = [r[0] for r in raw.select(month.alias("m")).distinct().orderBy("m").collect()]
-    cleaned = read_sources(spark, tables_dir).vendor_dates.join(
-        raw.select("row_id", month.alias("_m")), "row_id")
-    batches = [cleaned.filter(F.col("_m").eqNullSafe(F.lit(m))).drop("_m") for m in starts]
+    starts = [r[0] for r in lookups.select(month.alias("m")).distinct().orderBy("m").collect()]
+    batches = [lookups.filter(month.eqNullSafe(F.lit(m))) for m in starts]
     base = work_dir(spark, "vendor_lookups")
     return merges.fold_batches(spark, base, "vendor_lookups", batches, merges.merge_vendor_lookups)
 
 
 def merge_inventory_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The current device table after merging the export (twice: idempotent)."""
+    """The current device table after merging the export."""
     base = work_dir(spark, "current_devices")
     with_serial, without = merges.split_export(read_devices(spark, tables_dir))
     write_table(without, base, "devices_without_serial")
-    return merges.fold_batches(spark, base, "current_devices", [with_serial, with_serial],
+    return merges.fold_batches(spark, base, "current_devices", [with_serial],
                                merges.merge_inventory_export)
 
 
@@ -434,7 +434,7 @@ def fuzzy_school_name_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ship_year_imputation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predictions by the estimator chosen on validation; holdout errors are stored beside them."""
-    inventory = _inventory(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    inventory = written(_inventory(spark, tables_dir), "inventory")
     chosen, errors = models.ship_year_model_report(inventory)
     base = work_dir(spark, "ship_year_model")
     report = spark.createDataFrame([(name, float(mae), name == chosen) for name, mae in errors.items()],

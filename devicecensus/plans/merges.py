@@ -62,6 +62,6 @@ def merge_inventory_export(current: DataFrame | None, lines: DataFrame) -> DataF
     rows = lines.select(*EXPORT_COLUMNS)
     if current is not None:
         rows = current.select(*EXPORT_COLUMNS).unionByName(rows)
-    order = F.struct(F.col("last_audit").isNotNull(), F.col("last_audit"), line_fingerprint(EXPORT_COLUMNS))
+    order = F.struct(F.col("last_audit").isNotNull(), F.col("last_audit"), line_fingerprint(rows, EXPORT_COLUMNS))
     best = rows.groupBy("serial").agg(F.max_by(F.struct(*EXPORT_COLUMNS), order).alias("_b"))
     return best.select(*[F.col(f"_b.{c}").alias(c) for c in EXPORT_COLUMNS])

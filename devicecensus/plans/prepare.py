@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 from devicecensus.functions import rules
 from devicecensus.functions import school_keys as keys
 from devicecensus.functions.dates import before_flag, parse_mdy
-from pyspark import StorageLevel
-
 from devicecensus.operators.relational import (
     MAX_BROADCAST_ROWS,
     broadcast_fits,
@@ -49,7 +47,7 @@ def backfill_ship_dates(devices: DataFrame, vendor_dates: DataFrame, max_rows: i
     if lookup is None:
         lookup = first_vendor_dates(vendor_dates)
     if small is None:
-        lookup, small = checked_broadcast(lookup, max_rows, persist=True)
+        lookup, small = checked_broadcast(lookup, max_rows)
     elif small:
         lookup = F.broadcast(lookup)
     blank = F.col("shipping_date") == F.lit("")
@@ -94,7 +92,7 @@ def site_lookup(devices: DataFrame) -> DataFrame:
 
 def join_site_names(lines: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Attach school_name, school_key, level and building year to any lines."""
-    sites = site_lookup(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    sites = site_lookup(lines)
     small = broadcast_fits({"sites": sites}, max_rows)["sites"]
     return join_lookup(lines, "location_name", sites, small, _location_columns)
 
@@ -108,7 +106,7 @@ def prepare_inventory(backfilled: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
     A NULL key is kept.
     """
     if sites is None:
-        sites = site_lookup(backfilled).persist(StorageLevel.MEMORY_AND_DISK)
+        sites = site_lookup(backfilled)
         small = broadcast_fits({"sites": sites}, max_rows)["sites"]
     keyed = join_lookup(backfilled, "location_name", sites, bool(small), _location_columns)
     ship = F.col("ship_date")
@@ -199,34 +197,33 @@ def asset_fact(devices: DataFrame, enrollment: DataFrame, at_risk: DataFrame, st
     })
 
 
-def build_fact(src: Sources, agency: str = rules.DEFAULT_AGENCY, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def build_fact(src: Sources, agency: str = rules.DEFAULT_AGENCY, max_rows: int = MAX_BROADCAST_ROWS,
+               dates: bool = True) -> DataFrame:
     """The whole preparation, with every broadcast size-checked in one job.
 
-    The vendor lookup and the site-name lookup grow with the inventory, so
-    they are persisted before the check and reused by the joins.  The three
-    school dimensions are recomputed (they are small).
+    Nothing is cached: a cached lookup would outlive a replaced input file.
+    Without ``dates`` the vendor lookup is not read and ship dates are NULL,
+    for reports that only count devices.
     """
-    vendor = first_vendor_dates(src.vendor_dates).persist(StorageLevel.MEMORY_AND_DISK)
-    sites = site_lookup(src.devices).persist(StorageLevel.MEMORY_AND_DISK)
+    vendor = first_vendor_dates(src.vendor_dates)
+    sites = site_lookup(src.devices)
     enrollment = prepare_enrollment(src.enrollment, agency)
     at_risk = prepare_at_risk(src.budget)
     staff = prepare_staff(src.staff)
-    fits = broadcast_fits({
-        "vendor": vendor,
-        "sites": sites,
-        "enrollment": enrollment,
-        "at_risk": at_risk,
-        "staff": staff,
-    }, max_rows)
-    backfilled = backfill_ship_dates(src.devices, src.vendor_dates, max_rows, lookup=vendor, small=fits["vendor"])
+    sides = {"sites": sites, "enrollment": enrollment, "at_risk": at_risk, "staff": staff}
+    fits = broadcast_fits(sides | ({"vendor": vendor} if dates else {}), max_rows)
+    if dates:
+        backfilled = backfill_ship_dates(src.devices, src.vendor_dates, max_rows, lookup=vendor, small=fits["vendor"])
+    else:
+        backfilled = src.devices.withColumn("ship_date", F.lit(None).cast("date"))
     devices = prepare_inventory(backfilled, max_rows, sites=sites, small=fits["sites"])
     return asset_fact(devices, enrollment, at_risk, staff, max_rows=max_rows, fits=fits)
 
 
 def build_inventory(src: Sources, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Backfilled, classified and keyed devices, before any school join."""
-    vendor = first_vendor_dates(src.vendor_dates).persist(StorageLevel.MEMORY_AND_DISK)
-    sites = site_lookup(src.devices).persist(StorageLevel.MEMORY_AND_DISK)
+    vendor = first_vendor_dates(src.vendor_dates)
+    sites = site_lookup(src.devices)
     fits = broadcast_fits({"vendor": vendor, "sites": sites}, max_rows)
     backfilled = backfill_ship_dates(src.devices, src.vendor_dates, max_rows, lookup=vendor, small=fits["vendor"])
     return prepare_inventory(backfilled, max_rows, sites=sites, small=fits["sites"])

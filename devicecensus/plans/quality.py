@@ -16,13 +16,14 @@ from devicecensus.operators.relational import checked_broadcast
 from devicecensus.sources import schemas
 
 
-def line_fingerprint(columns: list[str]) -> Column:
-    """256-bit digest of a whole line, NULL and empty kept apart.
+def line_fingerprint(df: DataFrame, columns: list[str]) -> Column:
+    """256-bit digest of a whole line, NULL and empty kept apart, times exact to the microsecond.
 
     Comparing digests instead of whole rows keeps wide free-text columns out
     of shuffles and distinct sets.
     """
-    row = F.to_json(F.struct(*[F.col(c) for c in columns]), {"ignoreNullFields": "false"})
+    exact = [F.unix_micros(c).alias(c) if df.schema[c].dataType.typeName() == "timestamp" else F.col(c) for c in columns]
+    row = F.to_json(F.struct(*exact), {"ignoreNullFields": "false"})
     return F.sha2(row, 256)
 
 
@@ -94,7 +95,7 @@ def duplicate_serials(devices_raw: DataFrame) -> DataFrame:
     site = F.upper(F.regexp_replace(trim_chars(F.col("location_name")), r"\s+", " "))
     lines = devices_raw.select(
         serial.alias("serial"), site.alias("_site"),
-        line_fingerprint([f.name for f in schemas.DEVICES.fields]).alias("_line"))
+        line_fingerprint(devices_raw, [f.name for f in schemas.DEVICES.fields]).alias("_line"))
     lines = lines.filter(F.col("serial").isNotNull() & (F.col("serial") != F.lit("")))
     per_line = lines.groupBy("serial", "_line", "_site").agg(F.count(F.lit(1)).alias("_n"))
     per_serial = per_line.groupBy("serial").agg(

@@ -433,8 +433,7 @@ FROM devices
 """
 
 VENDOR_LOOKUP_CONFLICTS = """
-WITH v AS (SELECT row_id, nullif(trim(service_tag, ' ' || chr(9)), 'NA') AS service_tag,
-                  nullif(trim(system_ship_date, ' ' || chr(9)), 'NA') AS system_ship_date FROM vendor_dates),
+WITH v AS (SELECT row_id, service_tag, system_ship_date FROM vendor_dates),
 firsts AS (SELECT service_tag, system_ship_date AS first_date FROM
            (SELECT *, row_number() OVER (PARTITION BY service_tag ORDER BY row_id) AS rn FROM v) WHERE rn = 1)
 SELECT g.service_tag, g.lookups, g.distinct_dates, f.first_date
@@ -821,10 +820,7 @@ FROM agg WHERE device_count >= 2
 
 MERGE_VENDOR_LOOKUPS = """
 SELECT service_tag, row_id, system_ship_date FROM (
-  SELECT nullif(trim(service_tag, ' ' || chr(9)), 'NA') AS service_tag, row_id,
-         nullif(trim(system_ship_date, ' ' || chr(9)), 'NA') AS system_ship_date,
-         row_number() OVER (PARTITION BY nullif(trim(service_tag, ' ' || chr(9)), 'NA') ORDER BY row_id) AS rn
-  FROM vendor_dates) WHERE rn = 1
+  SELECT *, row_number() OVER (PARTITION BY service_tag ORDER BY row_id) AS rn FROM vendor_dates) WHERE rn = 1
 """
 
 # --- streaming ------------------------------------------------------------

@@ -57,11 +57,11 @@ def read_vendor_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_enrollment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return clean_text_columns(read_raw(spark, tables_dir, "enrollment"))
+    return clean_text_columns(read_raw(spark, tables_dir, "enrollment"), keep_raw=("lea_name",))
 
 
 def read_budget(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return clean_text_columns(read_raw(spark, tables_dir, "budget"))
+    return clean_text_columns(read_raw(spark, tables_dir, "budget"), keep_raw=("level_text",))
 
 
 def read_staff(spark: SparkSession, tables_dir: str) -> DataFrame:

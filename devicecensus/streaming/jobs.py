@@ -51,7 +51,7 @@ def _device_lines(spark: SparkSession, source: str, max_files: int | None) -> Da
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     lines = clean_text_columns(reader.parquet(source).select(*schemas.DEVICE_COLUMNS))
-    digest = F.unhex(line_fingerprint(schemas.DEVICE_COLUMNS))
+    digest = F.unhex(line_fingerprint(lines, schemas.DEVICE_COLUMNS))
     return lines.withColumn("_line", digest).dropDuplicates(["_line"]).drop("_line")
 
 
