@@ -38,6 +38,7 @@ PART = 24
 # Anchors with more runs than this, not all equal, have their strings dealt out one by one.
 SPLIT_ABOVE = 20_000
 _BYTES_AT_ONCE = 400_000
+_STRINGS_AT_ONCE = 200_000
 _MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
 
 
@@ -246,13 +247,27 @@ def _later_strings(shared: DataFrame, length: int, part: int) -> DataFrame:
         sent = np.flatnonzero(sent)
         strings = Strings(table["bytes"].combine_chunks().take(pa.array(sent)).to_pylist(), length, part)
         place = strings.places()
-        row = np.repeat(sent, count[sent])
-        at = start[row] + place - np.repeat(strings.text_start, count[sent])
-        found = np.flatnonzero(_later(strings.key(place, 0), strings.key(place, 1), rank[row], at))
-        new = np.flatnonzero(np.diff(place[found], prepend=-2) != 1)  # neighbours go together
+
+        def origin(place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            """Row and start in its text of the strings at some places."""
+            text = np.searchsorted(strings.text_start, place, "right") - 1
+            return sent[text], start[sent[text]] + place - strings.text_start[text]
+
+        # Equal strings have equal keys, so a large bucket can be gone through in parts.
+        parts = 1 + len(place) // _STRINGS_AT_ONCE
+        key = np.concatenate([strings.key(some, 0) for some in np.array_split(place, parts)])
+        found = [np.empty(0, np.int64)]
+        for i in range(parts):
+            chosen = np.flatnonzero(key % np.uint64(parts) == i)
+            row, at = origin(place[chosen])
+            found.append(place[chosen[_later(key[chosen], strings.key(place[chosen], 1), rank[row], at)]])
+        found = np.sort(np.concatenate(found))
+        row, at = origin(found)
+        new = np.flatnonzero(np.diff(found, prepend=-2) != 1)  # neighbours go together
+        new = np.union1d(new, np.flatnonzero(np.diff(row, prepend=-1)))
         size = np.diff(np.concatenate([new, [len(found)]]))
-        return {"id": ids.take(pa.array(np.concatenate([gone, row[found[new]]]))),
-                "start": np.concatenate([start[gone], at[found[new]]]), "count": np.concatenate([count[gone], size])}
+        return {"id": ids.take(pa.array(np.concatenate([gone, row[new]]))),
+                "start": np.concatenate([start[gone], at[new]]), "count": np.concatenate([count[gone], size])}
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, object]]:
         waiting, size = [], 0
