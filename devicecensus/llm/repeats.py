@@ -14,9 +14,10 @@ such strings would shuffle one row per byte, so they travel in runs:
    their bytes are sent, so that their strings can be compared one by one.  The
    first occurrence stays, later ones go.
 
-Tasks settle repeats among their own texts before anything is sent, so a passage
-that a third of all documents share costs a few rows per task.  An anchor with
-very many different runs is split: its strings get a bucket each.
+Tasks settle repeats among their own texts before anything is sent.  What is
+settled is filed by document, so a passage that a third of all documents share
+costs its bucket a few rows per task.  An anchor whose different runs are very
+many, or very long, is split: its strings get a bucket each.
 """
 
 from __future__ import annotations
@@ -36,6 +37,7 @@ LENGTH = 100
 # Bytes of the parts whose smallest hash is the anchor.
 PART = 24
 # Anchors with more runs than this, not all equal, have their strings dealt out one by one.
+# A long run counts as several, so this bounds the bytes of a bucket too.
 SPLIT_ABOVE = 20_000
 _BYTES_AT_ONCE = 400_000
 _STRINGS_AT_ONCE = 200_000
@@ -82,6 +84,14 @@ def _later(key1: np.ndarray, key2: np.ndarray, ids: np.ndarray, start: np.ndarra
     return later
 
 
+def _join_settled(row: np.ndarray, start: np.ndarray, count: np.ndarray,
+                  later: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows to go on with, and their counts: neighbours that are settled already become one."""
+    joined = later[1:] & later[:-1] & (row[1:] == row[:-1]) & (start[1:] == (start + count)[:-1])
+    head = np.flatnonzero(np.concatenate([[True], ~joined])) if len(row) else np.empty(0, np.int64)
+    return head, np.add.reduceat(count, head) if len(head) else count
+
+
 class Strings:
     """All strings of ``length`` bytes in some texts, in runs that share an anchor."""
 
@@ -154,17 +164,18 @@ def _slices(texts: Sequence[bytes]) -> Iterator[tuple[int, Sequence[bytes]]]:
 
 
 def _anchors(docs: DataFrame, length: int, part: int) -> DataFrame:
-    """(id, anchor, content) for every run; a run that may repeat itself has two rows."""
+    """(id, anchor, content) for every run; one that may repeat itself has two rows, or more if it is long."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, object]]:
         for batch in batches:
             for first, texts in _slices(utf8(batch.column(1))):
                 runs = Strings(texts, length, part)
                 runs.find_runs()
-                twice, content = runs.periodic(), runs.content(0)
-                yield {"id": batch.column(0).take(pa.array(np.concatenate([runs.text, runs.text[twice]]) + first)),
-                       "anchor": np.concatenate([runs.anchor, runs.anchor[twice]]).view(np.int64),
-                       "content": np.concatenate([content, ~content[twice]]).view(np.int64)}
+                again, content = np.flatnonzero(runs.periodic()), runs.content(0)
+                again = np.repeat(again, -(-runs.count[again] // runs.width))  # other runs never exceed the width
+                yield {"id": batch.column(0).take(pa.array(np.concatenate([runs.text, runs.text[again]]) + first)),
+                       "anchor": np.concatenate([runs.anchor, runs.anchor[again]]).view(np.int64),
+                       "content": np.concatenate([content, ~content[again]]).view(np.int64)}
 
     kind = docs.schema["id"].dataType.simpleString()
     return map_batches(docs, f"id {kind}, anchor long, content long", task)
@@ -176,7 +187,8 @@ def _shared_runs(docs: DataFrame, length: int, part: int) -> DataFrame:
     ``docs`` has three lists of anchors for each text: whose runs are all equal,
     whose runs differ, and whose strings are to be dealt out one by one.  Equal
     ``bucket`` and ``content`` mean equal bytes, unless ``bytes`` are given.  Rows
-    that repeat a text of the same batch are ``later`` already.
+    that repeat a text of the same batch are ``later`` already; they need no
+    comparison, and their bucket is their document's.
     """
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, object]]:
@@ -188,11 +200,12 @@ def _shared_runs(docs: DataFrame, length: int, part: int) -> DataFrame:
             texts = utf8(batch.column(1).take(pa.array(marked)))
             rank = np.zeros(len(ids), np.int64)
             rank[marked] = np.unique(ids.take(pa.array(marked)).to_numpy(zero_copy_only=False), return_inverse=True)[1]
-            columns: dict[str, list] = {n: [] for n in ("row", "bucket", "content", "start", "count", "bytes")}
+            columns: dict[str, list] = {n: [] for n in (
+                "row", "bucket", "content", "start", "count", "later", "bytes")}
 
             def add(row: np.ndarray, bucket: np.ndarray, content: np.ndarray, start: np.ndarray, count: np.ndarray,
-                    data: list, columns: dict[str, list] = columns) -> None:
-                for name, values in zip(columns, (row, bucket, content, start, count)):
+                    later: np.ndarray, data: list, columns: dict[str, list] = columns) -> None:
+                for name, values in zip(columns, (row, bucket, content, start, count, later)):
                     columns[name].append(values)
                 columns["bytes"] += data
 
@@ -205,29 +218,33 @@ def _shared_runs(docs: DataFrame, length: int, part: int) -> DataFrame:
                     marked[first], last - marked[first] + 1).flatten().to_numpy()) for i in (2, 3, 4))
                 content = runs.content(1).view(np.int64)
                 at = np.flatnonzero(equal | mixed)
-                add(row[at], anchor[at], content[at], runs.start[at], runs.count[at],
+                add(row[at], anchor[at], content[at], runs.start[at], runs.count[at], np.zeros(len(at), bool),
                     [some[t][a:a + n + length - 1] if m else None for t, a, n, m in zip(
                         runs.text[at].tolist(), runs.start[at].tolist(), runs.count[at].tolist(), mixed[at].tolist())])
                 at = np.flatnonzero(split)
                 size = runs.count[at]
                 offset = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
                 place, one = np.repeat(runs.place[at], size) + offset, np.ones(len(offset), np.int64)
-                add(np.repeat(row[at], size), runs.key(place, 0).view(np.int64), runs.key(place, 1).view(np.int64),
-                    np.repeat(runs.start[at], size) + offset, one, [None] * len(one))
-
-            row, bucket, content, start, count = (np.concatenate(columns[n]) for n in list(columns)[:-1])
-            later = _later(bucket, content, rank[row], start)
-            # Neighbours that are settled already go on as one row.
-            joined = later[1:] & later[:-1] & (row[1:] == row[:-1]) & (start[1:] == (start + count)[:-1])
-            head = np.flatnonzero(np.concatenate([[True], ~joined])) if len(row) else row
+                of, start = np.repeat(row[at], size), np.repeat(runs.start[at], size) + offset
+                bucket, content = runs.key(place, 0).view(np.int64), runs.key(place, 1).view(np.int64)
+                # Long runs have a string per byte, so these are settled slice by slice first.
+                later = _later(bucket, content, rank[of], start)
+                head, count = _join_settled(of, start, one, later)
+                add(of[head], bucket[head], content[head], start[head], count, later[head], [None] * len(head))
+
+            row, bucket, content, start, count, later = (np.concatenate(columns[n]) for n in list(columns)[:-1])
+            rest = np.flatnonzero(~later)
+            later[rest] = _later(bucket[rest], content[rest], rank[row[rest]], start[rest])
+            head, count = _join_settled(row, start, count, later)
             data = columns["bytes"]
             yield {"bucket": bucket[head], "content": content[head], "id": ids.take(pa.array(row[head])),
-                   "start": start[head], "count": np.add.reduceat(count, head) if len(head) else count,
+                   "start": start[head], "count": count,
                    "later": later[head], "bytes": [None if later[i] else data[i] for i in head.tolist()]}
 
     kind = docs.schema["id"].dataType.simpleString()
-    return map_batches(docs, f"bucket long, content long, id {kind}, start long, count long, later boolean, "
+    runs = map_batches(docs, f"bucket long, content long, id {kind}, start long, count long, later boolean, "
                        "bytes binary", task)
+    return runs.withColumn("bucket", F.when(F.col("later"), F.xxhash64("id")).otherwise(F.col("bucket")))
 
 
 def _later_strings(shared: DataFrame, length: int, part: int) -> DataFrame:

@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from devicecensus.llm import repeats
 from devicecensus.llm.repeats import remove_repeats
 
 
@@ -57,3 +58,28 @@ def test_rows_without_id_and_empty_table(spark):
     kept = {r["doc_id"]: len(r["kept_bytes"]) for r in remove_repeats(docs).collect()}
     assert kept == {None: len(text), 2: len(text), 3: 0}
     assert remove_repeats(docs.limit(0)).collect() == []
+
+
+@pytest.fixture
+def compared(monkeypatch):
+    """The rows that buckets are filled with, once ``remove_repeats`` was called."""
+    found, settle = [], repeats._later_strings
+    monkeypatch.setattr(repeats, "_later_strings", lambda shared, *args: found.append(shared) or settle(shared, *args))
+    return found
+
+
+def test_widely_shared_passage_does_not_fill_a_bucket(spark, compared):
+    passage = " ".join(map(str, range(1000)))
+    docs = spark.createDataFrame([(i, f"{i * 7919} {passage}") for i in range(400)], "doc_id long, text string")
+    removed = remove_repeats(docs.repartition(4)).selectExpr("sum(size(removed_spans)) / 2").first()[0]
+    assert removed == 399
+    assert max(r["count"] for r in compared[0].filter("bytes IS NULL").groupBy("bucket").count().collect()) < 40
+
+
+def test_long_runs_are_split_by_their_bytes(spark, compared):
+    texts = ["ab" * (5000 + i) for i in range(40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = {r["doc_id"]: len(r["kept_bytes"]) for r in remove_repeats(docs, split_above=1000).collect()}
+    assert kept == {i: len(text) - len(gone) for (i, gone), text in zip(_plain(texts, 100).items(), texts)}
+    sent = compared[0].groupBy("bucket").agg({"bytes": "count"}).selectExpr("max(`count(bytes)`)").first()[0]
+    assert sent == 0
