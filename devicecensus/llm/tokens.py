@@ -2,9 +2,10 @@
 
 A flat token file is nothing but ids, one after another, with an end mark after
 each document and no index.  Its blocks are searched for end marks on their own,
-a whole block per NumPy comparison.  What a block can't know is where its first
-document began and how many came before; running totals over the blocks' short
-summaries (a prefix scan) fill that in, so a document may span any blocks.
+a whole block per NumPy comparison, and a task reads only the bytes of its blocks.
+What a block can't know is where its first document began and how many came
+before; running totals over the blocks' short summaries (a prefix scan) fill that
+in, so a document may span any blocks.
 """
 
 from __future__ import annotations
@@ -13,14 +14,17 @@ import base64
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from devicecensus.llm.arrow import map_batches
+from devicecensus.session import written
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 END_OF_DOCUMENT = 50256
@@ -51,13 +55,39 @@ def encode(text: str | None, tokenizer: tiktoken.Encoding) -> np.ndarray:
     return np.array(parts[0] if len(parts) == 1 else [i for part in parts for i in part], np.uint16)
 
 
+def file_system(path: str) -> tuple[FileSystem, str]:
+    """Arrow's file system for a path as Spark writes it (not percent-encoded), and the path there."""
+    return FileSystem.from_uri(quote(path, safe="/:@"))
+
+
 def read_token_files(spark: SparkSession, path: str, id_bytes: int = 2) -> DataFrame:
-    """(file, block, tokens) of flat token files (up to 2 GB each) in a folder."""
+    """(file, block, tokens) of flat token files of any size in a folder.
+
+    Files in a store that Spark can open but Arrow can't are read whole, which
+    limits them to 2 GB each.
+    """
     size = TOKENS_PER_BLOCK * id_bytes
-    files = spark.read.format("binaryFile").load(path).select("path", "content", F.explode(F.sequence(
-        F.lit(0).cast("long"), F.floor(F.greatest(F.col("length") - 1, F.lit(0)) / size))).alias("block"))
-    return files.select(F.col("path").alias("file"), "block", F.expr(
-        f"substring(content, cast(block * {size} + 1 AS int), {size})").alias("tokens"))
+    files = spark.read.format("binaryFile").load(path)
+    block = F.explode(F.sequence(F.lit(0).cast("long"), F.floor(
+        F.greatest(F.col("length") - 1, F.lit(0)) / size))).alias("block")
+    try:
+        for row in files.select("path").take(1):
+            file_system(row["path"])
+    except (OSError, ValueError, ImportError):
+        return files.select("path", "content", block).select(F.col("path").alias("file"), "block", F.expr(
+            f"substring(content, cast(block * {size} + 1 AS int), {size})").alias("tokens"))
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, object]]:
+        for batch in batches:
+            for file, number in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                store, place = file_system(file)
+                with store.open_input_file(place) as stream:
+                    yield {"file": [file], "block": [number], "tokens": [stream.read_at(size, number * size)]}
+
+    # The rows are tiny, so only a fixed number of partitions keeps them from being merged into one task.
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return map_batches(files.select("path", block).repartition(tasks, "path", "block"),
+                       "file string, block long, tokens binary", task)
 
 
 def count_documents(blocks: DataFrame, end: int = END_OF_DOCUMENT, id_type: str = "<u2") -> DataFrame:
@@ -76,14 +106,18 @@ def count_documents(blocks: DataFrame, end: int = END_OF_DOCUMENT, id_type: str
                    "ends": [np.flatnonzero(i == end) for i in ids]}
 
     kind = blocks.schema["file"].dataType.simpleString()
-    found = map_batches(blocks.select("file", F.col("block").cast("long"), "tokens"),
-                        f"file {kind}, block long, size long, ends array<long>", task)
-    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    placed = found.withColumn("offset", F.coalesce(F.sum("size").over(earlier), F.lit(0))).withColumn(
-        "last", F.lead("block").over(Window.partitionBy("file").orderBy("block")).isNull()).withColumn(
-        "ends", F.expr("transform(ends, e -> e + offset)"))
-    placed = placed.withColumn("open", F.coalesce(F.max(F.try_element_at("ends", F.lit(-1)) + 1).over(earlier), F.lit(0)))
-    placed = placed.withColumn("number", F.coalesce(F.sum(F.size("ends")).over(earlier), F.lit(0)))
+    found = written(map_batches(blocks.select("file", F.col("block").cast("long"), "tokens"),
+                                f"file {kind}, block long, size long, ends array<long>", task), "token-marks")
+    # Only the blocks' summaries go through the windows; the marks are joined to the totals afterwards.
+    order = Window.partitionBy("file").orderBy("block")
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    totals = found.select("file", "block", "size", F.size("ends").alias("n"), F.try_element_at(
+        "ends", F.lit(-1)).alias("mark")).withColumn("offset", F.coalesce(F.sum("size").over(earlier), F.lit(0)))
+    totals = totals.select(
+        "file", "block", "offset", F.lead("block").over(order).isNull().alias("last"),
+        F.coalesce(F.max(F.col("mark") + F.col("offset") + 1).over(earlier), F.lit(0)).alias("open"),
+        F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("number"))
+    placed = found.join(totals, ["file", "block"]).withColumn("ends", F.expr("transform(ends, e -> e + offset)"))
     tail = F.col("last") & (F.coalesce(F.try_element_at("ends", F.lit(-1)) + 1, F.col("open")) < F.col("offset") + F.col("size"))
     placed = placed.withColumn("ends", F.when(tail, F.concat("ends", F.array(F.col("offset") + F.col("size"))))
                                .otherwise(F.col("ends")))

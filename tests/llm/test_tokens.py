@@ -30,6 +30,20 @@ def test_count_documents_across_blocks(spark, tmp_path, monkeypatch):
     assert [tuple(r) for r in count_documents(null).collect()] == [("a", 0, 0, 1)]
 
 
+def test_token_file_above_two_gigabytes(spark, tmp_path):
+    folder = tmp_path / "a b%20c"
+    folder.mkdir()
+    length, mark = 3 << 30, np.array([END_OF_DOCUMENT], "<u2").tobytes()
+    with open(folder / "large.bin", "wb") as file:  # made up, and a sparse file: it takes next to no disk
+        for place in (10, length - 6):
+            file.seek(place)
+            file.write(mark)
+        file.truncate(length)
+    got = count_documents(read_token_files(spark, str(folder))).select("document", "start", "n_tokens").collect()
+    n = length // 2
+    assert sorted(map(tuple, got)) == [(0, 0, 5), (1, 6, n - 9), (2, n - 2, 2)]
+
+
 def test_best_fit_agrees_with_a_plain_search():
     rng = random.Random(5)
     for capacity in (1, 7, 16, 100):
