@@ -92,11 +92,17 @@ def age_summary(fact: DataFrame, groups: list[str] | None = None) -> DataFrame:
         "asset_group", "school_name", "min_ship", "median_ship", "max_ship", "at_risk", "median_year")
 
 
-def missing_date_share(fact: DataFrame, groups: list[str] | None = None) -> DataFrame:
-    """Share of each school's devices of a group with no usable ship date."""
+def missing_date_share(fact: DataFrame, groups: list[str] | None = None,
+                       columns: dict[str, str] | None = None) -> DataFrame:
+    """Share of each school's devices of a group with no value in a column.
+
+    ``columns`` names the result for each column; by default it is the share
+    with no usable ship date.
+    """
     groups = groups or rules.AGE_REPORT_GROUPS
+    columns = columns or {"ship_date": "missing_share"}
     return _age_rows(fact, groups, dated=False).groupBy("asset_group", "school_name").agg(
-        null_share(F.col("ship_date")).alias("missing_share")).orderBy("asset_group", "school_name")
+        *[null_share(F.col(c)).alias(name) for c, name in columns.items()]).orderBy("asset_group", "school_name")
 
 
 def age_split(fact: DataFrame, groups: list[str] | None = None, cutoff_year: int = 2015) -> DataFrame:

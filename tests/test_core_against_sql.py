@@ -4,6 +4,7 @@ import pytest
 
 from devicecensus import catalog
 from devicecensus.plans import reference_sql as ref
+from devicecensus.plans.reports import missing_date_share
 
 from .conftest import assert_same_rows, duck_over
 
@@ -65,3 +66,11 @@ def con(sf001):
 def test_matches_reference_sql(spark, sf001, con, name, sql):
     df = getattr(catalog, name)(spark, sf001)
     assert_same_rows(df, con, sql)
+
+
+def test_missing_share_of_several_columns(spark):
+    fact = spark.createDataFrame(
+        [("g", "a", None, "x"), ("g", "a", 1, None), ("g", "a", None, None), ("g", "a", None, "x"), ("g", "b", 1, "x")],
+        "asset_group string, school_name string, ship_date int, model string")
+    got = missing_date_share(fact, ["g"], {"ship_date": "no_date", "model": "no_model"}).collect()
+    assert [tuple(r) for r in got] == [("g", "a", 0.75, 0.5), ("g", "b", 0.0, 0.0)]
