@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from devicecensus.llm import (
-    decontaminate, language_id, packing, quality, repeats, sentence_pieces, simhash, toxicity, url_filters)
+    alignment, decontaminate, language_id, packing, quality, repeats, sentence_pieces, simhash, toxicity, url_filters)
 from devicecensus.session import table_path
 
 
@@ -78,3 +78,8 @@ def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language of every page by text, markup, address and host."""
     model = language_id.train_text_model(_table(spark, tables_dir, "documents"))
     return language_id.identify_languages(_table(spark, tables_dir, "pages"), model)
+
+
+def tokenizer_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How two tokenizers cut every document, and how usual its links between their tokens are."""
+    return alignment.align_tokenizers(_table(spark, tables_dir, "documents"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from urllib.parse import quote
@@ -30,8 +31,8 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 END_OF_DOCUMENT = 50256
 # How texts are split before byte pairs are merged; belongs to the rank file.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-# Longer texts are encoded in pieces of so many characters, each on its own.
-MAX_CHARS = 100_000
+# White space that the split pattern matches, in runs so long that matching them could exhaust the stack.
+_LONG_BLANKS = re.compile(r"[^\S\x1c-\x1f]{50000,}")
 TOKENS_PER_BLOCK = 1 << 20
 
 
@@ -50,9 +51,18 @@ def encoding(ranks: bytes) -> tiktoken.Encoding:
 
 
 def encode(text: str | None, tokenizer: tiktoken.Encoding) -> np.ndarray:
-    """Token ids of a text (16 bits each); none for NULL."""
-    parts = [tokenizer.encode_ordinary((text or "")[i:i + MAX_CHARS]) for i in range(0, len(text or ""), MAX_CHARS)]
-    return np.array(parts[0] if len(parts) == 1 else [i for part in parts for i in part], np.uint16)
+    """Token ids of a text (16 bits each); none for NULL.
+
+    The split pattern takes a run of white space as one word, less its last
+    character if more text follows.  Very long runs are cut out by that rule.
+    """
+    text, start, ids = text or "", 0, []
+    for blanks in _LONG_BLANKS.finditer(text):
+        end = blanks.end() - (blanks.end() < len(text))
+        ids += tokenizer.encode_ordinary(text[start:blanks.start()])
+        ids += tokenizer._encode_single_piece(text[blanks.start():end])
+        start = end
+    return np.array(ids + tokenizer.encode_ordinary(text[start:]), np.uint16)
 
 
 def file_system(path: str) -> tuple[FileSystem, str]:
