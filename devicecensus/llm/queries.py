@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from devicecensus.llm import (
-    alignment, decontaminate, language_id, packing, quality, repeats, sentence_pieces, simhash, toxicity, url_filters)
+    alignment, decontaminate, language_id, packing, quality, repeats, sentence_pieces, simhash, top_k, toxicity,
+    url_filters)
 from devicecensus.session import table_path
 
 
@@ -83,3 +84,8 @@ def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tokenizer_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How two tokenizers cut every document, and how usual its links between their tokens are."""
     return alignment.align_tokenizers(_table(spark, tables_dir, "documents"))
+
+
+def most_similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five most similar vectors for every fiftieth one."""
+    return top_k.top_inner_products(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
