@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from devicecensus.llm.vectors import matrices, quantised, search_blocks
+from devicecensus.session import written
 
 # Whole numbers of so many bits are exact in floating point, which multiplies matrices fastest.
 _EXACT_BITS = 53
@@ -111,7 +112,8 @@ def mine_hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int =
                          f"id {kind}, positive_id {kind}, positive_score long")
     best = _first(near, ["id"], "positive_score", "positive_id", positives).groupBy("id").agg(
         F.collect_list(F.struct("positive_id", "positive_score")).alias("positives"))
-    found = search_blocks(rows, anchors.join(best, "id"), _negatives_of_block(negatives, least, most),
+    targets = written(anchors.join(best, "id"), "anchor-positives")
+    found = search_blocks(rows, targets, _negatives_of_block(negatives, least, most),
                           f"anchor_id {kind}, positive_id {kind}, positive_score long, negative_id {kind}, "
                           "negative_score long")
     return _first(found, ["anchor_id", "positive_id"], "negative_score", "negative_id", negatives).select(
