@@ -17,7 +17,8 @@ such strings would shuffle one row per byte, so they travel in runs:
 Tasks settle repeats among their own texts before anything is sent.  What is
 settled is filed by document, so a passage that a third of all documents share
 costs its bucket a few rows per task.  An anchor whose different runs are very
-many, or very long, is split: its strings get a bucket each.
+many, or very long, is split: its strings get a bucket each.  Strings count as
+equal if two independent 64-bit hashes of them are.
 """
 
 from __future__ import annotations
@@ -50,15 +51,16 @@ def _join(left: np.ndarray, right: np.ndarray, seed: int = 0) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(32))
 
 
-def _part_hashes(data: np.ndarray, part: int) -> np.ndarray:
+def _part_hashes(data: np.ndarray, part: int, seed: int = 0) -> np.ndarray:
     """Hash of the ``part`` bytes (a multiple of eight) from every position on."""
     eight = np.empty(max(0, len(data) - 7), np.uint64)
     for i in range(min(8, len(eight))):
         eight[i::8] = data[i:i + (len(data) - i) // 8 * 8].view("<u8")
-    eight = _join(eight, eight)
+    eight *= _MIX[seed]  # an odd factor and this shift are one-to-one, so no two values meet here
+    eight ^= eight >> np.uint64(32)
     whole = eight
     for at in range(8, part, 8):
-        whole = _join(whole[:len(eight) - at], eight[at:])
+        whole = _join(whole[:len(eight) - at], eight[at:], seed)
     return whole
 
 
@@ -101,8 +103,12 @@ class Strings:
         self.text_start = np.cumsum(size) - size
         self.text_end = self.text_start + np.maximum(size - length + 1, 0)  # of its strings
         self.bytes = b"".join(texts)
+        self.parts = self._parts(0)
+        self.other_parts: np.ndarray | None = None
+
+    def _parts(self, seed: int) -> np.ndarray:
         data = np.frombuffer(self.bytes, np.uint8)
-        self.parts = _part_hashes(data, part) if len(data) >= length else np.empty(0, np.uint64)
+        return _part_hashes(data, self.part, seed) if len(data) >= self.length else np.empty(0, np.uint64)
 
     def places(self) -> np.ndarray:
         """Where strings start, in all texts joined."""
@@ -110,10 +116,12 @@ class Strings:
         return np.arange(size.sum()) + np.repeat(self.text_start - np.cumsum(size) + size, size)
 
     def key(self, at: np.ndarray, seed: int) -> np.ndarray:
-        """Hash of the string at each place."""
-        value = np.zeros(len(at), np.uint64)
+        """Hash of the string at each place; the two seeds' hashes have nothing in common."""
+        if seed and self.other_parts is None:
+            self.other_parts = self._parts(seed)
+        parts, value = self.other_parts if seed else self.parts, np.zeros(len(at), np.uint64)
         for offset in [*range(0, self.length - self.part, self.part), self.length - self.part]:
-            value = _join(value, self.parts[at + offset], seed)
+            value = _join(value, parts[at + offset], seed)
         return value
 
     def find_runs(self) -> None:

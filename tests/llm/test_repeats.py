@@ -83,3 +83,18 @@ def test_long_runs_are_split_by_their_bytes(spark, compared):
     assert kept == {i: len(text) - len(gone) for (i, gone), text in zip(_plain(texts, 100).items(), texts)}
     sent = compared[0].groupBy("bucket").agg({"bytes": "count"}).selectExpr("max(`count(bytes)`)").first()[0]
     assert sent == 0
+
+
+def test_bytes_and_their_complement_differ(spark):
+    rng = random.Random(9)
+    texts = [bytes(rng.randrange(256) for _ in range(140)) for _ in range(20)]
+    texts += [bytes(255 - b for b in text) for text in texts] + [text[::-1] for text in texts]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text binary")
+    assert {r["doc_id"]: r["kept_bytes"] for r in remove_repeats(docs).collect()} == dict(enumerate(texts))
+
+
+def test_the_two_keys_are_independent():
+    strings = repeats.Strings([bytes(range(250)) * 3], 100, 24)
+    keys = [strings.key(strings.places()[:250], seed) for seed in (0, 1)]
+    assert all(len(set(key.tolist())) == 250 for key in keys)
+    assert not set((keys[0] ^ keys[1]).tolist()) & {0} and len(set((keys[0] ^ keys[1]).tolist())) == 250
