@@ -8,7 +8,7 @@
   pages says little on its own.
 
 All shares are grouped sums of the probabilities that the text alone gives.  A
-page's own part is taken out of its host's sum, so it never confirms itself.
+page's own part is taken out of them, so it never confirms itself.
 """
 
 from __future__ import annotations
@@ -36,8 +36,22 @@ TEXT_WEIGHT = 0.1
 # Pages' worth of trust in the domain when looking at a host, and in all pages for a domain.
 HOST_SMOOTHING = 5.0
 
-_HIDDEN = re.compile(rb"(?is)<!--.*?-->|<(script|style|template)\b.*?</\1\s*>|<[^>]*>")
-_DECLARED = re.compile(rb"""(?is)<html\b[^>]*?\slang\s*=\s*["']?\s*([a-z]{2,3})\b""")
+# What is not closed runs to the end of the page, so no part of a page is searched twice.
+_HIDDEN = re.compile(rb"(?is)<!--.*?(?:-->|\Z)|<(script|style|template)\b.*?(?:</\1\s*>|\Z)|<[a-z/!?][^>]*(?:>|\Z)")
+_ROOT = re.compile(rb"(?i)<html\b[^>]*")
+_DECLARED = re.compile(rb"""(?i)\slang\s*=\s*["']?\s*([a-z]{2,3})\b""")
+
+
+def visible_text(html: bytes) -> bytes:
+    """A page without its tags, comments, scripts and styles."""
+    return _HIDDEN.sub(b" ", html)
+
+
+def declared_language(html: bytes) -> str | None:
+    """The language code in the page's first ``html`` tag."""
+    root = _ROOT.search(html)
+    found = _DECLARED.search(root[0]) if root else None
+    return found[1].decode().lower() if found else None
 
 
 def _bins(text: bytes) -> np.ndarray:
@@ -108,9 +122,8 @@ def identify_languages(pages: DataFrame, model: TextModel, id_column: str = "pag
         for batch in batches:
             scores, declared = [], []
             for html in utf8(batch.column(2)):
-                scores.append(model.log_likelihoods(_HIDDEN.sub(b" ", html)))
-                found = _DECLARED.search(html)
-                name = found[1].decode().lower() if found else None
+                scores.append(model.log_likelihoods(visible_text(html)))
+                name = declared_language(html)
                 declared.append(name if name in languages else None)
             scores = np.array(scores).reshape(-1, len(languages))
             hosts = [split_url(url)[0].decode(errors="replace") for url in utf8(batch.column(1))]
@@ -135,22 +148,23 @@ def identify_languages(pages: DataFrame, model: TextModel, id_column: str = "pag
         counts = sums(name, key).withColumnRenamed(key, f"_{key}")
         joined = joined.join(counts, F.col(key) == F.col(f"_{key}"), "left").drop(f"_{key}")
 
-    def count(name: str) -> list[Column]:
-        return [F.col(f"{name}{c}") for c in columns]
+    def others(name: str) -> list[Column]:
+        """Sums of all other pages with the same value."""
+        return [F.greatest(F.col(f"{name}{c}") - F.col(f"q{c}"), F.lit(0.0)) for c in columns]
 
-    def size(name: str) -> Column:
-        return reduce(lambda a, b: a + b, count(name))
+    def size(counts: list[Column]) -> Column:
+        return reduce(lambda a, b: a + b, counts)
 
-    totals = [(everything[f"all_{c}"] if everything else None) or 0.0 for c in columns]
-    all_pages = [F.lit(n) for n in totals]
+    totals = [F.greatest(F.lit((everything[f"all_{c}"] if everything else None) or 0.0) - F.col(f"q{c}"), F.lit(0.0))
+              for c in columns]
+    hosts, domains, suffixes, declared = map(others, ("host_", "domain_", "suffix_", "declared_"))
     posterior = []
     for i, c in enumerate(columns):
-        general = (totals[i] + 1) / (sum(totals) + len(languages))
-        domain = (F.col(f"domain_{c}") + HOST_SMOOTHING * general) / (size("domain_") + HOST_SMOOTHING)
-        others = F.greatest(F.col(f"host_{c}") - F.col(f"q{c}"), F.lit(0.0))
-        host = (others + HOST_SMOOTHING * domain) / (F.greatest(size("host_") - 1, F.lit(0.0)) + HOST_SMOOTHING)
-        posterior.append(F.col(c) + F.log(host) + _log_share(count("suffix_"), i, all_pages)
-                         + F.coalesce(_log_share(count("declared_"), i, all_pages), F.lit(0.0)))
+        general = (totals[i] + 1) / (size(totals) + len(languages))
+        domain = (domains[i] + HOST_SMOOTHING * general) / (size(domains) + HOST_SMOOTHING)
+        host = (hosts[i] + HOST_SMOOTHING * domain) / (size(hosts) + HOST_SMOOTHING)
+        posterior.append(F.col(c) + F.log(host) + _log_share(suffixes, i, totals)
+                         + F.coalesce(_log_share(declared, i, totals), F.lit(0.0)))
     fused = joined.withColumn("_score", F.array(*posterior)).withColumn("_best", F.array_max("_score"))
     names = F.array(*map(F.lit, languages))
     return fused.select(

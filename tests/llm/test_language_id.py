@@ -1,7 +1,10 @@
+import time
+
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from devicecensus.llm.language_id import identify_languages, train_text_model
+from devicecensus.llm.language_id import declared_language, identify_languages, train_text_model, visible_text
 
 
 def test_pages_of_known_language(spark, sf001):
@@ -29,3 +32,19 @@ def test_other_evidence_decides_where_the_text_says_nothing(spark):
     assert len(found) == len(rows)
     assert [got[i] for i in (0, 19, 20, 39, 100, 101, 103, 104)] == ["de", "de", "en", "en", "de", "en", "en", "en"]
     assert identify_languages(pages.limit(0), model).collect() == []
+
+
+def test_markup_is_hidden():
+    page = b'<!DOCTYPE html><HTML class=x lang = "De-at"><!-- a > b --><style>p</style >1 < 2<br/>3</p><script>4'
+    assert visible_text(page).split() == [b"1", b"<", b"2", b"3"]
+    assert declared_language(page) == "de" and declared_language(b"<html><p lang='en'>") is None
+
+
+@pytest.mark.parametrize("part", [b"<!-- x ", b"<html x ", b"<script x> ", b"<p ", b"</script ", b" lang = ", b"< "])
+def test_unclosed_tags_take_linear_time(part):
+    page = part * (10_000_000 // len(part))  # made up: a broken page of 10 MB
+    start = time.process_time()
+    visible_text(page)
+    declared_language(page)
+    declared_language(b"<html" + page)
+    assert time.process_time() - start < 20
