@@ -29,9 +29,10 @@ MAX_REPEAT_PERCENT = 50
 SYMBOLS = b"#*$%&|<>"
 # A text stays if content lines hold at least this share of its characters.
 MIN_CONTENT_SHARE = 0.5
-# Labelled texts used for fitting, at most, and lines taken from each for it.
+# Labelled texts used for fitting, at most; all their lines are.
 MAX_LABELLED = 2_000
-MAX_FIT_LINES = 40
+# Longer texts are learned from in sequences of so many lines.
+_LINES_AT_ONCE = 40
 
 _MENU = re.compile(
     rb"(?i)copyright|all rights reserved|cookie|subscribe|sign up|log ?in|privacy policy|terms of (use|service)"
@@ -101,20 +102,22 @@ def fit_line_model(sequences: Sequence[tuple[Sequence[int], int]], rounds: int =
     Gradient steps with sums over all labellings by the forward-backward
     recursion, run for all sequences at once.
     """
-    sequences = sorted((s for s in sequences if len(s[0])), key=lambda s: -len(s[0]))
+    sequences = sorted(((features[i:i + _LINES_AT_ONCE], label, len(features)) for features, label in sequences
+                        for i in range(0, len(features), _LINES_AT_ONCE)), key=lambda s: -len(s[0]))
     emission, transition = np.zeros(N_FEATURES + 1), np.zeros((2, 2))
     if not sequences:
         emission[-1] = 1.0
         return LineModel(emission, transition)
     lengths = np.array([len(s[0]) for s in sequences])
     codes = np.zeros((lengths[0], len(sequences)), np.int64)
-    for j, (features, _) in enumerate(sequences):
+    for j, (features, _, _) in enumerate(sequences):
         codes[:len(features), j] = features
     x = np.concatenate([(codes[..., None] >> np.arange(N_FEATURES)) & 1, np.ones((*codes.shape, 1), np.int64)], axis=2)
     live = np.arange(lengths[0])[:, None] < lengths
     # Both labels weigh the same however many texts have them, and so do long and short texts.
-    truth = np.array([s[1] for s in sequences])
-    weight = np.where(truth > 0, 1 / max(1, (truth > 0).sum()), 1 / max(1, (truth == 0).sum())) / lengths
+    truth, weight = np.array([s[1] for s in sequences]), 1 / np.array([s[2] for s in sequences])
+    for label in (truth > 0, truth == 0):
+        weight[label] /= max(1, (weight * lengths)[label].sum())
     momentum_e, momentum_t = np.zeros_like(emission), np.zeros_like(transition)
     for _ in range(rounds):
         score = np.stack([np.zeros(codes.shape), x @ emission], axis=2)
@@ -154,7 +157,7 @@ def train_line_model(docs: DataFrame, labels: DataFrame, id_column: str = "doc_i
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, object]]:
         for batch in batches:
             yield {"label": batch.column(1), "lines": [
-                [line_features(line) for line in text_lines(text)[:MAX_FIT_LINES]] for text in utf8(batch.column(0))]}
+                [line_features(line) for line in text_lines(text)] for text in utf8(batch.column(0))]}
 
     rows = map_batches(sample, "label int, lines array<int>", task).collect()
     return fit_line_model(sorted((r["lines"], r["label"]) for r in rows))

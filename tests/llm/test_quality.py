@@ -72,3 +72,11 @@ def test_held_out_verdicts(spark, sf001):
     rows = judged.select("kept", "quality").collect()
     assert np.mean([kept == bool(quality) for kept, quality in rows]) > 0.95
     assert judge_quality(docs.limit(0), model).collect() == []
+
+
+def test_the_end_of_long_texts_is_learned_from():
+    content, footer = 0b100000010, 0b1000000001  # made-up features of the two kinds of lines
+    good = [([content] * 90, 1)] * 20
+    bad = [([content] * 45 + [footer] * 45, 0)] * 20
+    model = fit_line_model(good + bad)
+    assert model.label([content] * 5 + [footer] * 5) == [1] * 5 + [0] * 5
