@@ -28,8 +28,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MODEL_FILE = "piece_bpe_32k.model"
-# Longest stretch of characters that is segmented as one word.
-MAX_WORD = 64
 # Lattice states kept for reuse in a task; beyond that the words seen so far are dropped.
 MAX_STATES = 800_000
 # Exponent on piece probabilities; small values make draws more varied.
@@ -39,7 +37,7 @@ _SPACE = "▁"
 _BASE = 0x100000001B3
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _WORDS_AT_ONCE = 30_000
-_WORDS = re.compile(r" ?[^ \n]{1,%d}| |\n" % MAX_WORD)
+_WORDS = re.compile(r" ?[^ \n]+| |\n")
 
 
 def default_model() -> str:

@@ -48,3 +48,18 @@ def test_draws_follow_the_distribution_over_segmentations():
     for way, weight in weights.items():
         share = weight / total
         assert abs(drawn[way] / n - share) < 5 * (share * (1 - share) / n) ** 0.5 + 1e-4
+
+
+def test_pieces_cross_any_place_of_a_long_stretch():
+    with open(default_model(), "rb") as file:
+        lattice = PieceLattice(file.read(), 1.0)
+    text = "nation" * 600  # one stretch without a space
+    ids, counts = lattice.sample([text] * 200, np.random.default_rng(1).integers(0, 1 << 64, 200, np.uint64))
+    crossed = np.zeros(len(text) + 2, bool)
+    for part in np.split(ids, np.cumsum(counts)[:-1]):
+        ends = np.cumsum([len(lattice.text[i]) for i in part.tolist()])
+        assert ends[-1] == len(text) + 1
+        inside = np.ones(len(crossed), bool)
+        inside[ends] = False
+        crossed |= inside
+    assert crossed.mean() > 0.995
