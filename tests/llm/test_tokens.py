@@ -1,4 +1,5 @@
 import random
+import re
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -86,3 +87,22 @@ def test_packed_rows_give_back_every_text(spark, monkeypatch):
         assert ids[-1] == END_OF_DOCUMENT and ids[:-1] == encode(text, tokenizer).tolist()
         assert tokenizer.decode(ids[:-1]) == (text or "")
     assert pack_tokens(docs.limit(0)).collect() == []
+
+
+def test_long_texts_are_encoded_whole():
+    tokenizer = encoding(rank_file())
+    rng = random.Random(6)
+    text = "".join(rng.choice(["extraordinary", " word", "\n", "é", "12345", "  "]) for _ in range(80_000))
+    assert len(text) > 300_000
+    assert encode(text, tokenizer).tolist() == tokenizer.encode_ordinary(text)
+    assert len(encode("a" * 1_000_000, tokenizer)) == 250_000
+
+
+def test_long_white_space_is_cut_where_words_end(monkeypatch):
+    tokenizer = encoding(rank_file())
+    assert len(encode(" " * 2_000_000 + "x", tokenizer)) == 2_000_000  # the pattern alone would exhaust the stack
+    monkeypatch.setattr(tokens, "_LONG_BLANKS", re.compile(r"[^\S\x1c-\x1f]{5,}"))
+    rng = random.Random(7)
+    for _ in range(3000):
+        text = "".join(rng.choices([" ", "   ", "\n", "\n\n\n", "\t", "\x1c", "\x85", "a", "1", "!", "'s"], k=12))
+        assert encode(text, tokenizer).tolist() == tokenizer.encode_ordinary(text), repr(text)
