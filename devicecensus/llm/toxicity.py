@@ -138,8 +138,8 @@ def _logistic_weights(votes: np.ndarray, targets: np.ndarray, penalty: float = 0
     return weights
 
 
-def _telling_words(sample: DataFrame) -> list[bytes]:
-    """Words and word beginnings that clearly go with toxic labels in the sample."""
+def _telling_words(sample: DataFrame, most: int) -> list[bytes]:
+    """Words and word beginnings that most clearly go with toxic labels in the sample."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, object]]:
         counts = Counter(), Counter()
@@ -157,13 +157,16 @@ def _telling_words(sample: DataFrame) -> list[bytes]:
     both = (F.col("toxic") + F.col("clean")) / (n[0] + n[1])
     top = counted.filter(toxic >= MIN_LIFT * clean).withColumn(
         "z", (toxic - clean) / F.sqrt(both * (1 - both) * (1 / n[0] + 1 / n[1]))).filter(F.col("z") >= MIN_Z)
-    return [bytes(r["word"]) for r in top.orderBy(F.desc("z"), "word").limit(MAX_LEARNED).collect()]
+    return [bytes(r["word"]) for r in top.orderBy(F.desc("z"), "word").limit(most).collect()]
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                 label_column: str = "toxic", max_labelled: int = MAX_LABELLED) -> ToxicityModel:
+                 label_column: str = "toxic", max_labelled: int = MAX_LABELLED,
+                 max_learned: int = MAX_LEARNED) -> ToxicityModel:
     """Fit the classifier on at most ``max_labelled`` rows of ``labels`` (a fixed pseudo-random choice).
 
+    Of the words that go with toxic labels, the ``max_learned`` clearest become voters.
+
     ``labels`` has the id and a 0/1 label; rows with a NULL in either are left
     out.  Without any labelled text the lexicon and phrases alone decide.
     """
@@ -172,7 +175,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
     # The sample's size is bounded, so it goes to the documents and no text is shuffled.
     texts = docs.select(F.col(id_column).alias("_doc"), F.col(text_column).alias("_text"))
     sample = texts.join(F.broadcast(chosen), F.col("_doc") == F.col("_id")).select("_text", "label")
-    voters = sorted({v.encode() for v in INSULTS + PHRASES} | set(_telling_words(sample)))
+    voters = sorted({v.encode() for v in INSULTS + PHRASES} | set(_telling_words(sample, max_learned)))
     place = {voter: i for i, voter in enumerate(voters)}
     words, phrases = frozenset(v for v in voters if b" " not in v), [v for v in voters if b" " in v]
 
