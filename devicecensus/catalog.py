@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from devicecensus.plans import analysis, clusters, estimates, events, jobs, lookups, merges, models, prepare, quality, reports
+from devicecensus.plans import (
+    analysis, audits, clusters, estimates, events, jobs, lookups, merges, models, prepare, quality, reports, sharing)
 from devicecensus.sources.store import read_table, write_table
 from devicecensus.session import checkpoint_root, table_path, work_dir, written
 from devicecensus.streaming import jobs as streaming
-from devicecensus.sources.tables import read_devices, read_raw, read_sources
+from devicecensus.sources.tables import read_audit_scans, read_devices, read_raw, read_sources
 
 
 def _fact(spark: SparkSession, tables_dir: str, reused: bool = False, dates: bool = True) -> DataFrame:
@@ -23,8 +24,12 @@ def _fact(spark: SparkSession, tables_dir: str, reused: bool = False, dates: boo
     return written(fact, "device_fact") if reused else fact
 
 
-def _inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return prepare.build_inventory(read_sources(spark, tables_dir))
+def _inventory(spark: SparkSession, tables_dir: str, dates: bool = True) -> DataFrame:
+    return prepare.build_inventory(read_sources(spark, tables_dir), dates=dates)
+
+
+def _enrollment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return prepare.prepare_enrollment(read_sources(spark, tables_dir).enrollment)
 
 
 # --- preparation ------------------------------------------------------------
@@ -129,13 +134,13 @@ def asset_type_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 def school_key_crosswalk(spark: SparkSession, tables_dir: str) -> DataFrame:
     src = read_sources(spark, tables_dir)
     return quality.school_key_crosswalk(
-        prepare.build_inventory(src), prepare.prepare_enrollment(src.enrollment),
+        prepare.build_inventory(src, dates=False), prepare.prepare_enrollment(src.enrollment),
         prepare.prepare_at_risk(src.budget), lookups.staff_school_keys(read_raw(spark, tables_dir, "staff")))
 
 
 def unmatched_inventory_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
     src = read_sources(spark, tables_dir)
-    return quality.unmatched_inventory_sites(prepare.build_inventory(src), prepare.prepare_enrollment(src.enrollment))
+    return quality.unmatched_inventory_sites(prepare.build_inventory(src, dates=False), prepare.prepare_enrollment(src.enrollment))
 
 
 def dimension_key_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -177,7 +182,7 @@ def at_risk_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def manufacturer_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.manufacturer_mix(_inventory(spark, tables_dir))
+    return quality.manufacturer_mix(_inventory(spark, tables_dir, dates=False))
 
 
 def device_age_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -199,15 +204,15 @@ def worst_covered_schools(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def at_risk_coverage_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analysis.at_risk_coverage_regression(reports.device_coverage(_fact(spark, tables_dir)))
+    return analysis.at_risk_coverage_regression(reports.device_coverage(_fact(spark, tables_dir, dates=False)))
 
 
 def at_risk_quartile_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analysis.at_risk_quartile_gap(reports.device_coverage(_fact(spark, tables_dir)))
+    return analysis.at_risk_quartile_gap(reports.device_coverage(_fact(spark, tables_dir, dates=False)))
 
 
 def classroom_device_share(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analysis.classroom_device_share(_fact(spark, tables_dir))
+    return analysis.classroom_device_share(_fact(spark, tables_dir, dates=False))
 
 
 def modernization_age_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -241,6 +246,84 @@ def lookup_worklist(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.lookup_worklist(devices)
 
 
+# --- audits, sharing and completeness ----------------------------------------
+
+def inventory_completeness_by_school(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of missing values in every inventory column, per school."""
+    return quality.completeness_by_school(read_devices(spark, tables_dir))
+
+
+def reconcile_inventory_audits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What became of every device between the first and the last audit.
+
+    The devices that went missing are also written as a table to follow up.
+    """
+    base = work_dir(spark, "audit_reconciliation")
+    write_table(audits.reconcile_audits(read_audit_scans(spark, tables_dir)), base, "outcomes")
+    outcomes = read_table(spark, base, "outcomes")
+    write_table(outcomes.filter("outcome = 'missing'"), base, "missing_devices")
+    return outcomes
+
+
+def inventory_versus_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of each school's listed devices the last audit found there, elsewhere or nowhere."""
+    return audits.inventory_versus_audit(_inventory(spark, tables_dir, dates=False), read_audit_scans(spark, tables_dir))
+
+
+def coverage_change_between_audits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Change in people per device from the first to the last audit."""
+    src = read_sources(spark, tables_dir)
+    return audits.coverage_change(
+        read_audit_scans(spark, tables_dir), prepare.prepare_enrollment(src.enrollment),
+        prepare.prepare_at_risk(src.budget), prepare.prepare_staff(src.staff))
+
+
+def _students_and_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sharing.students_and_devices(_inventory(spark, tables_dir, dates=False), _enrollment(spark, tables_dir))
+
+
+def device_reallocation_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each school's fair number of the existing devices, and what it has above it."""
+    return sharing.reallocation_balance(_students_and_devices(spark, tables_dir))
+
+
+def device_access_inequality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How unequally each class of devices is spread over the students."""
+    return sharing.access_inequality(_students_and_devices(spark, tables_dir))
+
+
+def device_spend_per_student(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What was paid for each school's devices per student, beside its at-risk share."""
+    return sharing.spend_per_student(
+        _inventory(spark, tables_dir, dates=False), _enrollment(spark, tables_dir),
+        prepare.prepare_at_risk(read_sources(spark, tables_dir).budget))
+
+
+def testing_readiness_by_school(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many students in tested grades share a computer, and how many sittings a test takes."""
+    return sharing.testing_readiness(_inventory(spark, tables_dir, dates=False), _enrollment(spark, tables_dir))
+
+
+def unmatched_staff_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each school's staff whose department name leads to no school."""
+    src = read_sources(spark, tables_dir)
+    schools = prepare.prepare_enrollment(src.enrollment, names=True)
+    return quality.unmatched_staff_share(src.staff, read_raw(spark, tables_dir, "staff_buildings"), schools)
+
+
+def model_age_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spread of ship years and number of schools for each device model."""
+    return analysis.model_age_profile(_inventory(spark, tables_dir), _enrollment(spark, tables_dir))
+
+
+def ship_date_contradictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Devices that were in use before their recorded ship date."""
+    src = read_sources(spark, tables_dir)
+    return quality.ship_date_contradictions(
+        prepare.backfill_ship_dates(src.devices, src.vendor_dates), read_raw(spark, tables_dir, "device_moves"),
+        read_raw(spark, tables_dir, "audit_scans"))
+
+
 # --- jobs that write tables -------------------------------------------------
 # Each run writes under a fresh folder below the session's checkpoint root.
 

@@ -30,3 +30,8 @@ def ratio(numerator: Column, denominator: Column) -> Column:
 def count_where(test: Column) -> Column:
     """Number of rows where the test is true."""
     return F.count_if(F.coalesce(test, F.lit(False)))
+
+
+def whole_quotient(numerator: Column, denominator: Column) -> Column:
+    """Integer quotient, rounded towards zero and exact at any size."""
+    return F.call_function("div", numerator, denominator)

@@ -105,8 +105,3 @@ def recode_values(c: Column | str, aliases: Mapping[str, str]) -> Column:
 def contains_any(c: Column | str, tokens: Iterable[str]) -> Column:
     """True when any literal token occurs; false (never NULL) on a NULL input."""
     return F.coalesce(_col(c).rlike(_alternation(tokens)), F.lit(False))
-
-
-def collapse_spaces(c: Column | str) -> Column:
-    """Runs of white space (no-break space included) become one space."""
-    return F.regexp_replace(_col(c), "[\\s\\u00a0]+", " ")

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
@@ -46,17 +45,14 @@ def first_per_key(df: DataFrame, key: str, order_by: str, values: Sequence[str])
     return best.select(key, F.col("_best._o").alias(order_by), *[F.col(f"_best.{v}").alias(v) for v in values])
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, persist: bool = False,
+def checked_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
                       max_bytes: int = MAX_BROADCAST_BYTES) -> tuple[DataFrame, bool]:
     """Mark ``df`` for broadcast only if it is within both broadcast bounds.
 
     The count and the size estimate are the proof; the scan stops after one
-    row more than the bound.  With ``persist`` the counted rows are kept so
-    the join does not compute them a second time.  Returns the frame to join
-    with and whether it was marked.
+    row more than the bound.  Returns the frame to join with and whether it was
+    marked.
     """
-    if persist:
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)
     head = df.limit(max_rows + 1)
     n, size = head.agg(F.count(F.lit(1)), F.sum(_estimated_row_bytes(df))).first()
     small = n <= max_rows and (size or 0) <= max_bytes
@@ -123,22 +119,18 @@ def join_lookup(df: DataFrame, source: str, lookup: DataFrame, broadcast: bool,
     return joined.drop("_src")
 
 
-def derive_per_distinct(
-    df: DataFrame,
-    source: str,
-    derive: Callable[[Column], dict[str, Column]],
-    max_rows: int = MAX_BROADCAST_ROWS,
-) -> DataFrame:
-    """Add columns computed from ``source`` once per distinct value.
+def aggregate_columns(df: DataFrame, keys: Sequence[str], measures: dict[str, Callable[[Column], Column]],
+                      columns: Sequence[str] | None = None, name_column: str = "column_name") -> DataFrame:
+    """The same aggregates of every column that is not a key: a row per group and column.
 
-    Site names repeat millions of times but there are few of them, so a long
-    regex chain is evaluated on the distinct names and joined back by a
-    broadcast hash join, which keeps the large side unshuffled.  If the
-    distinct values are too many to broadcast, the expressions are evaluated
-    inline on every row instead, which also needs no shuffle.
+    ``measures`` names the results and builds each one from a column.  One
+    aggregation computes them all, so the table is read and shuffled once
+    however many columns it has; the groups' few wide rows are turned into rows
+    afterwards.  ``columns`` restricts which columns are measured.
     """
-    lookup = distinct_lookup(df, source, derive).persist(StorageLevel.MEMORY_AND_DISK)
-    small = broadcast_fits({"lookup": lookup}, max_rows)["lookup"]
-    if not small:
-        lookup.unpersist()
-    return join_lookup(df, source, lookup, small, derive)
+    columns = [c for c in df.columns if c not in keys] if columns is None else columns
+    wide = df.groupBy(*keys).agg(*[
+        F.struct(F.lit(c).alias(name_column), *[measure(F.col(c)).alias(name) for name, measure in measures.items()])
+        .alias(f"_column{i}") for i, c in enumerate(columns)])
+    rows = F.explode(F.array(*[f"_column{i}" for i in range(len(columns))])).alias("_measured")
+    return wide.select(*keys, rows).select(*keys, "_measured.*")

@@ -120,10 +120,11 @@ def prepare_inventory(backfilled: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
 
 
 def prepare_enrollment(enrollment: DataFrame, agency: str = rules.DEFAULT_AGENCY,
-                       above: int = rules.MIN_ENROLLMENT_EXCLUSIVE) -> DataFrame:
+                       above: int = rules.MIN_ENROLLMENT_EXCLUSIVE, names: bool = False) -> DataFrame:
     """The agency's schools with more than ``above`` students, keyed.
 
-    Grade-band sums are NULL when any grade in the band is NULL.
+    Grade-band sums are NULL when any grade in the band is NULL.  With ``names``
+    the school's code and name come first.
     """
     kept = enrollment.filter((F.col("lea_name") == F.lit(agency)) & (F.col("enrolled") > F.lit(above)))
 
@@ -134,6 +135,7 @@ def prepare_enrollment(enrollment: DataFrame, agency: str = rules.DEFAULT_AGENCY
         return total
 
     return kept.select(
+        *(["school_code", "school_name"] if names else []),
         keys.enrollment_key(F.col("school_name")).alias("school_key"),
         "enrolled",
         band(3).alias("enrolled_3_12"),
@@ -220,10 +222,17 @@ def build_fact(src: Sources, agency: str = rules.DEFAULT_AGENCY, max_rows: int =
     return asset_fact(devices, enrollment, at_risk, staff, max_rows=max_rows, fits=fits)
 
 
-def build_inventory(src: Sources, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Backfilled, classified and keyed devices, before any school join."""
-    vendor = first_vendor_dates(src.vendor_dates)
+def build_inventory(src: Sources, max_rows: int = MAX_BROADCAST_ROWS, dates: bool = True) -> DataFrame:
+    """Backfilled, classified and keyed devices, before any school join.
+
+    Without ``dates`` the vendor lookup is not read and ship dates are NULL.
+    """
     sites = site_lookup(src.devices)
+    if not dates:
+        small = broadcast_fits({"sites": sites}, max_rows)["sites"]
+        return prepare_inventory(src.devices.withColumn("ship_date", F.lit(None).cast("date")), max_rows, sites=sites,
+                                 small=small)
+    vendor = first_vendor_dates(src.vendor_dates)
     fits = broadcast_fits({"vendor": vendor, "sites": sites}, max_rows)
     backfilled = backfill_ship_dates(src.devices, src.vendor_dates, max_rows, lookup=vendor, small=fits["vendor"])
     return prepare_inventory(backfilled, max_rows, sites=sites, small=fits["sites"])

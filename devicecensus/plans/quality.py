@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from devicecensus.functions import school_keys as keys
-from devicecensus.functions.conditions import count_where
+from devicecensus.functions.conditions import count_where, ratio
 from devicecensus.functions.dates import parse_mdy
-from devicecensus.functions.text import trim_chars
-from devicecensus.operators.relational import checked_broadcast
+from devicecensus.functions.text import clean_text, trim_chars
+from devicecensus.operators.relational import aggregate_columns, checked_broadcast
 from devicecensus.sources import schemas
 
 
@@ -108,15 +108,6 @@ def duplicate_serials(devices_raw: DataFrame) -> DataFrame:
                       (F.col("lines") - F.col("_distinct_lines")).cast("bigint").alias("exact_repeats"))
 
 
-def dedup_inventory_lines(devices_raw: DataFrame) -> DataFrame:
-    """One row per distinct whole line, NULL equal to NULL, nothing normalized.
-
-    ``dropDuplicates`` is a grouped aggregate, so repeats collapse map-side
-    before the shuffle even when one line repeats very often.
-    """
-    return devices_raw.dropDuplicates()
-
-
 def vendor_lookup_conflicts(vendor_dates: DataFrame) -> DataFrame:
     """Tags the lookup returned with two or more different ship dates."""
     grouped = vendor_dates.groupBy("service_tag").agg(
@@ -183,3 +174,62 @@ def device_age_histogram(inventory: DataFrame) -> DataFrame:
     """Devices per group and ship year, undated ones under a NULL year."""
     return inventory.groupBy("asset_group", F.year("ship_date").alias("ship_year")).agg(
         F.count(F.lit(1)).alias("devices"))
+
+
+def completeness_by_school(devices: DataFrame) -> DataFrame:
+    """Missing and blank values of every inventory column, per school.
+
+    ``devices`` are cleaned lines (see ``read_devices``).  The site name becomes
+    the school name, and every other column is measured in the same aggregation.
+    """
+    lines = devices.withColumn("school_name", keys.inventory_display_name(F.col("location_name"))).drop("location_name")
+    counts = aggregate_columns(lines, ["school_name"], {
+        "lines": lambda c: F.count(F.lit(1)),
+        "missing": lambda c: count_where(c.isNull()),
+        "blank": lambda c: count_where(c.cast("string") == F.lit("")),
+    })
+    return counts.withColumn("missing_share", F.col("missing") / F.col("lines"))
+
+
+def unmatched_staff_share(staff: DataFrame, buildings: DataFrame, schools: DataFrame) -> DataFrame:
+    """Staff of each school whose department name leads to no school, or to another one.
+
+    ``buildings`` tells where each record really works, which checks the rule
+    chain for department names.  ``schools`` is the prepared enrollment with names.
+    """
+    known = schools.select(F.col("school_key").alias("_known")).distinct()
+    placed = staff.join(buildings, "record_id").select(
+        F.col("building_code").alias("_code"), keys.staff_key(F.col("department_name")).alias("_staff_key"))
+    # A few rows for each building: the records behind every key that its staff get.
+    counted = placed.groupBy("_code", "_staff_key").agg(F.count(F.lit(1)).alias("_n"))
+    counted = counted.join(known, F.col("_staff_key").eqNullSafe(F.col("_known")), "left").withColumn(
+        "_lost", F.col("_known").isNull())
+    rows = schools.select("school_code", "school_name", "school_key").distinct().join(
+        counted, F.col("school_code") == F.col("_code"), "left")
+    n = F.coalesce("_n", F.lit(0))
+    other = ~F.col("_lost") & ~F.col("_staff_key").eqNullSafe(F.col("school_key"))
+    return rows.groupBy("school_code", "school_name").agg(
+        F.sum(n).alias("staff_records"), F.sum(F.when(F.col("_lost"), n).otherwise(0)).alias("unmatched"),
+        F.sum(F.when(other, n).otherwise(0)).alias("elsewhere"),
+    ).withColumn("unmatched_share", ratio(F.col("unmatched"), F.col("staff_records")))
+
+
+def ship_date_contradictions(backfilled: DataFrame, moves: DataFrame, scans: DataFrame) -> DataFrame:
+    """Devices that were seen before the day on which they are said to have been shipped.
+
+    A serial's first sighting is the earliest of its audits, feed events and
+    inventory counts, reduced inside each task before rows meet by serial.
+    """
+    def sightings(df: DataFrame, day: Column) -> DataFrame:
+        return df.select(F.upper(clean_text("serial")).alias("serial"), day.alias("day"))
+
+    seen = (sightings(scans, F.col("audit_date")).unionByName(sightings(moves, F.to_date("event_time")))
+            .unionByName(sightings(backfilled, F.to_date("last_audit"))))
+    first_seen = seen.filter(F.col("serial") != F.lit("")).groupBy("serial").agg(F.min("day").alias("first_seen"))
+    source = F.when(F.col("shipping_date") == F.lit(""), "vendor").otherwise("inventory")
+    shipped = backfilled.withColumns({"serial": F.upper("serial"), "date_source": source}).filter(
+        F.col("ship_date").isNotNull() & (F.col("serial") != F.lit(""))).groupBy(
+        "serial", "ship_date", "date_source").agg(F.count(F.lit(1)).alias("lines"))
+    early = shipped.join(first_seen, "serial").filter(F.col("ship_date") > F.col("first_seen"))
+    return early.select("serial", "ship_date", "date_source", "first_seen",
+                        F.date_diff("ship_date", "first_seen").alias("days_early"), "lines")

@@ -722,13 +722,18 @@ UNION ALL SELECT 'lookup_worklist', (SELECT count(*) FROM dev d LEFT JOIN loc l
 # --- the device event feed and upserts -----------------------------------
 
 
-def _inventory_key_sql(location: str) -> str:
-    """The inventory rule chain applied to a SQL expression."""
+def inventory_name_sql(location: str) -> str:
+    """The display school name of a SQL expression with a site name."""
     lowered = f"lower(trim({location}, ' ' || chr(9)))"
     name = (f"replace(replace(replace(replace({lowered}, ' es', ' elementary school'), ' ms', ' middle school'),"
             f" ' hs', ' high school'), ' ec', ' education campus')")
-    name = (f"(CASE WHEN {name} IN ('bilingual school-oyster campus', 'bilingual school- adams campus') "
+    return (f"(CASE WHEN {name} IN ('bilingual school-oyster campus', 'bilingual school- adams campus') "
             f"THEN 'oyster-adams bilingual school' ELSE {name} END)")
+
+
+def inventory_key_sql(location: str) -> str:
+    """The inventory rule chain applied to a SQL expression."""
+    name = inventory_name_sql(location)
     key = (f"replace(regexp_replace({name}, ' middle school| high school| elementary school| education campus', '', 'g'),"
            f" ' @ francis-stevens', ' francis-stevens')")
     key = f"regexp_replace({key}, '(?s)[,@(].*| alternative|h\\.|d\\. ', '', 'g')"
@@ -750,7 +755,7 @@ FROM ev GROUP BY 1, 2
 """
 
 SITE_TRANSFER_MATRIX = "WITH " + _UNIQUE_EVENTS + f"""
-SELECT {_inventory_key_sql('from_location')} AS from_key, {_inventory_key_sql('to_location')} AS to_key,
+SELECT {inventory_key_sql('from_location')} AS from_key, {inventory_key_sql('to_location')} AS to_key,
        count(*) AS transfers, count(DISTINCT serial) AS devices
 FROM ev WHERE upper(event_type) = 'TRANSFER' AND from_location IS NOT NULL
 GROUP BY 1, 2

@@ -1,8 +1,9 @@
-"""Declared schemas of the six inputs, so no read relies on inference."""
+"""Declared schemas of the inputs, so no read relies on inference."""
 
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    DateType,
     DoubleType,
     IntegerType,
     LongType,
@@ -55,6 +56,12 @@ STAFF = _schema(
     ("grade", S), ("fte", D), ("hire_date", S), ("fiscal_year", I),
 )
 
+AUDIT_SCANS = _schema(
+    ("scan_id", L), ("audit_date", DateType()), ("serial", S), ("location_name", S), ("asset_type", S),
+)
+
+STAFF_BUILDINGS = _schema(("record_id", L), ("building_code", S))
+
 SCHEMAS = {
     "devices": DEVICES,
     "vendor_dates": VENDOR_DATES,
@@ -62,4 +69,6 @@ SCHEMAS = {
     "enrollment": ENROLLMENT,
     "budget": BUDGET,
     "staff": STAFF,
+    "audit_scans": AUDIT_SCANS,
+    "staff_buildings": STAFF_BUILDINGS,
 }

@@ -69,6 +69,11 @@ def read_staff(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_text_columns(read_raw(spark, tables_dir, "staff"), keep_raw=("department_name",))
 
 
+def read_audit_scans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scans of all audits, text cleaned like the inventory's."""
+    return clean_text_columns(read_raw(spark, tables_dir, "audit_scans"))
+
+
 @dataclass(frozen=True)
 class Sources:
     """The five inputs of the equity reports, cleaned and typed."""

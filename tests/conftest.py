@@ -7,7 +7,7 @@ import pytest
 
 from devicecensus.session import local_session
 
-TABLES = ["devices", "vendor_dates", "device_moves", "enrollment", "budget", "staff"]
+TABLES = ["devices", "vendor_dates", "device_moves", "enrollment", "budget", "staff", "audit_scans", "staff_buildings"]
 
 
 def data_dir(scale: str) -> str:
