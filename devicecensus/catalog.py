@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from devicecensus.plans import (
     analysis, audits, clusters, estimates, events, jobs, lookups, merges, models, prepare, quality, reports, sharing)
-from devicecensus.sources.store import read_table, write_table
+from devicecensus.sources.store import read_parts, read_table, write_parts, write_table
 from devicecensus.session import checkpoint_root, table_path, work_dir, written
 from devicecensus.streaming import jobs as streaming
 from devicecensus.sources.tables import read_audit_scans, read_devices, read_raw, read_sources
@@ -369,17 +369,6 @@ def _moves(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_raw(spark, tables_dir, "device_moves")
 
 
-def _quarters(df: DataFrame, column: str) -> list[DataFrame]:
-    """The rows split into calendar-quarter batches of ``column``, in order.
-
-    Batch boundaries come from the data; there are as many batches as
-    quarters the column spans, which is bounded by time, not by rows.
-    """
-    quarter = F.trunc(column, "quarter")
-    starts = [r[0] for r in df.select(quarter.alias("q")).distinct().orderBy("q").collect()]
-    return [df.filter(quarter.eqNullSafe(F.lit(q))) for q in starts]
-
-
 def late_event_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return events.late_event_report(_moves(spark, tables_dir))
 
@@ -394,26 +383,26 @@ def site_counts_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def merge_device_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current-location table, upserted quarter by quarter of delivery."""
-    base = work_dir(spark, "device_locations")
-    return merges.fold_batches(spark, base, "device_locations", _quarters(_moves(spark, tables_dir), "received_at"),
-                               events.merge_current_locations)
+    base, serial = work_dir(spark, "device_locations"), events.device_serial(F.col("serial"))
+    for batch in merges.time_batches(_moves(spark, tables_dir).filter("serial IS NOT NULL"), "received_at", 3):
+        merges.merge_batch(spark, base, "device_locations", events.LOCATION_SCHEMA, batch, serial, "serial",
+                           events.merge_current_locations)
+    return read_parts(spark, base, "device_locations", events.LOCATION_SCHEMA)
 
 
 def device_location_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The site history, folded in quarter by quarter of delivery."""
-    base = work_dir(spark, "location_history")
-    moves = _moves(spark, tables_dir)
-    history = None
-    for batch in _quarters(moves, "received_at"):
-        arrived = batch.select(F.max("received_at")).first()[0]
-        so_far = moves.filter(F.col("received_at") <= F.lit(arrived))
-        if history is None:
-            merged = events.location_history(events.device_events(so_far))
-        else:
-            merged = events.merge_location_history(history, so_far, batch)
-        write_table(merged, base, "location_history")
-        history = read_table(spark, base, "location_history")
-    return history
+    """The site history, kept up to date quarter by quarter of delivery.
+
+    A late event can split or join intervals anywhere, so the events are kept
+    beside the histories, and both are rewritten only where a batch has devices.
+    """
+    base, serial = work_dir(spark, "location_history"), events.device_serial(F.col("serial"))
+    for batch in merges.time_batches(_moves(spark, tables_dir).filter("serial IS NOT NULL"), "received_at", 3):
+        touched = merges.merge_batch(spark, base, "site_events", events.SITE_EVENT_SCHEMA, batch, serial, "serial",
+                                     events.merge_site_events)
+        history = events.location_history(read_parts(spark, base, "site_events", events.SITE_EVENT_SCHEMA, touched))
+        write_parts(history.withColumn("part", merges.part_of(F.col("serial"))), base, "location_history")
+    return read_parts(spark, base, "location_history", events.HISTORY_SCHEMA)
 
 
 def coverage_excluding_retired(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -423,12 +412,11 @@ def coverage_excluding_retired(spark: SparkSession, tables_dir: str) -> DataFram
 
 def merge_vendor_lookups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The lookup table, merged month by month of lookup runs."""
-    lookups = read_raw(spark, tables_dir, "vendor_dates")
-    month = F.trunc("looked_up_at", "month")
-    starts = [r[0] for r in lookups.select(month.alias("m")).distinct().orderBy("m").collect()]
-    batches = [lookups.filter(month.eqNullSafe(F.lit(m))) for m in starts]
     base = work_dir(spark, "vendor_lookups")
-    return merges.fold_batches(spark, base, "vendor_lookups", batches, merges.merge_vendor_lookups)
+    for batch in merges.time_batches(read_raw(spark, tables_dir, "vendor_dates"), "looked_up_at", 1):
+        merges.merge_batch(spark, base, "vendor_lookups", merges.VENDOR_SCHEMA, batch, F.col("service_tag"),
+                           "service_tag", merges.merge_vendor_lookups)
+    return read_parts(spark, base, "vendor_lookups", merges.VENDOR_SCHEMA)
 
 
 def merge_inventory_export(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -436,8 +424,9 @@ def merge_inventory_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = work_dir(spark, "current_devices")
     with_serial, without = merges.split_export(read_devices(spark, tables_dir))
     write_table(without, base, "devices_without_serial")
-    return merges.fold_batches(spark, base, "current_devices", [with_serial],
-                               merges.merge_inventory_export)
+    merges.merge_batch(spark, base, "current_devices", merges.EXPORT_SCHEMA, with_serial, F.col("serial"), "serial",
+                       merges.merge_inventory_export)
+    return read_parts(spark, base, "current_devices", merges.EXPORT_SCHEMA)
 
 
 # --- streaming ------------------------------------------------------------

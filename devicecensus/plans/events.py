@@ -9,13 +9,11 @@ partial aggregation happens before the shuffle.
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from devicecensus.functions import school_keys as keys
-from devicecensus.functions.conditions import count_where, ratio
+from devicecensus.functions.conditions import count_where, ratio, whole_quotient
 from devicecensus.functions.text import trim_chars
 from devicecensus.operators.relational import MAX_BROADCAST_ROWS, broadcast_fits
 from devicecensus.operators.sequences import neighbour_within_key
@@ -35,12 +33,12 @@ def unique_events(moves: DataFrame) -> DataFrame:
 def late_event_report(moves: DataFrame) -> DataFrame:
     """Delivery delay per source system and month of the event."""
     events = unique_events(moves)
-    delay = F.unix_seconds("received_at") - F.unix_seconds("event_time")
+    delay = F.unix_micros("received_at") - F.unix_micros("event_time")
     return events.groupBy("source_system", F.trunc("event_time", "month").cast("date").alias("month")).agg(
         F.count(F.lit(1)).alias("events"),
-        count_where(delay > F.lit(86_400)).alias("late_1d"),
-        count_where(delay > F.lit(604_800)).alias("late_7d"),
-        F.max(delay).alias("max_delay_s"),
+        count_where(delay > F.lit(86_400_000_000)).alias("late_1d"),
+        count_where(delay > F.lit(604_800_000_000)).alias("late_7d"),
+        whole_quotient(F.max(delay), F.lit(1_000_000)).alias("max_delay_s"),
     )
 
 
@@ -86,17 +84,17 @@ def device_events(moves: DataFrame) -> DataFrame:
     return events.withColumn("serial", device_serial(F.col("serial")))
 
 
-DEFAULT_AS_OF = datetime(2018, 1, 1)
+DEFAULT_AS_OF = "2018-01-01 00:00:00"
 
 
-def site_counts_as_of(devices: DataFrame, moves: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Lines per site at moment ``as_of``, moving lines by the events known then.
+def site_counts_as_of(devices: DataFrame, moves: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Lines per site at moment ``as_of`` (in the session's time zone), moving lines by the events known then.
 
     Only lines with a serial take part in the join with the per-device
     latest event; lines without one keep their own site and skip the
     shuffle, so a flood of blank serials cannot skew it.
     """
-    known = device_events(moves).filter(F.col("event_time") <= F.lit(as_of))
+    known = device_events(moves).filter(F.col("event_time") <= F.lit(as_of).cast("timestamp"))
     latest = _latest(known, ["to_location"]).select(
         F.col("serial").alias("_serial"), trim_chars(F.col("to_location")).alias("_moved_to"))
     serial = device_serial(F.col("serial"))
@@ -111,7 +109,8 @@ def site_counts_as_of(devices: DataFrame, moves: DataFrame, as_of: datetime = DE
         F.count(F.lit(1)).alias("lines"), count_where(moved).alias("moved"))
 
 
-LOCATION_COLUMNS = ["serial", "location", "room", "event_type", "event_time", "event_id", "retired"]
+LOCATION_SCHEMA = ("serial string, location string, room string, event_type string, event_time timestamp, "
+                   "event_id bigint, retired boolean")
 
 
 def current_locations(events: DataFrame) -> DataFrame:
@@ -139,6 +138,17 @@ def merge_current_locations(current: DataFrame | None, batch: DataFrame) -> Data
     return current_locations(incoming)
 
 
+SITE_EVENT_SCHEMA = "serial string, to_location string, event_time timestamp, event_id bigint"
+HISTORY_SCHEMA = ("serial string, location string, valid_from timestamp, valid_to timestamp, event_id bigint, "
+                  "is_current boolean")
+
+
+def merge_site_events(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Add a batch of raw feed rows to the events that the histories are made of, each event once."""
+    incoming = device_events(batch).select("serial", "to_location", "event_time", "event_id")
+    return unique_events(stored.unionByName(incoming))
+
+
 def location_history(events: DataFrame) -> DataFrame:
     """Validity intervals of each device's site from its unique events.
 
@@ -168,19 +178,6 @@ def _close_intervals(changes: DataFrame) -> DataFrame:
         "event_id", (~F.col("_has__next")).alias("is_current"))
 
 
-def merge_location_history(history: DataFrame, all_events: DataFrame, batch: DataFrame) -> DataFrame:
-    """Fold a batch of feed rows into the history table.
-
-    Only devices touched by the batch are rebuilt, from their full event
-    list (a late event can split or join intervals anywhere); every other
-    device's rows are kept as they are.
-    """
-    touched = device_events(batch).select("serial").distinct()
-    kept = history.join(touched, "serial", "left_anti")
-    rebuilt = location_history(device_events(all_events).join(touched, "serial", "left_semi"))
-    return kept.unionByName(rebuilt)
-
-
 def coverage_excluding_retired(fact: DataFrame, locations: DataFrame, min_devices: int = 2,
                                classes: tuple[str, ...] = ("laptop", "desktop"),
                                max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:

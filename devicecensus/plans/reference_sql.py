@@ -748,9 +748,9 @@ dev_ev AS (SELECT upper(trim(serial, ' ' || chr(9))) AS s, * FROM ev WHERE seria
 
 LATE_EVENT_REPORT = "WITH " + _UNIQUE_EVENTS + """
 SELECT source_system, CAST(date_trunc('month', event_time) AS DATE) AS month, count(*) AS events,
-       count(*) FILTER (WHERE epoch_us(received_at) // 1000000 - epoch_us(event_time) // 1000000 > 86400) AS late_1d,
-       count(*) FILTER (WHERE epoch_us(received_at) // 1000000 - epoch_us(event_time) // 1000000 > 604800) AS late_7d,
-       max(epoch_us(received_at) // 1000000 - epoch_us(event_time) // 1000000) AS max_delay_s
+       count(*) FILTER (WHERE received_at - event_time > INTERVAL 86400 SECONDS) AS late_1d,
+       count(*) FILTER (WHERE received_at - event_time > INTERVAL 604800 SECONDS) AS late_7d,
+       max(epoch_us(received_at) - epoch_us(event_time)) // 1000000 AS max_delay_s
 FROM ev GROUP BY 1, 2
 """
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Collection
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +43,22 @@ def write_table(df: DataFrame, base: str, name: str, fmt: str = "parquet", part:
     return run_path
 
 
+def write_parts(df: DataFrame, base: str, name: str, column: str = "part") -> list[int]:
+    """Write rows into the parts that ``column`` numbers, and commit these; other parts stay as they are.
+
+    One job writes all parts, each to a folder of its own.  Returns their numbers.
+    """
+    run_id = uuid.uuid4().hex
+    run_path = f"{base.rstrip('/')}/{name}/run-{run_id}"
+    df.hint("rebalance", column).write.partitionBy(column).parquet(run_path)
+    spark = df.sparkSession
+    parts = sorted(r[0] for r in spark.read.schema(f"{column} long").parquet(run_path).distinct().collect())
+    now = int(time.time() * 1000)
+    records = [(f"{run_path}/{column}={part}", now, run_id, part) for part in parts]
+    spark.createDataFrame(records, COMMIT_SCHEMA).coalesce(1).write.parquet(f"{base.rstrip('/')}/{name}/_commits/{run_id}")
+    return parts
+
+
 def _commits(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Commit records of a table; empty when nothing was committed yet."""
     try:
@@ -60,9 +77,10 @@ def current_parts(spark: SparkSession, base: str, name: str) -> list[tuple[int,
     return [(r["part"], r["run_path"]) for r in newest.collect()]
 
 
-def read_parts(spark: SparkSession, base: str, name: str, schema: StructType) -> DataFrame:
-    """All parts of a partitioned table, each at its newest committed run."""
-    paths = [p for _, p in current_parts(spark, base, name)]
+def read_parts(spark: SparkSession, base: str, name: str, schema: StructType | str,
+               parts: Collection[int] | None = None) -> DataFrame:
+    """All parts of a partitioned table, or the given ones, each at its newest committed run."""
+    paths = [path for part, path in current_parts(spark, base, name) if parts is None or part in parts]
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)

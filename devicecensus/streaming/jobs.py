@@ -16,10 +16,11 @@ the data it guards.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from devicecensus.functions import school_keys as keys
 from devicecensus.functions.conditions import count_where
@@ -27,7 +28,7 @@ from devicecensus.functions.text import trim_chars
 from devicecensus.operators.relational import MAX_BROADCAST_ROWS, broadcast_fits
 from devicecensus.plans.quality import line_fingerprint
 from devicecensus.sources import schemas
-from devicecensus.sources.store import read_parts, read_table, write_table
+from devicecensus.sources.store import current_parts, read_parts, read_table, write_table
 from devicecensus.sources.tables import clean_text_columns
 
 
@@ -116,30 +117,53 @@ def prior_max_by_order(df: DataFrame, order_col: str, value_col: str, max_rows:
     return df.join(prior, df[order_col] == prior["_o"], "left").drop("_o")
 
 
-DAILY_COLUMNS = ["to_location", "day", "arrivals", "events"]
+DAILY_SCHEMA = "to_location string, day date, arrivals bigint, events bigint"
+
+
+class FeedProgress(NamedTuple):
+    """How far the feed had come after a batch, in microseconds.
+
+    ``max_before`` is the largest event time of the rows received before
+    ``last_received``: all that a row received in that same instant may know.
+    """
+
+    last_received: int | None = None
+    max_before: int | None = None
+    max_event: int | None = None
+
+
+PROGRESS_SCHEMA = "last_received bigint, max_before bigint, max_event bigint"
+
 
+def _time(micros: int | None) -> Column:
+    return F.timestamp_micros(F.lit(micros).cast("bigint"))
 
-def daily_moves_partial(batch: DataFrame, earlier_max, lateness: str = "7 days") -> tuple[DataFrame, DataFrame]:
-    """Kept events of one micro-batch, counted per site and day.
+
+def _latest(*micros: int | None) -> int | None:
+    return max((m for m in micros if m is not None), default=None)
+
+
+def daily_moves_partial(batch: DataFrame, before: FeedProgress, lateness: str = "7 days") -> tuple[DataFrame, FeedProgress]:
+    """Kept events of one micro-batch, counted per site and day, and the feed's progress after it.
 
     A row's watermark is the largest event_time received strictly before it
-    (in earlier batches, ``earlier_max``, or earlier in this batch) minus
+    (in earlier batches, summed up by ``before``, or earlier in this one) minus
     ``lateness``; a row older than its watermark is dropped as too late.
-    Returns the partial counts and the batch's largest event_time.
     """
     ordered = prior_max_by_order(batch, "received_at", "event_time")
-    seen = F.greatest(F.col("_prior_max"), F.lit(earlier_max).cast("timestamp"))
-    watermark = seen - F.expr(f"INTERVAL {lateness}")
+    earlier = F.when(F.col("received_at") > _time(before.last_received), _time(before.max_event)).otherwise(
+        _time(before.max_before))
+    watermark = F.greatest(F.col("_prior_max"), earlier) - F.expr(f"INTERVAL {lateness}")
     kept = ordered.filter(watermark.isNull() | (F.col("event_time") >= watermark))
     arrival = F.upper(F.col("event_type")).isin("TRANSFER", "ASSIGN")
     partial = kept.groupBy(trim_chars(F.col("to_location")).alias("to_location"),
                            F.to_date("event_time").alias("day")).agg(
         count_where(arrival).alias("arrivals"), F.count(F.lit(1)).alias("events"))
-    return partial, batch.agg(F.max("event_time").alias("max_event_time"))
-
-
-PARTIAL_SCHEMA = "to_location string, day date, arrivals bigint, events bigint"
-MAXIMA_SCHEMA = "batch_id bigint, max_event_time timestamp"
+    last, prior, largest = ordered.agg(*[F.unix_micros(c) for c in (
+        F.max("received_at"), F.max_by("_prior_max", "received_at"), F.max("event_time"))]).first()
+    known = before.max_before if last == before.last_received else before.max_event
+    return partial, before if last is None else FeedProgress(
+        _latest(last, before.last_received), _latest(known, prior), _latest(before.max_event, largest))
 
 
 def stream_daily_moves_by_site(spark: SparkSession, source: str, out_base: str, checkpoint: str,
@@ -147,41 +171,51 @@ def stream_daily_moves_by_site(spark: SparkSession, source: str, out_base: str,
     """Daily arrivals per site from the feed, accepting events up to ``lateness`` late.
 
     Redelivered events are dropped by a stateful de-duplication on event_id.
-    Each micro-batch commits its partial counts and its largest event_time
-    as the part of two tables named by its batch id; a replayed batch
-    replaces its own parts, so restarts never double count.  The result sums
-    the partials; ``emitted_days`` keeps the days the watermark has passed.
+    Only days that can still change are carried from batch to batch, in the table
+    ``open_days``.  Once the watermark has passed a day's end, its counts are final
+    and are written to ``closed_days``, once.  What a micro-batch writes is named by
+    its batch id, so a replayed batch replaces its own output and restarts never
+    double count.  The result has all days, closed or open.
     """
     reader = spark.readStream.schema(schemas.DEVICE_MOVES)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     events = reader.parquet(source).dropDuplicates(["event_id"])
+    after: dict[int, tuple[FeedProgress, list[str]]] = {}  # the last batch's progress and its open days
+
+    def state_before(batch_id: int) -> tuple[FeedProgress, list[str]]:
+        if batch_id - 1 in after:
+            return after[batch_id - 1]
+        done = [part for part, _ in current_parts(spark, out_base, "progress") if part < batch_id]
+        if not done:
+            return FeedProgress(), []
+        row = read_parts(spark, out_base, "progress", PROGRESS_SCHEMA, done[-1:]).first()
+        return FeedProgress(*row), [path for part, path in current_parts(spark, out_base, "open_days") if part == done[-1]]
 
     def process(batch: DataFrame, batch_id: int) -> None:
         # The batch feeds several jobs (order statistics, size check, counts,
         # maximum); keeping it on the executors runs the de-duplication and
         # the source read once per batch instead of once per job.
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        maxima = read_parts(spark, out_base, "batch_maxima", StructType.fromDDL(MAXIMA_SCHEMA))
-        earlier = maxima.filter(F.col("batch_id") < batch_id).agg(F.max("max_event_time")).first()[0]
-        partial, batch_max = daily_moves_partial(batch, earlier, lateness)
-        write_table(partial, out_base, "daily_partials", part=batch_id)
-        write_table(batch_max.select(F.lit(batch_id).cast("bigint").alias("batch_id"), "max_event_time"),
-                    out_base, "batch_maxima", part=batch_id)
+        before, open_paths = state_before(batch_id)
+        counts, progress = daily_moves_partial(batch, before, lateness)
+        if open_paths:
+            counts = counts.unionByName(spark.read.schema(DAILY_SCHEMA).parquet(*open_paths))
+        counts = counts.groupBy("to_location", "day").agg(F.sum("arrivals").alias("arrivals"), F.sum("events").alias("events"))
+        ended = F.date_add("day", 1).cast("timestamp") <= _time(progress.max_event) - F.expr(f"INTERVAL {lateness}")
+        ended = F.coalesce(ended, F.lit(False))
+        write_table(counts.filter(ended), out_base, "closed_days", part=batch_id)
+        path = write_table(counts.filter(~ended), out_base, "open_days", part=batch_id)
+        write_table(spark.createDataFrame([progress], PROGRESS_SCHEMA), out_base, "progress", part=batch_id)
+        after.clear()
+        after[batch_id] = progress, [path]
         batch.unpersist()
 
     _run(events.writeStream.foreachBatch(process), checkpoint, max_files)
-    return daily_moves_total(spark, out_base)
-
-
-def daily_moves_total(spark: SparkSession, out_base: str) -> DataFrame:
-    """Sum of the committed partial counts of every processed batch."""
-    parts = read_parts(spark, out_base, "daily_partials", StructType.fromDDL(PARTIAL_SCHEMA))
-    return parts.groupBy("to_location", "day").agg(
-        F.sum("arrivals").cast("bigint").alias("arrivals"), F.sum("events").cast("bigint").alias("events"))
+    last = [part for part, _ in current_parts(spark, out_base, "progress")][-1:]
+    return closed_days(spark, out_base).unionByName(read_parts(spark, out_base, "open_days", DAILY_SCHEMA, last))
 
 
-def emitted_days(totals: DataFrame, max_event_time, lateness: str = "7 days") -> DataFrame:
-    """The days whose end the watermark has passed: their counts are final."""
-    watermark = F.lit(max_event_time).cast("timestamp") - F.expr(f"INTERVAL {lateness}")
-    return totals.filter(F.date_add("day", 1).cast("timestamp") <= watermark)
+def closed_days(spark: SparkSession, out_base: str) -> DataFrame:
+    """The final counts of all days that the watermark has passed."""
+    return read_parts(spark, out_base, "closed_days", DAILY_SCHEMA)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from devicecensus import catalog
 from devicecensus.plans import events, merges
 from devicecensus.plans import reference_sql as ref
+from devicecensus.sources.store import current_parts, read_parts
 from devicecensus.sources.tables import read_devices, read_raw
 
 from .conftest import assert_same_rows, duck_over
@@ -57,3 +58,42 @@ def test_history_merge_equals_single_pass(spark, sf001):
     merged = catalog.device_location_history(spark, sf001)
     single = events.location_history(events.device_events(moves))
     assert _same(merged, single)
+
+
+def test_a_batch_rewrites_only_its_parts(spark, sf0001, tmp_path):
+    moves = read_raw(spark, sf0001, "device_moves").filter("serial IS NOT NULL")
+    serial, base = events.device_serial(F.col("serial")), str(tmp_path)
+
+    def merge(batch):
+        return merges.merge_batch(spark, base, "t", events.LOCATION_SCHEMA, batch, serial, "serial",
+                                  events.merge_current_locations, parts=16)
+
+    assert merge(moves) == list(range(16))
+    before = dict(current_parts(spark, base, "t"))
+    one = moves.orderBy(F.desc("event_time")).limit(1).withColumn("to_location", F.lit("ELM MS"))
+    one = one.selectExpr("* EXCEPT (event_id)", "event_id + 1000000000 AS event_id").select(moves.columns)
+    changed = merge(one)
+    after = dict(current_parts(spark, base, "t"))
+    assert len(changed) == 1 and {p for p in after if after[p] != before[p]} == set(changed)
+    table = read_parts(spark, base, "t", events.LOCATION_SCHEMA)
+    assert _same(table, events.current_locations(events.device_events(moves.unionByName(one))))
+
+
+def test_time_batches_are_ranges_that_reach_the_scan(spark, sf0001):
+    moves = read_raw(spark, sf0001, "device_moves")
+    batches = list(merges.time_batches(moves, "received_at", 3))
+    assert len(batches) > 3 and sum(b.count() for b in batches) == moves.count()
+    spark.conf.set("spark.sql.maxMetadataStringLength", 1000)
+    plan = batches[1]._jdf.queryExecution().executedPlan().toString()
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert "GreaterThanOrEqual(received_at" in plan and "LessThan(received_at" in plan
+    odd = spark.createDataFrame([(None,), ("2018-12-31 23:59:59",), ("2019-01-01 00:00:00",)], "t string").selectExpr(
+        "CAST(t AS timestamp) AS t")
+    assert [b.count() for b in merges.time_batches(odd, "t", 1)] == [1, 1, 1]
+    assert list(merges.time_batches(odd.limit(0), "t", 1)) == []
+
+
+def test_delay_counts_elapsed_seconds(spark):
+    moves = spark.sql("""SELECT 1L AS event_id, 'scanner' AS source_system, TIMESTAMP '2018-01-05 10:00:00.9' AS event_time,
+                                TIMESTAMP '2018-01-06 10:00:01.1' AS received_at""")
+    assert tuple(events.late_event_report(moves).first())[2:] == (1, 1, 0, 86400)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from devicecensus import catalog
 from devicecensus.plans import reference_sql as ref
+from devicecensus.sources.store import current_parts
 from devicecensus.sources.tables import read_raw
 from devicecensus.streaming import jobs as streaming
 
@@ -72,6 +73,24 @@ def test_daily_moves_exact_over_many_batches_and_restart(spark, odd_dir):
     got = streaming.stream_daily_moves_by_site(spark, f"{root}/landing", out, cp, max_files=1)
     want = duck_over(odd_dir).execute(ref.STREAM_DAILY_MOVES_BY_SITE).fetchall()
     assert normalized(got.collect()) == normalized(want)
+    # Days that ended a week before the latest event are final; each was written once.
+    final = moves.selectExpr("to_date(max(event_time) - INTERVAL 7 DAYS)").first()[0]
+    closed = streaming.closed_days(spark, out).collect()
+    assert normalized(closed) == normalized([row for row in want if row[1] < final])
+    assert len(current_parts(spark, out, "closed_days")) == 6
+
+
+def test_rows_received_in_the_same_instant_do_not_see_each_other(spark, tmp_path):
+    moves = [(1, "2018-03-01", "2018-03-01"), (2, "2018-03-20", "2018-03-21"), (3, "2018-03-02", "2018-03-21"),
+             (4, "2018-03-03", "2018-03-22")]
+    for event_id, happened, received in moves:  # a file, and so a batch, for each event
+        spark.createDataFrame([(event_id, happened, received)], "event_id long, h string, r string").selectExpr(
+            "event_id", "'A1' AS serial", "'ASSIGN' AS event_type", "string(NULL) AS from_location", "'OAK ES' AS to_location",
+            "string(NULL) AS to_room", "CAST(h AS timestamp) AS event_time", "CAST(r AS timestamp) AS received_at",
+            "'scanner' AS source_system", "string(NULL) AS note").coalesce(1).write.parquet(f"{tmp_path}/staged/{event_id}")
+        _arrive(str(tmp_path), [f"{tmp_path}/staged/{event_id}"])
+        got = streaming.stream_daily_moves_by_site(spark, f"{tmp_path}/landing", f"{tmp_path}/out", f"{tmp_path}/cp")
+    assert sorted(str(r["day"]) for r in got.collect()) == ["2018-03-01", "2018-03-02", "2018-03-20"]
 
 
 def test_site_counts_survive_restart(spark, sf001):
