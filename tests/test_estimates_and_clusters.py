@@ -175,6 +175,15 @@ def test_ship_year_model_beats_or_equals_baseline(spark, sf001):
     assert 2006 <= years[0] <= years[1] <= 2018
 
 
+def test_rare_models_keep_their_own_median_year(spark):
+    dated = [("common", f"{2012 + i % 3}-05-01", f"S{i}") for i in range(60)] + [("rare", "2008-01-01", "R1"), ("rare", "2010-01-01", "R2")]
+    inventory = spark.createDataFrame([*dated, ("rare", None, "R3"), ("new", None, "N1"), ("common", None, "C1"), ("rare", None, "")],
+                                      "model string, d string, serial string").selectExpr(
+        "*", "CAST(d AS date) AS ship_date", "'x' AS school_name", "'LAPTOP' AS asset_group")
+    got = {r["serial"]: r["predicted_year"] for r in models.ship_year_imputation(inventory).collect()}
+    assert got == {"R3": 2009, "C1": 2013, "N1": 2013}
+
+
 @pytest.mark.parametrize("k", [3])
 def test_segments_cover_every_scorecard_school(spark, sf001, k):
     seg = catalog.school_segments(spark, sf001)
