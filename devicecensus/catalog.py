@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from devicecensus.plans import (
-    analysis, audits, clusters, estimates, events, jobs, lookups, merges, models, prepare, quality, reports, sharing)
+    analysis, audits, clusters, estimates, events, jobs, lookups, merges, models, prepare, quality, register, reports,
+    sharing)
 from devicecensus.sources.store import read_parts, read_table, write_parts, write_table
 from devicecensus.session import checkpoint_root, table_path, work_dir, written
 from devicecensus.streaming import jobs as streaming
@@ -324,6 +325,32 @@ def ship_date_contradictions(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_raw(spark, tables_dir, "audit_scans"))
 
 
+def new_device_allocation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share out new devices so that the schools where most students share one gain first."""
+    return sharing.allocate_new_devices(_students_and_devices(spark, tables_dir))
+
+
+def device_register(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One record per device from all sources, stored as a table.
+
+    Devices that were seen but that the inventory doesn't list are also written, to follow up.
+    """
+    src, base = read_sources(spark, tables_dir), work_dir(spark, "device_register")
+    write_table(register.device_register(
+        prepare.backfill_ship_dates(src.devices, src.vendor_dates), read_raw(spark, tables_dir, "audit_scans"),
+        read_raw(spark, tables_dir, "device_moves")), base, "register")
+    devices = read_table(spark, base, "register")
+    write_table(devices.filter("NOT listed"), base, "unlisted_devices")
+    return devices
+
+
+def device_life_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each device group retired at each age within a year."""
+    src = read_sources(spark, tables_dir)
+    return register.device_life_table(prepare.backfill_ship_dates(src.devices, src.vendor_dates),
+                                      read_raw(spark, tables_dir, "device_moves"))
+
+
 # --- jobs that write tables -------------------------------------------------
 # Each run writes under a fresh folder below the session's checkpoint root.
 

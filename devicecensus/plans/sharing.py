@@ -100,3 +100,47 @@ def testing_readiness(inventory: DataFrame, enrollment: DataFrame, groups: tuple
         "computers", F.coalesce("computers", F.lit(0))).select(
         "school_key", "tested_students", "computers", ratio(students, computers).alias("students_per_computer"),
         whole_quotient(students + some - 1, some).alias("sittings"))
+
+
+def allocate_new_devices(totals: DataFrame, purchase: int | None = None) -> DataFrame:
+    """Share out new devices so that the schools where most students share one gain first.
+
+    Every new device goes to the school that then has the most students per
+    device; among equals, to the one with more students, then to the smaller key.
+    The outcome is found without handing out devices one by one: halving an
+    interval finds the ratio down to which schools are served, and the few
+    devices left over go to the schools next in line.  ``purchase`` is the number
+    of devices per class, by default a tenth of those there are.
+    """
+    by_class = Window.partitionBy("asset_class")
+    students, devices = F.col("students"), F.col("devices")
+    schools = totals.select("*", F.collect_list(F.struct("students", "devices")).over(by_class).alias("_all"))
+    schools = schools.withColumn("_purchase", F.lit(purchase).cast("bigint") if purchase is not None else whole_quotient(
+        F.sum("devices").over(by_class), F.lit(10)))
+
+    def served(students: Column, devices: Column, ratio_above: Column) -> Column:
+        """Devices that a school gets while its students per device are above a ratio."""
+        return F.greatest(F.ceil(students / ratio_above) - devices, F.lit(0).cast("bigint"))
+
+    def halve(ends: Column, _: Column) -> Column:
+        middle = (ends["low"] + ends["high"]) / 2
+        given = F.aggregate("_all", F.lit(0).cast("bigint"), lambda n, s: n + served(s["students"], s["devices"], middle))
+        enough = given > F.col("_purchase")
+        return F.struct(F.when(enough, middle).otherwise(ends["low"]).alias("low"),
+                        F.when(enough, ends["high"]).otherwise(middle).alias("high"))
+
+    everyone, without = F.sum("students").over(by_class), F.sum((devices == 0).cast("int")).over(by_class)
+    low = everyone / (F.sum("devices").over(by_class) + F.col("_purchase") + 1)
+    schools = schools.withColumns({"_low": low, "_high": F.max("students").over(by_class) + 1.0, "_without": without})
+    ends = F.aggregate(F.sequence(F.lit(1), F.lit(100)), F.struct(F.col("_low").alias("low"), F.col("_high").alias("high")),
+                       halve)
+    # Schools without a device come first, so a small purchase may not get beyond them.
+    limit = F.when(F.col("_without") >= F.col("_purchase"), float("inf")).otherwise(ends["high"] * (1 + 1e-12))
+    schools = schools.withColumn("_limit", limit).withColumn("_given", served(students, devices, F.col("_limit")))
+    waiting = F.coalesce(ratio(students, devices + F.col("_given")), F.lit(float("inf")))
+    next_in_line = F.row_number().over(by_class.orderBy(waiting.desc(), F.desc("students"), "school_key"))
+    left_over = F.col("_purchase") - F.sum("_given").over(by_class)
+    new = schools.withColumn("new_devices", F.col("_given") + (next_in_line <= left_over).cast("int"))
+    return new.select("asset_class", "school_key", "students", "devices", "new_devices",
+                      ratio(students, devices).alias("ratio_before"),
+                      ratio(students, devices + F.col("new_devices")).alias("ratio_after"))

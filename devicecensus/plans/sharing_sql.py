@@ -180,3 +180,36 @@ SELECT tag, ship_date, CASE WHEN shipping_date = '' THEN 'vendor' ELSE 'inventor
        CAST(ship_date - first_day AS INTEGER), count(*)
 FROM dated JOIN first_seen ON upper(serial) = tag WHERE tag <> '' AND ship_date > first_day GROUP BY ALL
 """
+
+DEVICE_REGISTER = f"""WITH {PREPARED_SOURCES},
+sightings AS (
+  SELECT upper(serial) AS serial, last_audit AS t, 0 AS kind, NULL AS n, location_name, FALSE AS retired, asset_type
+  FROM ({INGEST_DEVICES})
+  UNION ALL SELECT upper(nullif(trim(serial, ' ' || chr(9)), 'NA')), CAST(audit_date AS TIMESTAMP), 1, scan_id,
+         nullif(trim(location_name, ' ' || chr(9)), 'NA'), FALSE, nullif(trim(asset_type, ' ' || chr(9)), 'NA') FROM audit_scans
+  UNION ALL SELECT upper(nullif(trim(serial, ' ' || chr(9)), 'NA')), event_time, 2, event_id,
+         nullif(trim(to_location, ' ' || chr(9)), 'NA'), upper(event_type) = 'RETIRE', NULL FROM device_moves
+),
+ranked AS (SELECT *, {_GROUP} AS asset_group, row_number() OVER (PARTITION BY serial ORDER BY t DESC NULLS LAST, kind DESC,
+             n DESC NULLS LAST, location_name DESC NULLS LAST) AS r FROM sightings WHERE serial <> ''),
+shipped AS (SELECT upper(serial) AS serial, min(ship_date) AS ship_date FROM dated GROUP BY 1)
+SELECT a.serial, min(asset_group), max({inventory_key_sql('location_name')}) FILTER (WHERE r = 1), max(t) FILTER (WHERE r = 1),
+       max(CASE kind WHEN 0 THEN 'inventory' WHEN 1 THEN 'audit' ELSE 'event' END) FILTER (WHERE r = 1),
+       CASE WHEN bool_or(retired) FILTER (WHERE r = 1) THEN 'retired' WHEN bool_or(retired) THEN 'reappeared' ELSE 'active' END,
+       any_value(ship_date), min(kind) = 0
+FROM ranked a LEFT JOIN shipped s ON a.serial = s.serial GROUP BY a.serial
+"""
+
+DEVICE_LIFE_TABLE = f"""WITH {PREPARED_SOURCES},
+shipped AS (SELECT {_GROUP} AS asset_group, upper(serial) AS serial, min(ship_date) AS ship_date FROM dated
+            WHERE serial <> '' GROUP BY 1, 2 HAVING min(ship_date) < DATE '2017-07-01'),
+gone AS (SELECT upper(nullif(trim(serial, ' ' || chr(9)), 'NA')) AS serial, event_time FROM device_moves
+         WHERE upper(event_type) = 'RETIRE'),
+rates AS (
+  SELECT asset_group, CAST(date_sub('year', ship_date, DATE '2017-07-01') AS INTEGER) AS age, count(*) AS devices,
+         count(*) FILTER (WHERE EXISTS (SELECT 1 FROM gone g WHERE g.serial = s.serial AND event_time < DATE '2018-07-01')) AS retired
+  FROM shipped s WHERE NOT EXISTS (SELECT 1 FROM gone g WHERE g.serial = s.serial AND event_time < DATE '2017-07-01')
+  GROUP BY 1, 2
+)
+SELECT *, retired / devices, product(1 - retired / devices) OVER (PARTITION BY asset_group ORDER BY age) FROM rates
+"""

@@ -1,6 +1,9 @@
 """Reports on audits, sharing and completeness: against SQL, and on small tables worked out by hand."""
 
+import math
+import random
 from datetime import date
+from fractions import Fraction
 
 import pytest
 
@@ -22,6 +25,8 @@ CASES = {
     "unmatched_staff_share": sql.UNMATCHED_STAFF_SHARE,
     "model_age_profile": sql.MODEL_AGE_PROFILE,
     "ship_date_contradictions": sql.SHIP_DATE_CONTRADICTIONS,
+    "device_register": sql.DEVICE_REGISTER,
+    "device_life_table": sql.DEVICE_LIFE_TABLE,
 }
 
 
@@ -129,3 +134,28 @@ def test_staff_reach_their_school_another_one_or_none(spark):
                                     "school_code string, school_name string, school_key string")
     assert rows(quality.unmatched_staff_share(staff, buildings, schools)) == {
         ("10", "Oak Elementary School", 3, 1, 1, 1 / 3), ("20", "Elm Middle School", 0, 0, 0, None)}
+
+
+def handed_out(schools: list[tuple[str, int, int]], purchase: int) -> dict[str, int]:
+    """New devices given one by one."""
+    given = {key: 0 for key, _, _ in schools}
+    for _ in range(purchase):
+        def need(school):
+            key, students, devices = school
+            have = devices + given[key]
+            return (-Fraction(students, have) if have else -math.inf, -students, key)
+        given[min(schools, key=need)[0]] += 1
+    return given
+
+
+def test_new_devices_equal_giving_them_one_by_one(spark):
+    draw = random.Random(3)
+    classes = {f"c{i}": [(f"s{j:02}", draw.choice([100, 120, 200, 333, 500]), draw.choice([0, 0, 5, 10, 50, 60, 100]))
+                         for j in range(draw.randint(1, 12))] for i in range(12)}
+    totals = spark.createDataFrame([(c, *school) for c, schools in classes.items() for school in schools], TOTALS)
+    for purchase in (0, 1, 3, 17, 400, None):
+        got = {(r["asset_class"], r["school_key"]): r["new_devices"]
+               for r in sharing.allocate_new_devices(totals, purchase).collect()}
+        for name, schools in classes.items():
+            n = sum(devices for _, _, devices in schools) // 10 if purchase is None else purchase
+            assert {key: got[name, key] for key, _, _ in schools} == handed_out(schools, n), (name, n, schools)
