@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
+from functools import wraps
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,6 +27,33 @@ def utf8(column: pa.Array) -> list[bytes]:
     return [value or b"" for value in column.cast(kind).to_pylist()]
 
 
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+
+
+def release_memory() -> None:
+    """Give memory that is no longer used back to the system.
+
+    Python workers wait for further tasks, and what they keep is lacking elsewhere
+    on the executor.
+    """
+    pa.default_memory_pool().release_unused()
+    if _trim:
+        _trim(0)
+
+
+def releasing(function: Callable[..., pa.Array]) -> Callable[..., pa.Array]:
+    """A function of Arrow arrays that releases memory after every batch."""
+
+    @wraps(function)
+    def run(*columns: pa.Array) -> pa.Array:
+        try:
+            return function(*columns)
+        finally:
+            release_memory()
+
+    return run
+
+
 def map_batches(df: DataFrame, schema: str | StructType,
                 task: Callable[[Iterator[pa.RecordBatch]], Iterator[dict[str, object]]]) -> DataFrame:
     """``df.mapInArrow`` for tasks that yield dictionaries of columns.
@@ -40,5 +69,7 @@ def map_batches(df: DataFrame, schema: str | StructType,
             yield pa.RecordBatch.from_arrays(
                 [pa.array(columns[f.name], type=f.type) if not isinstance(columns[f.name], pa.Array)
                  else columns[f.name].cast(f.type) for f in arrow], schema=arrow)
+            columns = None
+        release_memory()
 
     return df.mapInArrow(run, target)

@@ -31,7 +31,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from devicecensus.llm.arrow import map_batches, utf8
+from devicecensus.llm.arrow import map_batches, releasing, utf8
 from devicecensus.llm.decontaminate import merge_spans
 
 LENGTH = 100
@@ -342,6 +342,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
         F.collect_list("start").alias("_starts"), F.collect_list("count").alias("_counts"))
 
     @F.arrow_udf("struct<kept:binary,spans:array<long>>")
+    @releasing
     def cut(texts: pa.Array, starts: pa.Array, counts: pa.Array) -> pa.Array:
         out = []
         for text, start, count in zip(utf8(texts), starts, counts):
@@ -363,6 +364,7 @@ def kept_text(kept: str | Column) -> Column:
     """Text of ``kept_bytes``, without characters that a removed range cut through."""
 
     @F.arrow_udf("string")
+    @releasing
     def decode(values: pa.Array) -> pa.Array:
         return pa.array([value.decode(errors="ignore") for value in utf8(values)], pa.string())
 

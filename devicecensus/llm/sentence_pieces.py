@@ -27,6 +27,8 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from devicecensus.llm.arrow import releasing
+
 MODEL_FILE = "piece_bpe_32k.model"
 # Lattice states kept for reuse in a task; beyond that the words seen so far are dropped.
 MAX_STATES = 800_000
@@ -242,6 +244,7 @@ def sample_pieces(text: str | Column, key: str | Column, model_path: str | None
         model = file.read()
 
     @F.arrow_udf("array<int>")
+    @releasing
     def encode(texts: pa.Array, keys: pa.Array) -> pa.Array:
         lattice = _lattice(model, sharpness)
         seeds = np.array([xxhash.xxh64_intdigest(str(k), seed) for k in keys.to_pylist()], np.uint64)
@@ -268,6 +271,7 @@ def decode_pieces(ids: str | Column, model_path: str | None = None) -> Column:
         model = file.read()
 
     @F.arrow_udf("string")
+    @releasing
     def decode(lists: pa.Array) -> pa.Array:
         text, values = _lattice(model, SHARPNESS).text, lists.flatten().to_numpy()
         ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy()).tolist()

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from devicecensus.llm.arrow import map_batches, utf8, words_of
+from devicecensus.llm.arrow import map_batches, releasing, utf8, words_of
 
 # Words that insult or demean a person.
 INSULTS = [
@@ -83,6 +83,7 @@ class ToxicityModel:
         bias, weights = self.bias, self.weights
 
         @F.arrow_udf("double")
+        @releasing
         def probability(texts: pa.Array) -> pa.Array:
             sums = [sum(sorted(weights[v] for v in _fired(t, words, phrases))) for t in utf8(texts)]
             return pa.array(_sigmoid(np.array(sums, float) + bias))
