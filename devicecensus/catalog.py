@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from devicecensus.plans import (
     analysis, audits, clusters, estimates, events, jobs, lookups, merges, models, prepare, quality, register, reports,
-    sharing)
+    sharing, significance)
 from devicecensus.sources.store import read_parts, read_table, write_parts, write_table
 from devicecensus.session import checkpoint_root, table_path, work_dir, written
 from devicecensus.streaming import jobs as streaming
@@ -330,6 +330,12 @@ def new_device_allocation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sharing.allocate_new_devices(_students_and_devices(spark, tables_dir))
 
 
+def at_risk_link_significance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the link between at-risk share and devices per student could be mere chance."""
+    return significance.at_risk_link(_students_and_devices(spark, tables_dir),
+                                     prepare.prepare_at_risk(read_sources(spark, tables_dir).budget))
+
+
 def device_register(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One record per device from all sources, stored as a table.
 
