@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from devicecensus.plans import (
     analysis, audits, clusters, estimates, events, jobs, lookups, merges, models, prepare, quality, register, reports,
-    sharing, significance)
+    sharing, significance, vendor_rounds)
 from devicecensus.sources.store import read_parts, read_table, write_parts, write_table
 from devicecensus.session import checkpoint_root, table_path, work_dir, written
 from devicecensus.streaming import jobs as streaming
-from devicecensus.sources.tables import read_audit_scans, read_devices, read_raw, read_sources
+from devicecensus.sources.tables import clean_text_columns, read_audit_scans, read_devices, read_raw, read_sources
 
 
 def _fact(spark: SparkSession, tables_dir: str, reused: bool = False, dates: bool = True) -> DataFrame:
@@ -396,6 +396,14 @@ def tech_equity_report_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.tech_equity_report_run(spark, tables_dir, work_dir(spark, "equity_run"))
 
 
+def vendor_lookup_rounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Progress of the vendor lookups by day; also writes each day's open worklist and age reports."""
+    lookups_made = clean_text_columns(read_raw(spark, tables_dir, "vendor_dates"))
+    return vendor_rounds.work_off_lookups(
+        reports.lookup_worklist(read_devices(spark, tables_dir)), lookups_made, _fact(spark, tables_dir, dates=False),
+        work_dir(spark, "vendor_lookup_rounds"))
+
+
 # --- the device event feed and upserts -----------------------------------
 
 def _moves(spark: SparkSession, tables_dir: str) -> DataFrame:

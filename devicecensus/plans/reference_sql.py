@@ -872,3 +872,29 @@ GROUP BY model ORDER BY est_lines DESC, model LIMIT 20
 DEDUP_INVENTORY_LINES = """
 SELECT DISTINCT * FROM devices
 """
+
+# --- vendor lookups in rounds ---------------------------------------------------
+
+# Every round looks at all lookups up to it again and joins them with the whole worklist.
+VENDOR_LOOKUP_ROUNDS = f"""
+WITH answers AS (
+  SELECT row_id, service_tag, CAST(looked_up_at AS DATE) AS round_day,
+         try_strptime(nullif(regexp_extract(system_ship_date, '^\\s*(\\d{{1,2}}/\\d{{1,2}}/\\d{{4}})', 1), ''),
+                      '%m/%d/%Y') AS ship_date
+  FROM ({INGEST_VENDOR_DATES}) JOIN (SELECT row_id, looked_up_at FROM vendor_dates) USING (row_id)
+),
+rounds AS (
+  SELECT round_day, count(*) AS lookups, row_number() OVER (ORDER BY round_day NULLS FIRST) AS n
+  FROM answers GROUP BY round_day
+),
+known AS (
+  SELECT r.n, a.service_tag, true AS hit, (array_agg(a.ship_date ORDER BY a.row_id))[1] AS ship_date
+  FROM answers a JOIN rounds own ON a.round_day IS NOT DISTINCT FROM own.round_day JOIN rounds r ON own.n <= r.n
+  GROUP BY r.n, a.service_tag
+)
+SELECT r.round_day, r.lookups, count(k.hit) AS answered,
+       count(k.ship_date) FILTER (WHERE w.shipping_date = '') AS dated, count(w.line) - count(k.hit) AS open
+FROM rounds r LEFT JOIN (SELECT *, 1 AS line FROM ({LOOKUP_WORKLIST})) w ON true
+     LEFT JOIN known k ON k.n = r.n AND w.line = 1 AND k.service_tag IS NOT DISTINCT FROM w.serial
+GROUP BY r.round_day, r.lookups
+"""

@@ -8,6 +8,8 @@ the per-class table.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,7 +29,7 @@ def with_asset_class(fact: DataFrame) -> DataFrame:
         F.col("asset_class").isNotNull())
 
 
-def _coverage_aggregate(fact: DataFrame, old_before_year: int | None = None) -> DataFrame:
+def _coverage_aggregate(fact: DataFrame, old_before_year: int | None = None, by: Sequence[str] = ()) -> DataFrame:
     measures = [
         F.count(F.lit(1)).alias("device_count"),
         strict_mean(F.col("population").cast("double")).alias("population"),
@@ -36,7 +38,7 @@ def _coverage_aggregate(fact: DataFrame, old_before_year: int | None = None) ->
     ]
     if old_before_year is not None:
         measures.append(count_where(F.col("ship_year") < F.lit(old_before_year)).alias("old_count"))
-    return with_asset_class(fact).groupBy(*COVERAGE_KEYS).agg(*measures)
+    return with_asset_class(fact).groupBy(*by, *COVERAGE_KEYS).agg(*measures)
 
 
 def _finish_coverage(agg: DataFrame, min_devices: int) -> DataFrame:
@@ -76,11 +78,15 @@ def _age_rows(fact: DataFrame, groups: list[str], dated: bool) -> DataFrame:
     return rows.filter(F.col("ship_date").isNotNull()) if dated else rows
 
 
-def age_summary(fact: DataFrame, groups: list[str] | None = None) -> DataFrame:
-    """Earliest, median and latest ship date per group and school (dated rows)."""
+def age_summary(fact: DataFrame, groups: list[str] | None = None, by: Sequence[str] = ()) -> DataFrame:
+    """Earliest, median and latest ship date per group and school (dated rows).
+
+    This and the next three reports take further columns ``by`` which they group,
+    for facts that hold several versions of each device.
+    """
     groups = groups or rules.AGE_REPORT_GROUPS
     median_days, _ = median_date(F.col("ship_date"))
-    agg = _age_rows(fact, groups, dated=True).groupBy("asset_group", "school_name").agg(
+    agg = _age_rows(fact, groups, dated=True).groupBy(*by, "asset_group", "school_name").agg(
         F.min("ship_date").alias("min_ship"),
         median_days.alias("_median_days"),
         F.max("ship_date").alias("max_ship"),
@@ -88,12 +94,12 @@ def age_summary(fact: DataFrame, groups: list[str] | None = None) -> DataFrame:
     )
     median_ship = F.date_from_unix_date(F.floor("_median_days").cast("int"))
     out = agg.withColumn("median_ship", median_ship).withColumn("median_year", F.year("median_ship"))
-    return out.orderBy("asset_group", "_median_days", "school_name").select(
-        "asset_group", "school_name", "min_ship", "median_ship", "max_ship", "at_risk", "median_year")
+    return out.orderBy(*by, "asset_group", "_median_days", "school_name").select(
+        *by, "asset_group", "school_name", "min_ship", "median_ship", "max_ship", "at_risk", "median_year")
 
 
 def missing_date_share(fact: DataFrame, groups: list[str] | None = None,
-                       columns: dict[str, str] | None = None) -> DataFrame:
+                       columns: dict[str, str] | None = None, by: Sequence[str] = ()) -> DataFrame:
     """Share of each school's devices of a group with no value in a column.
 
     ``columns`` names the result for each column; by default it is the share
@@ -101,20 +107,21 @@ def missing_date_share(fact: DataFrame, groups: list[str] | None = None,
     """
     groups = groups or rules.AGE_REPORT_GROUPS
     columns = columns or {"ship_date": "missing_share"}
-    return _age_rows(fact, groups, dated=False).groupBy("asset_group", "school_name").agg(
-        *[null_share(F.col(c)).alias(name) for c, name in columns.items()]).orderBy("asset_group", "school_name")
+    return _age_rows(fact, groups, dated=False).groupBy(*by, "asset_group", "school_name").agg(
+        *[null_share(F.col(c)).alias(name) for c, name in columns.items()]).orderBy(*by, "asset_group", "school_name")
 
 
-def age_split(fact: DataFrame, groups: list[str] | None = None, cutoff_year: int = 2015) -> DataFrame:
+def age_split(fact: DataFrame, groups: list[str] | None = None, cutoff_year: int = 2015,
+              by: Sequence[str] = ()) -> DataFrame:
     """Dated devices before ``cutoff_year`` and from it on; empty buckets absent."""
     groups = groups or rules.AGE_REPORT_GROUPS
     flag = (F.col("ship_year") < F.lit(cutoff_year)).cast("int").alias("before_cutoff")
-    return _age_rows(fact, groups, dated=True).groupBy("asset_group", flag).agg(
-        F.count(F.lit(1)).alias("device_count")).orderBy("asset_group", "before_cutoff")
+    return _age_rows(fact, groups, dated=True).groupBy(*by, "asset_group", flag).agg(
+        F.count(F.lit(1)).alias("device_count")).orderBy(*by, "asset_group", "before_cutoff")
 
 
 def old_device_share(fact: DataFrame, cutoff_year: int = 2011, min_devices: int = 2,
-                     classes: dict[str, str] | None = None) -> DataFrame:
+                     classes: dict[str, str] | None = None, by: Sequence[str] = ()) -> DataFrame:
     """Devices shipped before ``cutoff_year`` as a share of a covered school's devices.
 
     One row per coverage row of the given classes.  The old count spans every
@@ -124,19 +131,20 @@ def old_device_share(fact: DataFrame, cutoff_year: int = 2011, min_devices: int
     window over that small aggregate.
     """
     classes = classes or {"laptop": "LAPTOP", "desktop": "DESKTOP"}
-    agg = _coverage_aggregate(fact, old_before_year=cutoff_year)
+    agg = _coverage_aggregate(fact, old_before_year=cutoff_year, by=by)
     agg = agg.filter(F.col("asset_class").isin(list(classes)))
-    per_school = Window.partitionBy("asset_class", "school_name")
+    per_school = Window.partitionBy(*by, "asset_class", "school_name")
     agg = agg.withColumn("old_all_levels", F.sum("old_count").over(per_school))
     covered = _finish_coverage(agg, min_devices)
     mapping = F.create_map(*[x for k, v in classes.items() for x in (F.lit(k), F.lit(v))])
     out = covered.select(
+        *by,
         F.element_at(mapping, F.col("asset_class")).alias("asset_group"),
         "school_name",
         "level_text",
         ratio(F.nullif(F.col("old_all_levels"), F.lit(0)), F.col("device_count")).alias("old_share"),
     )
-    return out.orderBy(F.col("old_share").desc_nulls_last(), "asset_group", "school_name", "level_text")
+    return out.orderBy(*by, F.col("old_share").desc_nulls_last(), "asset_group", "school_name", "level_text")
 
 
 def lookup_worklist(devices: DataFrame, groups: list[str] | None = None, manufacturer: str = "DELL") -> DataFrame:

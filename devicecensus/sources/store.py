@@ -43,16 +43,17 @@ def write_table(df: DataFrame, base: str, name: str, fmt: str = "parquet", part:
     return run_path
 
 
-def write_parts(df: DataFrame, base: str, name: str, column: str = "part") -> list[int]:
+def write_parts(df: DataFrame, base: str, name: str, column: str = "part", fmt: str = "parquet",
+                **options: str) -> list[int]:
     """Write rows into the parts that ``column`` numbers, and commit these; other parts stay as they are.
 
     One job writes all parts, each to a folder of its own.  Returns their numbers.
     """
     run_id = uuid.uuid4().hex
     run_path = f"{base.rstrip('/')}/{name}/run-{run_id}"
-    df.hint("rebalance", column).write.partitionBy(column).parquet(run_path)
+    df.hint("rebalance", column).write.partitionBy(column).format(fmt).options(**options).save(run_path)
     spark = df.sparkSession
-    parts = sorted(r[0] for r in spark.read.schema(f"{column} long").parquet(run_path).distinct().collect())
+    parts = sorted(r[0] for r in spark.read.schema(f"{column} long").format(fmt).options(**options).load(run_path).distinct().collect())
     now = int(time.time() * 1000)
     records = [(f"{run_path}/{column}={part}", now, run_id, part) for part in parts]
     spark.createDataFrame(records, COMMIT_SCHEMA).coalesce(1).write.parquet(f"{base.rstrip('/')}/{name}/_commits/{run_id}")
