@@ -49,8 +49,9 @@ def search_blocks(rows: DataFrame, queries: DataFrame, task: Callable[[pa.Table,
     query_blocks = -(-queries.count() // queries_at_once) or 1
 
     def dealt(df: DataFrame, own: str, blocks: int, other: str, others: int):
-        # New names, since queries are often taken from the rows themselves.
-        return df.toDF(*df.columns).withColumn(own, F.pmod(F.xxhash64("id"), F.lit(blocks))).withColumn(
+        # New names, since queries are often taken from the rows themselves.  Both numbers have the same
+        # type on both sides, since equal numbers of other types are shuffled to other partitions.
+        return df.toDF(*df.columns).withColumn(own, F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")).withColumn(
             other, F.explode(F.sequence(F.lit(0), F.lit(others - 1)))).groupBy("row_block", "query_block")
 
     def run(some: pa.Table, asked: pa.Table) -> pa.Table:

@@ -72,6 +72,23 @@ def test_odd_vectors_in_small_blocks(spark, monkeypatch):
     assert set(found) == plain_negatives(rows, 10) and len(found) == len(set(found)) > 100
 
 
+@pytest.fixture
+def separate_partitions(spark):
+    """Small shuffles keep all their partitions, as large ones do."""
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    yield
+    spark.conf.set(name, before)
+
+
+def test_top_products_over_many_partitions(spark, monkeypatch, separate_partitions):
+    monkeypatch.setattr(top_k, "ROWS_PER_INDEX", 70)
+    rows = made_up()
+    found = top_inner_products(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 10 == 0).collect()
+    assert {tuple(r) for r in found} == plain_top(rows, 10)
+
+
 def test_few_rows_or_none(spark):
     table = spark.createDataFrame([(0, [1.0], 1, "", 0), (1, [0.5], 1, "", 0)], SCHEMA)
     assert [tuple(r) for r in top_inner_products(table, F.col("vec_id") == 0).collect()] == [(0, 1, 1, 256 * 128)]
