@@ -71,13 +71,13 @@ def _negatives_of_block(k: int, least: int, most: int):
         found = []
         codes, asked = matrices(rows, anchors)
         for i, score in enumerate(packed_products(asked, codes)):
-            percent = 100 * score
-            least_of_all = min(least * p["positive_score"] for p in positives[i])
-            other = np.flatnonzero((labels != own[i]) & (percent >= least_of_all))
+            # Whole bounds for the scores, since a hundred times a large score can pass 64 bits.
+            lowest = [-(-least * p["positive_score"] // 100) for p in positives[i]]
+            other = np.flatnonzero((labels != own[i]) & (score >= min(lowest)))
             other = other[np.argsort(-score[other], kind="stable")]
-            for positive in positives[i]:
+            for positive, low in zip(positives[i], lowest):
                 target = positive["positive_score"]
-                hard = other[(percent[other] >= least * target) & (percent[other] <= most * target)][:k]
+                hard = other[(score[other] >= low) & (score[other] <= most * target // 100)][:k]
                 found.append((np.repeat(anchor_ids[i], len(hard)), np.repeat(positive["positive_id"], len(hard)),
                               np.repeat(target, len(hard)), ids[hard], score[hard]))
         return _columns(("anchor_id", "positive_id", "positive_score", "negative_id", "negative_score"), found)

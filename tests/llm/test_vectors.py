@@ -89,6 +89,19 @@ def test_top_products_over_many_partitions(spark, monkeypatch, separate_partitio
     assert {tuple(r) for r in found} == plain_top(rows, 10)
 
 
+def test_hard_negatives_over_many_partitions(spark, monkeypatch, separate_partitions):
+    monkeypatch.setattr(vectors.search_blocks, "__defaults__", (70, 9))
+    rows = made_up()
+    found = mine_hard_negatives(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 10 == 0).collect()
+    assert {tuple(r) for r in found} == plain_negatives(rows, 10)
+
+
+def test_hard_negatives_of_large_vectors(spark):
+    rows = [(i, [x * 2.0**22, 1.0], label, "", 0) for i, x, label in [(0, 2, 1), (1, 1, 1), (2, 0.75, 2), (3, 0.25, 2)]]
+    found = mine_hard_negatives(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") == 0).collect()
+    assert {tuple(r) for r in found} == plain_negatives(rows, 100) and len(found) == 1
+
+
 def test_few_rows_or_none(spark):
     table = spark.createDataFrame([(0, [1.0], 1, "", 0), (1, [0.5], 1, "", 0)], SCHEMA)
     assert [tuple(r) for r in top_inner_products(table, F.col("vec_id") == 0).collect()] == [(0, 1, 1, 256 * 128)]
