@@ -1,9 +1,11 @@
 """Vendor lookups in rounds: counts against SQL and by hand, and the reports after the last round."""
 
 import tempfile
+from dataclasses import replace
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from devicecensus import catalog
 from devicecensus.plans import prepare, reference_sql as ref, reports, vendor_rounds
@@ -33,6 +35,35 @@ def test_reports_after_the_last_round_equal_the_reports_on_all_lookups(spark, sf
         assert last == 60 and normalized(got.collect()) == normalized(want.collect())
 
 
+def test_reports_after_a_round_equal_the_reports_on_the_lookups_so_far(spark, sf0001):
+    base = tempfile.mkdtemp(prefix="rounds-", dir="/tmp")
+    src, lookups = read_sources(spark, sf0001), clean_text_columns(read_raw(spark, sf0001, "vendor_dates"))
+    lookups_so_far = lookups.join(vendor_rounds.lookup_rounds(lookups).filter("round <= 20"),
+                                  F.to_date("looked_up_at").eqNullSafe(F.col("round_day")), "left_semi")
+    vendor_rounds.work_off_lookups(
+        reports.lookup_worklist(src.devices), lookups, prepare.build_fact(src, dates=False), base)
+    fact = prepare.build_fact(replace(src, vendor_dates=lookups_so_far.select(src.vendor_dates.columns)))
+    for name, report in vendor_rounds.AGE_REPORTS.items():
+        want = report(fact)
+        assert normalized(read_parts(spark, base, name, want.schema, [20]).collect()) == normalized(want.collect())
+
+
+def test_alike_lines_are_counted_before_the_rounds_repeat_them(small, spark):
+    vendor, lines = small
+    # made-up lines of one school; the last one has its own date
+    fact = lines.unionByName(spark.createDataFrame([("A1", "X ES", "LAPTOP", "DELL", "1/2/2014")], LINES)).selectExpr(
+        "*", "'LAPTOP' AS asset_group", "location_name AS school_name", "'ES' AS level_text", "9L AS population",
+        "8L AS enrolled", "0.5D AS at_risk_pct")
+    states = vendor_rounds.tag_states(vendor, vendor_rounds.lookup_rounds(vendor))
+    dated = vendor_rounds.dated_in_rounds(fact, states, 3)
+    got = {(r["ship_date"], r["since"], r["until"], r["devices"]) for r in dated.collect()}
+    assert got == {(date(2014, 1, 2), 1, 3, 3), (date(2015, 3, 4), 3, 3, 1), (date(2016, 5, 6), 3, 3, 1), (None, 1, 3, 2),
+                   (None, 1, 1, 1), (None, 1, 2, 1), (None, 2, 2, 1)}
+    medians = {(r["round"], r["median_days"]) for r in vendor_rounds.median_ship_days(dated, 3).collect()}
+    day = (date(2014, 1, 2) - date(1970, 1, 1)).days
+    assert medians == {(1, day), (2, day), (3, day)}
+
+
 @pytest.fixture
 def small(spark):
     # made-up lookups: B2's second lookup comes earlier in the file, and has a date
