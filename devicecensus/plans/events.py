@@ -9,7 +9,7 @@ partial aggregation happens before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from devicecensus.functions import school_keys as keys
@@ -149,19 +149,42 @@ def merge_site_events(stored: DataFrame, batch: DataFrame) -> DataFrame:
     return unique_events(stored.unionByName(incoming))
 
 
-def location_history(events: DataFrame) -> DataFrame:
+# Serials are counted in so many groups; groups with more events than one task should order are busy.
+SERIAL_GROUPS = 1 << 16
+BUSY_EVENTS = 200_000
+
+
+def location_history(events: DataFrame, busy_events: int = BUSY_EVENTS) -> DataFrame:
     """Validity intervals of each device's site from its unique events.
 
     A row starts at the first event of a serial and at every event whose
-    trimmed site differs from the previous event's.  Previous and next
-    events are found per serial and hour of the event, then stitched across
-    hours, so a serial with a huge share of the feed is still spread over
-    many tasks.
+    trimmed site differs from the previous event's.  Each serial's events are
+    shuffled once and ordered in one task, except for serials with a huge share
+    of the feed, which are spread over many tasks.
     """
-    site = trim_chars(F.col("to_location"))
-    marked = neighbour_within_key(
-        events.select("serial", site.alias("location"), "event_time", "event_id"),
-        "serial", ["event_time", "event_id"], _hour(), "location", "_prev")
+    rows = events.select("serial", trim_chars(F.col("to_location")).alias("location"), "event_time", "event_id")
+    group = F.pmod(F.xxhash64("serial"), F.lit(SERIAL_GROUPS))
+    busy = [r[0] for r in rows.groupBy(group.alias("group")).count().filter(
+        F.col("count") > busy_events).select("group").collect()]
+    if not busy:
+        return _history_by_serial(rows)
+    is_busy = group.isin(busy)
+    return _history_by_serial(rows.filter(~is_busy)).unionByName(_history_by_hour(rows.filter(is_busy)))
+
+
+def _history_by_serial(rows: DataFrame) -> DataFrame:
+    own = Window.partitionBy("serial").orderBy("event_time", "event_id")
+    marked = rows.withColumns({"_place": F.row_number().over(own), "_prev": F.lag("location").over(own)})
+    changes = marked.filter((F.col("_place") == 1) | ~F.col("location").eqNullSafe(F.col("_prev")))
+    return changes.select(
+        "serial", "location", F.col("event_time").alias("valid_from"),
+        F.lead("event_time").over(own).alias("valid_to"), "event_id",
+        F.lead(F.lit(1)).over(own).isNull().alias("is_current"))
+
+
+def _history_by_hour(rows: DataFrame) -> DataFrame:
+    """The same from neighbours within a serial's hours, stitched across hours."""
+    marked = neighbour_within_key(rows, "serial", ["event_time", "event_id"], _hour(), "location", "_prev")
     changes = marked.filter(~F.col("_has__prev") | ~F.col("location").eqNullSafe(F.col("_prev")))
     return _close_intervals(changes.drop("_prev", "_has__prev"))
 

@@ -60,6 +60,18 @@ def test_history_merge_equals_single_pass(spark, sf001):
     assert _same(merged, single)
 
 
+def test_history_of_busy_serials(spark, sf0001):
+    found = events.device_events(read_raw(spark, sf0001, "device_moves"))
+    for busy_events in (0, 3):
+        assert _same(events.location_history(found), events.location_history(found, busy_events))
+
+
+def test_history_shuffles_events_once(spark, sf0001):
+    stored = read_raw(spark, sf0001, "device_moves").select("serial", "to_location", "event_time", "event_id")
+    plan = events.location_history(stored.filter("serial IS NOT NULL"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
+
+
 def test_a_batch_rewrites_only_its_parts(spark, sf0001, tmp_path):
     moves = read_raw(spark, sf0001, "device_moves").filter("serial IS NOT NULL")
     serial, base = events.device_serial(F.col("serial")), str(tmp_path)
