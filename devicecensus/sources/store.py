Vendor rounds: write open lines without shuffling their copies

Symptom: vendor_lookup_rounds shuffled 423 MB for 0.07 GB of input.
Evidence: more than half of it were copies of open worklist lines, one for every round until the line's answer, gathered by round before they were written.
Fix: the task that reads a line writes it to the worklist of each round, with one open file for each; 100 rounds are written at a time. This makes more and smaller files per worklist.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1652 -> 1489 s, shuffle 5.76 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.85 GB, longest task 15 -> 36 s, peak JVM execution memory of a task 503 -> 302 MB; at 6 GB of input CPU 5197 -> 4540 s, shuffle 33.38 -> 7.80 GB, spill 0.00 -> 0.00 GB, read 4.82 -> 4.82 GB, longest task 57 -> 110 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1398 -> 1200 s, shuffle 4.68 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.80 GB, longest task 13 -> 23 s, peak JVM execution memory of a task 537 -> 268 MB.

@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager, nullcontext
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -43,16 +44,33 @@ def write_table(df: DataFrame, base: str, name: str, fmt: str = "parquet", part:
     return run_path
 
 
+@contextmanager
+def _open_files(spark: SparkSession, most: int) -> Iterator[None]:
+    """Let a task write up to ``most`` parts at once; by default it sorts its rows and writes part by part."""
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(most + 1))  # a task that has this many files open starts to sort
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def write_parts(df: DataFrame, base: str, name: str, column: str = "part", fmt: str = "parquet",
-                **options: str) -> list[int]:
+                spread: int = 0, **options: str) -> list[int]:
     """Write rows into the parts that ``column`` numbers, and commit these; other parts stay as they are.
 
     One job writes all parts, each to a folder of its own.  Returns their numbers.
+    Rows are gathered by part first.  Where every task has rows of most parts, give
+    the number of parts as ``spread``: each task then writes a file for every part,
+    and nothing is shuffled or sorted.
     """
     run_id = uuid.uuid4().hex
     run_path = f"{base.rstrip('/')}/{name}/run-{run_id}"
-    df.hint("rebalance", column).write.partitionBy(column).format(fmt).options(**options).save(run_path)
     spark = df.sparkSession
+    rows = df if spread else df.hint("rebalance", column)
+    with _open_files(spark, spread) if spread else nullcontext():
+        rows.write.partitionBy(column).format(fmt).options(**options).save(run_path)
     # The folders' names tell the parts; no written row is read again.
     files = spark.read.format("binaryFile").load(run_path)
     parts = sorted(r[0] for r in files.select(column).distinct().collect()) if column in files.columns else []

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from devicecensus import catalog
 from devicecensus.plans import prepare, reference_sql as ref, reports, vendor_rounds
+from devicecensus.session import written
 from devicecensus.sources.store import current_parts, read_parts
 from devicecensus.sources.tables import clean_text_columns, read_devices, read_raw, read_sources
 
@@ -92,6 +93,25 @@ def test_open_lines_by_hand(small):
     assert got == [(1, "B2"), (1, "C3"), (1, "None"), (2, "C3"), (2, "None"), (3, "C3")]
 
 
+def test_tasks_write_their_open_lines_to_every_worklist(small, spark):
+    vendor, lines = small
+    base = tempfile.mkdtemp(prefix="rounds-", dir="/tmp")
+    states = written(vendor_rounds.tag_states(vendor, vendor_rounds.lookup_rounds(vendor)), "tag_states")
+    # made-up worklist lines in three files, each with a line that no lookup answers
+    kept = written(lines.unionByName(spark.createDataFrame([("D4", "X ES", "LAPTOP", "DELL", "")] * 3, LINES)).repartition(3), "lines")
+    setting = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    vendor_rounds.write_open_lines(kept, states, 3, base, at_once=2)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == setting
+    found = {part: spark.read.csv(path, header=True, nullValue="NA") for part, path in current_parts(spark, base, "open_worklist")}
+    want = vendor_rounds.open_lines(kept, states, 3)
+    for part in (1, 2, 3):
+        assert sorted(str(r[0]) for r in found[part].collect()) == sorted(
+            str(r["serial"]) for r in want.filter(F.col("round") == part).collect())
+    # no copy was moved to another task: each task that has open lines wrote a file for every worklist
+    files = [found[part].filter("serial = 'D4'").select(F.input_file_name()).distinct().count() for part in (1, 2, 3)]
+    assert files == [kept.filter("serial = 'D4'").select(F.spark_partition_id()).distinct().count()] * 3 and files[0] > 1
+
+
 def test_no_lookups_give_no_rounds(small, spark):
     _, lines = small
     base = tempfile.mkdtemp(prefix="rounds-", dir="/tmp")
