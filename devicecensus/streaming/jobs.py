Daily moves stream: order and count each batch once

Symptom: stream_daily_moves_by_site found the order of a batch's events four times: for a size check, the feed's progress, the closed days and the open days.
Evidence: the stages that group events by time of receipt and by hour came again in each of these jobs, and twice within most of them.
Fix: the counts per site and day are kept while a batch is processed; they also tell the progress. The running maxima of an hour and across hours share one shuffle, and the size check counts times of receipt only.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 893 -> 529 s, shuffle 3.28 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 3.87 -> 1.01 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 2402 -> 1523 s, shuffle 17.89 -> 9.25 GB, spill 0.00 -> 0.00 GB, read 23.14 -> 6.02 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 118 -> 118 MB; with hot keys, at 1 GB of input CPU 833 -> 573 s, shuffle 3.28 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 3.87 -> 1.01 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -105,14 +105,19 @@ def prior_max_by_order(df: DataFrame, order_col: str, value_col: str, max_rows:
     """
     hour = F.date_trunc("hour", F.col(order_col))
     per_value = df.groupBy(order_col).agg(F.max(value_col).alias("_m")).withColumn("_h", hour)
-    within = Window.partitionBy("_h").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    per_value = per_value.withColumn("_in_hour", F.max("_m").over(within))
-    per_hour = per_value.groupBy("_h").agg(F.max("_m").alias("_hm"))
+    # One row per order value, as the lookup has it, but without the running maxima.
+    fits = broadcast_fits({"prior": per_value.select(order_col, "_m")}, max_rows)["prior"]
+    within = Window.partitionBy("_h").orderBy(order_col)
+    per_value = per_value.withColumns({
+        "_in_hour": F.max("_m").over(within.rowsBetween(Window.unboundedPreceding, -1)),
+        "_so_far": F.max("_m").over(within.rowsBetween(Window.unboundedPreceding, 0))})
+    per_hour = per_value.groupBy("_h").agg(F.max("_so_far").alias("_hm"))
     across = Window.orderBy("_h").rowsBetween(Window.unboundedPreceding, -1)
     per_hour = per_hour.select("_h", F.max("_hm").over(across).alias("_before_hour"))
-    prior = per_value.join(per_hour, "_h").select(
+    # Every hour is found; as a left join it lets both sides share the rows dealt by hour.
+    prior = per_value.join(per_hour, "_h", "left").select(
         F.col(order_col).alias("_o"), F.greatest("_in_hour", "_before_hour").alias("_prior_max"))
-    if broadcast_fits({"prior": prior}, max_rows)["prior"]:
+    if fits:
         prior = F.broadcast(prior)
     return df.join(prior, df[order_col] == prior["_o"], "left").drop("_o")
 
@@ -149,18 +154,23 @@ def daily_moves_partial(batch: DataFrame, before: FeedProgress, lateness: str =
     A row's watermark is the largest event_time received strictly before it
     (in earlier batches, summed up by ``before``, or earlier in this one) minus
     ``lateness``; a row older than its watermark is dropped as too late.
+
+    The batch is ordered and counted once: the counts are persisted, for the caller to
+    release, and also tell the progress.  Sites and days with dropped events only have 0 ``events``.
     """
     ordered = prior_max_by_order(batch, "received_at", "event_time")
     earlier = F.when(F.col("received_at") > _time(before.last_received), _time(before.max_event)).otherwise(
         _time(before.max_before))
     watermark = F.greatest(F.col("_prior_max"), earlier) - F.expr(f"INTERVAL {lateness}")
-    kept = ordered.filter(watermark.isNull() | (F.col("event_time") >= watermark))
+    kept = watermark.isNull() | (F.col("event_time") >= watermark)
     arrival = F.upper(F.col("event_type")).isin("TRANSFER", "ASSIGN")
-    partial = kept.groupBy(trim_chars(F.col("to_location")).alias("to_location"),
-                           F.to_date("event_time").alias("day")).agg(
-        count_where(arrival).alias("arrivals"), F.count(F.lit(1)).alias("events"))
-    last, prior, largest = ordered.agg(*[F.unix_micros(c) for c in (
-        F.max("received_at"), F.max_by("_prior_max", "received_at"), F.max("event_time"))]).first()
+    partial = ordered.groupBy(trim_chars(F.col("to_location")).alias("to_location"),
+                              F.to_date("event_time").alias("day")).agg(
+        count_where(kept & arrival).alias("arrivals"), count_where(kept).alias("events"),
+        F.max("received_at").alias("last_received"), F.max_by("_prior_max", "received_at").alias("max_before"),
+        F.max("event_time").alias("max_event")).persist(StorageLevel.MEMORY_AND_DISK)
+    last, prior, largest = partial.agg(*[F.unix_micros(c) for c in (
+        F.max("last_received"), F.max_by("max_before", "last_received"), F.max("max_event"))]).first()
     known = before.max_before if last == before.last_received else before.max_event
     return partial, before if last is None else FeedProgress(
         _latest(last, before.last_received), _latest(known, prior), _latest(before.max_event, largest))
@@ -193,12 +203,13 @@ def stream_daily_moves_by_site(spark: SparkSession, source: str, out_base: str,
         return FeedProgress(*row), [path for part, path in current_parts(spark, out_base, "open_days") if part == done[-1]]
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        # The batch feeds several jobs (order statistics, size check, counts,
-        # maximum); keeping it on the executors runs the de-duplication and
-        # the source read once per batch instead of once per job.
+        # The batch feeds the size check, the order statistics and the counts;
+        # keeping it on the executors runs the de-duplication and the source
+        # read once per batch instead of once for each.
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         before, open_paths = state_before(batch_id)
-        counts, progress = daily_moves_partial(batch, before, lateness)
+        partial, progress = daily_moves_partial(batch, before, lateness)
+        counts = partial.filter("events > 0").select("to_location", "day", "arrivals", "events")
         if open_paths:
             counts = counts.unionByName(spark.read.schema(DAILY_SCHEMA).parquet(*open_paths))
         counts = counts.groupBy("to_location", "day").agg(F.sum("arrivals").alias("arrivals"), F.sum("events").alias("events"))
@@ -209,6 +220,7 @@ def stream_daily_moves_by_site(spark: SparkSession, source: str, out_base: str,
         write_table(spark.createDataFrame([progress], PROGRESS_SCHEMA), out_base, "progress", part=batch_id)
         after.clear()
         after[batch_id] = progress, [path]
+        partial.unpersist()
         batch.unpersist()
 
     _run(events.writeStream.foreachBatch(process), checkpoint, max_files)

@@ -93,6 +93,33 @@ def test_rows_received_in_the_same_instant_do_not_see_each_other(spark, tmp_path
     assert sorted(str(r["day"]) for r in got.collect()) == ["2018-03-01", "2018-03-02", "2018-03-20"]
 
 
+def test_rows_without_an_order_value_count_as_earliest(spark):
+    # made-up rows: repeated order values, and one without any
+    rows = [(None, 50), (10, 3), (10, 60), (3_600, 70), (3_700, 1), (9_000, None), (9_001, 2)]
+    df = spark.createDataFrame(rows, "o long, v long").selectExpr("timestamp_seconds(o) AS o", "v")
+    for max_rows in (1_000_000, 0):
+        found = streaming.prior_max_by_order(df, "o", "v", max_rows).selectExpr("unix_seconds(o)", "v", "_prior_max")
+        assert {tuple(r) for r in found.collect()} == {
+            (None, 50, None), (10, 3, 50), (10, 60, 50), (3_600, 70, 60), (3_700, 1, 70), (9_000, None, 70), (9_001, 2, 70)}
+
+
+def test_a_batch_is_ordered_and_counted_once(spark):
+    # made-up events: the third is too late, the last one has no time of receipt
+    events = spark.createDataFrame([
+        ("A ", "transfer", "2018-01-20 08:00:00", "2018-01-20 09:00:00"), ("A", "REPAIR", "2018-01-20 10:00:00", "2018-01-21 09:00:00"),
+        ("B", "ASSIGN", "2018-01-02 08:00:00", "2018-01-21 09:00:00"), ("A", None, "2018-01-20 07:00:00", None)],
+        "to_location string, event_type string, event_time string, received_at string").selectExpr(
+            "to_location", "event_type", "timestamp(event_time) AS event_time", "timestamp(received_at) AS received_at")
+    found, progress = streaming.daily_moves_partial(events, streaming.FeedProgress())
+    assert found.is_cached  # what is written from the counts doesn't order the events again
+    assert {(r["to_location"], str(r["day"]), r["arrivals"], r["events"]) for r in found.collect()} == {
+        ("A", "2018-01-20", 1, 3), ("B", "2018-01-02", 0, 0)}
+    found.unpersist()
+    micros = [r[0] for r in spark.sql("""SELECT unix_micros(timestamp(t)) FROM VALUES
+        ('2018-01-21 09:00:00'), ('2018-01-20 08:00:00'), ('2018-01-20 10:00:00') AS v(t)""").collect()]
+    assert progress == streaming.FeedProgress(*micros)
+
+
 def test_site_counts_survive_restart(spark, sf001):
     devices = read_raw(spark, sf001, "devices")
     root, folders = _landing(spark, devices, "location_name", 3)
