@@ -60,6 +60,19 @@ def test_history_merge_equals_single_pass(spark, sf001):
     assert _same(merged, single)
 
 
+def test_history_reads_each_batch_of_the_feed_once(spark, odd_dir, monkeypatch):
+    merge, kept = merges.merge_batch, []
+
+    def noted(*args):
+        kept.append(args[4])
+        assert args[4].is_cached
+        return merge(*args)
+
+    monkeypatch.setattr(merges, "merge_batch", noted)
+    assert_same_rows(catalog.device_location_history(spark, odd_dir), duck_over(odd_dir), ref.DEVICE_LOCATION_HISTORY)
+    assert kept and not any(batch.is_cached for batch in kept)
+
+
 def test_history_of_busy_serials(spark, sf0001):
     found = events.device_events(read_raw(spark, sf0001, "device_moves"))
     for busy_events in (0, 3):
